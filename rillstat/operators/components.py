@@ -1,0 +1,49 @@
+"""Connected components by alternating star steps.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014.
+Each step hands a node's neighbours over to its smallest neighbour. Long chains halve with every
+step and the edges never grow in number. A step is a minimum per node and a lookup of it, so a
+node with very many neighbours is never gathered in one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rillstat.operators.joins import lookup
+from rillstat.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From undirected links ``a, b``, give each ``node`` the smallest node of its component as ``root``.
+
+    The roots themselves, and so all unlinked nodes, get no row.
+    """
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    edges = materialize(edges.distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
+def _with_smallest(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``smallest`` of the smaller neighbours of each edge's ``end``; null if it has none."""
+    smallest = edges.groupBy(F.col("node").alias("owner")).agg(F.min("root").alias("smallest"))
+    return lookup(edges, smallest.withColumnRenamed("owner", end), [end])
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Attach each node's larger neighbours to its smallest neighbour."""
+    return _with_smallest(edges, "root").select("node", F.coalesce("smallest", "root").alias("root"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node and its smaller neighbours to the smallest of them."""
+    moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
+    return _with_smallest(edges, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node points to one root, and no root points any further."""
+    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, outgoing)")
+    degrees = ends.groupBy("id").agg(F.sum("outgoing").alias("outgoing"), F.count("*").alias("degree"))
+    return degrees.where("outgoing > 0 AND degree > 1").isEmpty()

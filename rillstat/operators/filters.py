@@ -1,0 +1,14 @@
+"""Filtering on columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def keep(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)``, evaluated after the columns that it mentions instead of before them.
+
+    Spark moves a plain filter below a projection by copying in each column's whole definition, so
+    text would be parsed again for every mention, and no file format can use such a filter anyway.
+    Behind a one-row generator the condition stays in place; unused columns are still pruned.
+    """
+    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")

@@ -1,0 +1,43 @@
+"""Running NumPy code on groups, and telling which groups are small enough for that."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rillstat.operators.joins import lookup
+from rillstat.session import ship_with_tasks
+from rillstat.sources.scratch import materialize
+
+ship_with_tasks(__name__)
+
+Columns = Mapping[str, Sequence]
+
+
+def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there are none."""
+    oversized = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).drop("_size")
+    if oversized.isEmpty():
+        return rows, None
+    oversized = materialize(oversized)
+    return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")
+
+
+def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> str:
+    """The schema ``columns`` behind the key columns of ``rows``."""
+    types = dict(rows.dtypes)
+    return ", ".join([*(f"`{key}` {types[key]}" for key in keys), columns])
+
+
+def keyed_table(group: pa.Table, keys: Sequence[str], columns: Columns) -> pa.Table:
+    """``columns`` behind as many copies of the group's key."""
+    first_row = np.zeros(len(next(iter(columns.values()))), dtype=np.int64)
+    return pa.table({**{key: group[key].take(first_row) for key in keys}, **columns})
+
+
+def apply_per_group(rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
+    """Run ``task`` on each group, which must be of bounded size; ``columns`` is the schema of what it returns."""
+    schema = keyed_schema(rows, keys, columns)
+    return rows.groupBy(*keys).applyInArrow(lambda group: keyed_table(group, keys, task(group)), schema)

@@ -1,0 +1,65 @@
+"""Exact medians for groups of any size.
+
+Spark's ``median`` holds all of a group's distinct values in one task, which a busy site or a
+whole month would overwhelm. Groups are therefore counted first: small ones are sorted in memory,
+and large ones find their middle by a distributed running count.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rillstat.functions.arrays import lower_middle, midpoint, sorted_median
+from rillstat.operators.joins import lookup
+from rillstat.operators.ordering import GroupOrder
+from rillstat.sources.scratch import materialize
+
+# The most values of one group that a task may hold.
+IN_MEMORY_VALUES = 100_000
+
+
+def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: Column, lower: bool = False) -> DataFrame:
+    """Per group, the ``median`` of a non-null ``value`` that counts ``weight`` times; no task holds a group.
+
+    ``lower`` takes the lower of two middle values instead of their average.
+    """
+    tallies = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_weight"))
+    order = GroupOrder(keys, value)
+    counted = order.running_sums(order.slice(tallies), _weight=F.col("_weight"))
+    # The values whose span of ranks touches the halfway point are the one or two middle values.
+    start, total = F.col("_weight_before"), F.col("_weight_total")
+    middle = counted.where((2 * start <= total) & (2 * (start + F.col("_weight")) >= total))
+    median = F.min(value) if lower else midpoint(F.min(value), F.max(value))
+    return middle.groupBy(*keys).agg(median.alias("median"))
+
+
+def aggregate_with_median(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *aggregates: Column,
+    name: str = "median_value",
+    lower: bool = False,
+    in_memory: int = IN_MEMORY_VALUES,
+) -> DataFrame:
+    """``rows.groupBy(keys).agg(aggregates)`` followed by the exact median of the non-null ``value``.
+
+    ``rows`` is read more than once, so pass a stored table where computing it is costly.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
+    large = sizes.where(F.col("_size") > in_memory).select(*keys)
+    if large.isEmpty():
+        marked = rows.withColumn("_known", F.lit(None).cast("double"))
+    else:
+        crowded = lookup(rows.where(F.isnotnull(value)), large, keys, "left_semi")
+        known = weighted_medians(crowded, keys, value, F.lit(1), lower).withColumnRenamed("median", "_known")
+        marked = lookup(rows, materialize(known), keys)
+
+    grouped = marked.groupBy(*keys).agg(
+        *aggregates,
+        F.max("_known").alias("_known"),
+        F.sort_array(F.collect_list(F.when(F.isnull("_known"), F.col(value)))).alias("_values"),
+    )
+    middle = lower_middle if lower else sorted_median
+    return grouped.withColumn(name, F.coalesce("_known", middle(F.col("_values")))).drop("_known", "_values")

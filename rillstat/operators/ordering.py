@@ -1,0 +1,55 @@
+"""Ranks and running sums within groups that are too large for one task.
+
+A window sends each group to a single task. Here the rows are range-partitioned into slices
+instead, so a large group spans many of them. Each slice runs its own window, and only the
+slices' totals, one row each, meet in one place.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rillstat.operators.joins import lookup
+from rillstat.sources.scratch import materialize
+
+SLICE = "_slice"
+
+
+class GroupOrder:
+    """An order of the rows within each group of ``keys``. No two rows of a group may tie in it."""
+
+    def __init__(self, keys: Sequence[str], *order: Column | str):
+        self.keys = list(keys)
+        self.order = list(order)
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Tag each row with its slice. The boundaries are sampled, so the result is stored to fix them."""
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
+
+    def running_sums(self, sliced: DataFrame, **measures: Column) -> DataFrame:
+        """Add ``<name>_before``, a measure's sum over the group's earlier rows, and ``<name>_total``."""
+        earlier = (Window.unboundedPreceding, -1)
+        group = Window.partitionBy(*self.keys)
+        earlier_slices = group.orderBy(SLICE).rowsBetween(*earlier)
+        earlier_rows = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order).rowsBetween(*earlier)
+
+        totals = sliced.groupBy(*self.keys, SLICE).agg(*(F.sum(m).alias(name) for name, m in measures.items()))
+        offsets = totals.select(
+            *self.keys,
+            SLICE,
+            *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_offset") for name in measures),
+            *(F.sum(name).over(group).alias(f"{name}_total") for name in measures),
+        )
+        sums = {
+            f"{name}_before": F.col(f"{name}_offset") + F.zeroifnull(F.sum(measure).over(earlier_rows))
+            for name, measure in measures.items()
+        }
+        joined = lookup(sliced, offsets, [*self.keys, SLICE], "inner")
+        return joined.withColumns(sums).drop(*(f"{name}_offset" for name in measures))
+
+    def number(self, rows: DataFrame, index: str, size: str) -> DataFrame:
+        """Add each row's zero-based position in its group as ``index`` and the group's row count as ``size``."""
+        counted = self.running_sums(self.slice(rows), _rows=F.lit(1))
+        return counted.withColumnsRenamed({"_rows_before": index, "_rows_total": size}).drop(SLICE)

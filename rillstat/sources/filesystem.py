@@ -1,0 +1,44 @@
+"""Small operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, location: str):
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def folder_depth(spark: SparkSession, location: str) -> int:
+    """How many path elements lead to this folder, or to the folder that holds this file."""
+    filesystem, path = _resolve(spark, location)
+    status = filesystem.getFileStatus(path)
+    return status.getPath().depth() - (0 if status.isDirectory() else 1)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    filesystem, path = _resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, which appears at once or not at all; fails if it exists."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.create(path, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, location: str) -> None:
+    """Create a new folder that goes away when the application ends; fails if it exists."""
+    filesystem, path = _resolve(spark, location)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
