@@ -134,7 +134,7 @@ def impute_nondetects(results: DataFrame, fits: DataFrame) -> DataFrame:
     def expected(limit: pa.Array, mu: pa.Array, sigma: pa.Array) -> pa.Array:
         return pa.array(mean_below(limit.to_numpy(), mu.to_numpy(), sigma.to_numpy()))
 
-    censored = keep(positive_measurements(results.where("is_nondetect")), is_censored())
+    censored = keep(positive_measurements(results), is_censored())
     return lookup(censored, fits, MONTH_KEYS, "inner").select(
         *("result_id", "site_id", *WATER_KEYS, "sample_date", "rl_raw", "value_std"),
         expected("rl_raw", "mu", "sigma").alias("imputed_value"),

@@ -34,30 +34,23 @@ def quarterly_profiles(results: DataFrame, chemical: str = "nitrate", min_values
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Add a k-means ``cluster_id``. There are ``k`` clusters, or one per distinct profile if those are fewer."""
     profiles = materialize(profiles).withColumn("point", F.array(*(F.round(name, _DIGITS) for name in QUARTERS)))
-    n_sites = profiles.count()
-    if n_sites == 0:
+    n_points = profiles.select("point").distinct().count()
+    if n_points == 0:
         return profiles.withColumn("cluster_id", F.lit(0)).drop("point")
 
     # The starting centres are sampled per partition, so partitions and their order are fixed by content.
-    points = (
-        profiles.groupBy("point")
-        .count()
-        .repartition(1 + n_sites // _PROFILES_PER_TASK, "point")
-        .sortWithinPartitions("point")
-        .withColumn("features", array_to_vector(F.col("point")))
-    )
-    model = KMeans(k=k, seed=seed, weightCol="count", initSteps=5, maxIter=100, tol=1e-6).fit(points)
-    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
-    return profiles.withColumn("cluster_id", _nearest(sorted(_top_up(centres, points, k)))["id"]).drop("point")
+    weighted = profiles.groupBy("point").count().repartition(1 + n_points // _PROFILES_PER_TASK, "point")
+    points = weighted.sortWithinPartitions("point").withColumn("features", array_to_vector(F.col("point")))
+    centres = [row.point for row in points.take(k)] if n_points <= k else _k_means(points, k, seed)
+    return profiles.withColumn("cluster_id", _nearest(sorted(centres))["id"]).drop("point")
 
 
-def _top_up(centres: list[list[float]], points: DataFrame, k: int) -> list[list[float]]:
-    """Make the worst-fitting points centres of their own, where k-means has left clusters empty."""
+def _k_means(points: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """``k`` centres; a cluster that ends up empty gives way to the point that fits worst."""
+    model = KMeans(k=k, seed=seed, weightCol="count", initSteps=k + 1, maxIter=100, tol=1e-6).fit(points)
+    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
     while len(centres) < k:
-        worst = points.agg(F.max(F.struct(_nearest(centres)["distance"].alias("distance"), "point"))).first()[0]
-        if worst.distance < 10 ** (-2 * _DIGITS - 2):
-            break
-        centres = [*centres, worst.point]
+        centres.append(points.orderBy(_nearest(centres)["distance"].desc(), "point").first().point)
     return centres
 
 

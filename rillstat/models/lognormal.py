@@ -22,30 +22,36 @@ _TOLERANCE = 1e-10
 _MAX_EVALUATIONS = 500
 
 
-def log_mills_ratio(z: np.ndarray) -> np.ndarray:
-    """The logarithm of the standard normal CDF over its density, also where both underflow."""
+def normal_tail(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The logarithms of the standard normal CDF and of its ratio to the density, precise in both tails."""
     near, far = np.maximum(z, _FAR_TAIL), -np.minimum(z, _FAR_TAIL)
-    cdf = np.frompyfunc(math.erfc, 1, 1)(-near / math.sqrt(2)).astype(float) / 2
-    continued_fraction = far
+    smaller_side = np.frompyfunc(math.erfc, 1, 1)(np.abs(near) / math.sqrt(2)).astype(float) / 2
+    log_cdf = np.log(smaller_side, where=near < 0, out=np.log1p(-smaller_side))
+    # Where the CDF underflows, Laplace's continued fraction gives the density's ratio to it.
+    fraction = far
     for depth in range(8, 0, -1):
-        continued_fraction = far + depth / continued_fraction
-    return np.where(z > _FAR_TAIL, np.log(cdf) + near**2 / 2 + _LOG_ROOT_TWO_PI, -np.log(continued_fraction))
+        fraction = far + depth / fraction
+    log_density, is_near = -(z**2) / 2 - _LOG_ROOT_TWO_PI, z > _FAR_TAIL
+    log_ratio = np.where(is_near, log_cdf - log_density, -np.log(fraction))
+    return np.where(is_near, log_cdf, log_density + log_ratio), log_ratio
 
 
 def mean_below(limit: np.ndarray, mu: np.ndarray, sigma: np.ndarray) -> np.ndarray:
     """The mean of a lognormal variable, given that it lies below ``limit``."""
-    # Far above the distribution a limit no longer matters, and capping it avoids huge terms that cancel.
-    z = np.minimum((np.log(limit) - mu) / sigma, sigma + 9)
-    return np.minimum(np.exp(mu + sigma * z + log_mills_ratio(z - sigma) - log_mills_ratio(z)), limit)
+    z = (np.log(limit) - mu) / sigma
+    (log_cdf, log_ratio), (log_cdf_shifted, log_ratio_shifted) = normal_tail(z), normal_tail(z - sigma)
+    # The two forms are equal. Each is used on the side where its logarithms are small and do not cancel.
+    below_mean = mu + sigma**2 / 2 + (log_cdf_shifted - log_cdf)
+    below_limit = np.log(limit) + (log_ratio_shifted - log_ratio)
+    return np.minimum(np.exp(np.where(z > 0, below_mean, below_limit)), limit)
 
 
 def censored_terms(limit: np.ndarray, count: np.ndarray, shift: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Per limit, its share of the log-likelihood, of the two gradient sums and of the three curvature sums."""
     z = scale * limit - shift
-    log_ratio = log_mills_ratio(z)
+    log_cdf, log_ratio = normal_tail(z)
     pull = np.exp(-log_ratio)
     bend = np.clip(pull * (pull + z), 0, 1)
-    log_cdf = np.where(z > 9, 0, log_ratio - z**2 / 2 - _LOG_ROOT_TWO_PI)
     return count * np.array([log_cdf, pull, pull * limit, bend, bend * limit, bend * limit**2])
 
 

@@ -7,7 +7,7 @@ from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import dated, valued
 from rillstat.operators.joins import lookup
 from rillstat.operators.medians import aggregate_with_median
-from rillstat.operators.monthly import describe_tallies, nondetect_share, tally_values
+from rillstat.operators.monthly import describe_groups, nondetect_share, store_readings
 from rillstat.operators.sites import in_watersheds
 from rillstat.schemas import SERIES_KEYS, WATER_KEYS, WATERSHED_KEYS
 from rillstat.sources.scratch import materialize
@@ -42,16 +42,16 @@ def summarize_sites(results: DataFrame, sites: DataFrame) -> DataFrame:
 def roll_up_counties(results: DataFrame, sites: DataFrame) -> DataFrame:
     """Yearly figures per county, per state and overall; unlisted sites form an area with null codes.
 
-    Medians and site counts do not add up, so every level is computed from the sites' own tallies.
+    Medians and site counts do not add up, so every level is computed from the results themselves.
     """
     period = [*WATER_KEYS, "sample_year"]
-    tallies = lookup(tally_values(dated(results), period), sites.select("site_id", "county_fips5"), ["site_id"])
+    counties = sites.selectExpr("site_id", "county_fips5 AS county")
+    readings = store_readings(lookup(dated(results), counties, ["site_id"]), [*period, "county"])
     county, state, neither = F.col("county"), F.substring("county", 1, 2), F.lit(None).cast("string")
     levels = {"county": (state, county), "state": (state, neither), "all": (neither, neither)}
     area = ["area_level", "state_code", "county_fips5"]
     per_level = F.stack(F.lit(len(levels)), *(c for name, codes in levels.items() for c in (F.lit(name), *codes)))
-    stored = materialize(tallies.withColumnRenamed("county_fips5", "county"))
-    return describe_tallies(stored.select("*", per_level.alias(*area)), [*period, *area])
+    return describe_groups(readings.select("*", per_level.alias(*area)), [*period, *area])
 
 
 def highest_sites(results: DataFrame, sites: DataFrame, count: int = 5, min_values: int = 5) -> DataFrame:

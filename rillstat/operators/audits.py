@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import PARSED_SOURCES, classify_results, drop_rules, interpret_results, valued
 from rillstat.operators.joins import lookup
-from rillstat.operators.medians import weighted_medians
+from rillstat.operators.medians import aggregate_with_median
 from rillstat.sources.scratch import materialize
 
 # The unit keys that really mean milligrams per litre.
@@ -53,17 +53,14 @@ def unreadable_values(landed: DataFrame) -> DataFrame:
 def inventory_units(landed: DataFrame) -> DataFrame:
     """Each reported unit with its basis; ``suspect`` if its values are taken as mg/L although it says otherwise."""
     keys = ["chemical", "unit_key", "basis"]
-    tallies = materialize(
-        classify_results(landed).groupBy(*keys, "unit_raw", "site_id", "value_for_stats").agg(F.count("*").alias("n"))
-    )
-    usage = tallies.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
+    rows = materialize(classify_results(landed).select(*keys, "unit_raw", "site_id", "value_for_stats"))
+    usage = rows.groupBy(*keys).agg(
+        F.count("*").alias("n"),
         F.count_distinct("site_id").alias("n_sites"),
         F.count_distinct("unit_raw").alias("n_spellings"),
     )
-    medians = weighted_medians(tallies.where(F.isnotnull("value_for_stats")), keys, "value_for_stats", F.col("n"))
     suspect = (F.col("basis") != "none") & ~F.col("unit_key").isin(_TRUSTED_UNITS)
-    return lookup(usage, medians.withColumnRenamed("median", "median_value"), keys).withColumn("suspect", suspect)
+    return lookup(usage, aggregate_with_median(rows, keys, "value_for_stats"), keys).withColumn("suspect", suspect)
 
 
 def compound_twins(landed: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Every step is a projection or a filter, so cleaning needs no shuffle and works o
 """
 
 from collections.abc import Mapping
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,30 +42,33 @@ def land_results(downloads: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.withColumns({column.name: missing_to_null(column.name) for column in RAW_RESULT_COLUMNS})
 
 
-def interpret_results(landed: DataFrame) -> DataFrame:
-    """Add the fact table's columns, ``unit_key`` and the unit's ``basis`` to every landed row, dropping none."""
-    chemical = F.col("chemical")
-    read = {
-        **{name: parse(F.col(source)) for name, (source, parse) in PARSED_SOURCES.items()},
-        "is_nondetect": chemistry.is_nondetect(F.col("detect_condition")),
-        "unit_key": chemistry.unit_key(F.col("unit_raw")),
-        "description": F.lower(F.concat_ws(" ", "activity_media_sub", "location_type", "activity_media")),
-    }
-    inferred = {
-        "water_type": chemistry.water_type(F.col("description")),
-        "basis": chemistry.unit_basis(chemical, F.col("unit_key")),
-        "value_for_stats": chemistry.value_for_stats(),
-        "std_unit": chemistry.chemical_property(chemical, "std_unit"),
-    }
+@cache
+def _interpretation() -> tuple[dict[str, Column], ...]:
+    """The derived columns, in layers that each use only earlier ones, so that nothing is computed twice."""
+    chemical, descriptions = F.col("chemical"), ("activity_media_sub", "location_type", "activity_media")
     return (
-        landed.selectExpr("*", *(f"{source} AS {name}" for name, source in _TEXT_SOURCES.items()))
-        .withColumns(read)
-        .withColumns(inferred)
-        .withColumn("value_std", chemistry.elemental_value(chemical, F.col("basis"), F.col("value_for_stats")))
-        .drop("description")
+        {
+            **{name: F.col(source) for name, source in _TEXT_SOURCES.items()},
+            **{name: parse(F.col(source)) for name, (source, parse) in PARSED_SOURCES.items()},
+            "is_nondetect": chemistry.is_nondetect(F.col(_TEXT_SOURCES["detect_condition"])),
+            "unit_key": chemistry.unit_key(F.col(_TEXT_SOURCES["unit_raw"])),
+            "description": F.lower(F.concat_ws(" ", *map(_TEXT_SOURCES.get, descriptions))),
+        },
+        {
+            "water_type": chemistry.water_type(F.col("description")),
+            "basis": chemistry.unit_basis(chemical, F.col("unit_key")),
+            "value_for_stats": chemistry.value_for_stats(),
+            "std_unit": chemistry.chemical_property(chemical, "std_unit"),
+        },
+        {"value_std": chemistry.elemental_value(chemical, F.col("basis"), F.col("value_for_stats"))},
     )
 
 
+def interpret_results(landed: DataFrame) -> DataFrame:
+    """Add the fact table's columns, ``unit_key`` and the unit's ``basis`` to every landed row, dropping none."""
+    return reduce(lambda rows, layer: rows.withColumns(layer), _interpretation(), landed)
+
+
 def drop_rules() -> dict[str, Column]:
     """Why an interpreted row may be left out of the fact table, in the order in which the rules apply.
 
@@ -80,12 +85,12 @@ def drop_rules() -> dict[str, Column]:
 def classify_results(landed: DataFrame) -> DataFrame:
     """The interpreted rows that have both ids and a water type, whatever their unit basis."""
     rules = drop_rules()
-    return keep(interpret_results(landed).where(~rules["missing_id"]), ~rules["unknown_water"])
+    return keep(interpret_results(landed), ~(rules["missing_id"] | rules["unknown_water"]))
 
 
 def clean_results(landed: DataFrame, *extra: str) -> DataFrame:
     """The fact table, followed by the ``extra`` landed columns. Repeated and undated rows stay."""
-    return keep(classify_results(landed), ~drop_rules()["compound_basis"]).selectExpr(*RESULTS.names, *extra)
+    return keep(interpret_results(landed), ~reduce(or_, drop_rules().values())).selectExpr(*RESULTS.names, *extra)
 
 
 def with_periods(results: DataFrame) -> DataFrame:
@@ -105,9 +110,10 @@ def valued(results: DataFrame) -> DataFrame:
 
 def measurements(results: DataFrame) -> DataFrame:
     """The results that have both a date and a concentration."""
-    return dated(valued(results))
+    return with_periods(keep(results, F.expr("sample_date IS NOT NULL AND value_std IS NOT NULL")))
 
 
 def positive_measurements(results: DataFrame) -> DataFrame:
     """The dated results above zero, with their natural logarithm as ``log_value``."""
-    return dated(keep(results, F.col("value_std") > 0)).withColumn("log_value", F.log("value_std"))
+    positive = keep(results, F.expr("sample_date IS NOT NULL AND value_std > 0"))
+    return with_periods(positive).withColumn("log_value", F.log("value_std"))

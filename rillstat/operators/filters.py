@@ -9,6 +9,6 @@ def keep(rows: DataFrame, condition: Column) -> DataFrame:
 
     Spark moves a plain filter below a projection by copying in each column's whole definition, so
     text would be parsed again for every mention, and no file format can use such a filter anyway.
-    Behind a one-row generator the condition stays in place; unused columns are still pruned.
+    A generator of one row or none stays in place, and unused columns are still pruned.
     """
-    return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+    return rows.withColumn("_keep", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_keep")

@@ -18,10 +18,10 @@ Columns = Mapping[str, Sequence]
 
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there are none."""
-    oversized = rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).drop("_size")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    oversized = materialize(sizes.where(F.col("_size") > limit).drop("_size"))
     if oversized.isEmpty():
         return rows, None
-    oversized = materialize(oversized)
     return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.functions.arrays import lower_middle, midpoint, sorted_median
+from rillstat.operators.groups import split_by_size
 from rillstat.operators.joins import lookup
 from rillstat.operators.ordering import GroupOrder
-from rillstat.sources.scratch import materialize
 
 # The most values of one group that a task may hold.
 IN_MEMORY_VALUES = 100_000
@@ -47,19 +47,12 @@ def aggregate_with_median(
 
     ``rows`` is read more than once, so pass a stored table where computing it is costly.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("_size"))
-    large = sizes.where(F.col("_size") > in_memory).select(*keys)
-    if large.isEmpty():
-        marked = rows.withColumn("_known", F.lit(None).cast("double"))
-    else:
-        crowded = lookup(rows.where(F.isnotnull(value)), large, keys, "left_semi")
-        known = weighted_medians(crowded, keys, value, F.lit(1), lower).withColumnRenamed("median", "_known")
-        marked = lookup(rows, materialize(known), keys)
-
-    grouped = marked.groupBy(*keys).agg(
-        *aggregates,
-        F.max("_known").alias("_known"),
-        F.sort_array(F.collect_list(F.when(F.isnull("_known"), F.col(value)))).alias("_values"),
-    )
+    small, large = split_by_size(rows, keys, in_memory)
     middle = lower_middle if lower else sorted_median
-    return grouped.withColumn(name, F.coalesce("_known", middle(F.col("_values")))).drop("_known", "_values")
+    figures = small.groupBy(*keys).agg(*aggregates, F.sort_array(F.collect_list(value)).alias(name))
+    figures = figures.withColumn(name, middle(F.col(name)))
+    if large is None:
+        return figures
+    medians = weighted_medians(large.where(F.isnotnull(value)), keys, value, F.lit(1), lower)
+    others = large.groupBy(*keys).agg(*aggregates) if aggregates else large.select(*keys).distinct()
+    return figures.unionByName(lookup(others, medians.withColumnRenamed("median", name), keys))

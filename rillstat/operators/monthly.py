@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.functions.chemistry import is_censored
-from rillstat.operators.cleaning import dated, measurements, valued
+from rillstat.operators.cleaning import dated, measurements
 from rillstat.operators.joins import lookup
-from rillstat.operators.medians import aggregate_with_median, weighted_medians
+from rillstat.operators.medians import aggregate_with_median
 from rillstat.schemas import MONTH_KEYS, SERIES_KEYS
 from rillstat.sources.scratch import materialize
 
@@ -17,44 +17,36 @@ def nondetect_share() -> Column:
     return F.avg(F.col("is_nondetect").cast("double"))
 
 
-def tally_values(results: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Collapse results to one row per group, site and value, null included, with ``n_rows`` and ``n_nondetects``.
-
-    Tallies answer counts, means, medians and resampling alike, and a busy site shrinks to its distinct values.
-    """
-    return results.groupBy(*keys, "site_id", "value_std").agg(
-        F.count("*").alias("n_rows"), F.count_if("is_nondetect").alias("n_nondetects")
-    )
+def store_readings(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store just the columns that summaries by ``keys`` need, so that their several passes clean nothing twice."""
+    return materialize(results.select(*keys, "site_id", "value_std", "is_nondetect"))
 
 
-def summarize_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summarize_groups(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``n``, ``n_sites``, ``nd_frac`` and ``mean_value`` of each group that has a value.
 
     ``n`` and the mean cover the rows with a value; the site count and non-detect share cover all rows.
     """
-    n_rows = F.col("n_rows")
-    n_values = F.sum(F.when(F.isnotnull("value_std"), n_rows))
     return (
-        tallies.groupBy(*keys)
+        results.groupBy(*keys)
         .agg(
-            n_values.alias("n"),
+            F.count("value_std").alias("n"),
             F.count_distinct("site_id").alias("n_sites"),
-            (F.sum("n_nondetects") / F.sum(n_rows)).alias("nd_frac"),
-            (F.sum(F.col("value_std") * n_rows) / n_values).alias("mean_value"),
+            nondetect_share().alias("nd_frac"),
+            F.avg("value_std").alias("mean_value"),
         )
-        .where(F.isnotnull("n"))
+        .where("n > 0")
     )
 
 
-def describe_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The figures of ``summarize_tallies`` and the exact ``median_value``. Reads ``tallies`` twice."""
-    medians = weighted_medians(valued(tallies), keys, "value_std", F.col("n_rows"))
-    return lookup(summarize_tallies(tallies, keys), medians.withColumnRenamed("median", "median_value"), keys)
+def describe_groups(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The figures of ``summarize_groups`` and the exact ``median_value``, from stored readings."""
+    return lookup(summarize_groups(readings, keys), aggregate_with_median(readings, keys, "value_std"), keys)
 
 
 def estimate_months(results: DataFrame) -> DataFrame:
     """Counts, non-detect share, mean and median per chemical, water type and month."""
-    return describe_tallies(materialize(tally_values(dated(results), MONTH_KEYS)), MONTH_KEYS)
+    return describe_groups(store_readings(dated(results), MONTH_KEYS), MONTH_KEYS)
 
 
 def summarize_site_months(results: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ def site_records(site_lists: Sequence[DataFrame]) -> DataFrame:
 
 def merge_sites(site_lists: Sequence[DataFrame]) -> DataFrame:
     """One typed row per site. Its first record wins whole: later ones do not fill its gaps."""
-    first = F.min_by(F.struct(*_RAW_ATTRIBUTES), "precedence").alias("first")
-    records = site_records(site_lists).groupBy("site_id").agg(first).select("site_id", "first.*")
+    # No two records tie, so these all pick the same one; taken apart, unused columns are never read.
+    firsts = [F.min_by(name, "precedence").alias(name) for name in _RAW_ATTRIBUTES]
+    records = site_records(site_lists).groupBy("site_id").agg(*firsts)
     return records.select(
         "site_id",
         F.col("monitoring_location_name").alias("site_name"),
