@@ -41,7 +41,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add headers to headerless exports and mend rows that a site name split."""
     delimiter = TAB if args.delimiter in ("tab", r"\t") else args.delimiter
-    return repair_export_files(spark, args.input, args.output, args.layout, delimiter)
+    return repair_export_files(spark, args.input, args.output, args.layout, delimiter, args.multiline)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs[_load].add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing")
     jobs[_repair].add_argument("--layout", required=True, choices=list(EXPORT_LAYOUTS))
     jobs[_repair].add_argument("--delimiter", default=COMMA, help="one character, or 'tab'")
+    jobs[_repair].add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     return parser
 
 

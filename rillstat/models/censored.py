@@ -135,7 +135,7 @@ def impute_nondetects(results: DataFrame, fits: DataFrame) -> DataFrame:
         return pa.array(mean_below(limit.to_numpy(), mu.to_numpy(), sigma.to_numpy()))
 
     censored = keep(positive_measurements(results), is_censored())
-    return lookup(censored, fits, MONTH_KEYS, "inner").select(
+    return lookup(censored, materialize(fits), MONTH_KEYS, "inner").select(
         *("result_id", "site_id", *WATER_KEYS, "sample_date", "rl_raw", "value_std"),
         expected("rl_raw", "mu", "sigma").alias("imputed_value"),
     )

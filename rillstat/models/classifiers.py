@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillstat.functions.chemistry import CHEMICALS, NITRATE_LIMIT
 from rillstat.functions.periods import season
 from rillstat.operators.audits import site_water_types
-from rillstat.operators.cleaning import clean_results, interpret_results, measurements
+from rillstat.operators.cleaning import interpret_results, is_kept, measurements
 from rillstat.operators.joins import stack
 from rillstat.session import map_concurrently
 from rillstat.sources.scratch import materialize
@@ -49,13 +49,12 @@ def predict_water_type(landed: DataFrame, sites: DataFrame, folds: int = 4) -> D
             f"{chemical}_level": F.avg(own),
             f"{chemical}_spread": F.stddev_pop(own),
         }
-    profiles = interpret_results(landed).groupBy("site_id").agg(*(c.alias(name) for name, c in measures.items()))
-    known = site_water_types(clean_results(landed)).select("site_id", F.col("main_type").alias("known_type"))
+    results = interpret_results(landed).withColumn("water_type", F.when(is_kept(), F.col("water_type")))
+    profiles = site_water_types(results, *(column.alias(name) for name, column in measures.items()))
     words = F.split(F.lower(F.coalesce("site_name", F.lit(""))), r"\P{L}+")
     described = materialize(
         sites.select("site_id", F.array_distinct(words).alias("words"))
-        .join(profiles, "site_id", "left")
-        .join(known, "site_id", "left")
+        .join(profiles.withColumnRenamed("main_type", "known_type"), "site_id", "left")
         .fillna(0.0, list(measures))
     )
 
@@ -75,7 +74,9 @@ def predict_water_type(landed: DataFrame, sites: DataFrame, folds: int = 4) -> D
     return scored.select("site_id", "known_type", "p_groundwater", predicted.alias("predicted_type"))
 
 
-def predict_exceedance(results: DataFrame, year: int, chemical: str = "nitrate", level: float = NITRATE_LIMIT) -> DataFrame:
+def predict_exceedance(
+    results: DataFrame, year: int, chemical: str = "nitrate", level: float = NITRATE_LIMIT
+) -> DataFrame:
     """For sites sampled both in and before ``year``: the ``risk`` of a value above ``level`` in it, and what happened.
 
     Every earlier year of every site is a training example, described only by the years before it.

@@ -56,7 +56,10 @@ def censored_terms(limit: np.ndarray, count: np.ndarray, shift: np.ndarray, scal
 
 
 def maximize_likelihood(
-    n: np.ndarray, variance: np.ndarray, spread: np.ndarray, censored_sums: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    n: np.ndarray,
+    variance: np.ndarray,
+    spread: np.ndarray,
+    censored_sums: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray]:
     """``mu`` and ``sigma`` for groups with ``n`` observed logarithms of the given population ``variance``.
 

@@ -75,9 +75,12 @@ def _learn_variances(cells: DataFrame, levels: int) -> DataFrame:
     singles = centred.groupBy(*WATER_KEYS, "overall").agg(
         F.expr("sum(n_sites * (gap * gap + scatter)) AS squares"), F.sum(n).alias("n_all")
     )
+    on_each_level = stack(
+        centred.select(*WATER_KEYS, *_ancestor(level), F.lit(level).alias("level"), "n_sites", "gap")
+        for level in range(levels)
+    )
     per_level = (
-        stack(centred.select(*WATER_KEYS, *_ancestor(i), F.lit(i).alias("level"), "n_sites", "gap") for i in range(levels))
-        .groupBy(*_CELL, "level")
+        on_each_level.groupBy(*_CELL, "level")
         .agg((F.sum(n * F.col("gap")) ** 2).alias("products"), (F.sum(n) ** 2).alias("pairs"))
         .groupBy(*WATER_KEYS)
         .agg(

@@ -1,6 +1,6 @@
 """Audits of the cleaning rules: what they drop, misread or take on trust."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.functions.chemistry import CHEMICALS
@@ -25,14 +25,14 @@ def with_cleaning_fate(landed: DataFrame) -> DataFrame:
     return interpret_results(landed).select(*landed.columns, first.alias("fate"))
 
 
-def dropped_rows(judged: DataFrame) -> DataFrame:
+def dropped_rows(fated: DataFrame) -> DataFrame:
     """The rows of ``with_cleaning_fate`` that do not reach the fact table."""
-    return judged.where(F.col("fate").isin(*drop_rules()))
+    return fated.where(F.col("fate").isin(*drop_rules()))
 
 
-def count_fates(judged: DataFrame) -> DataFrame:
+def count_fates(fated: DataFrame) -> DataFrame:
     """The number and share of each chemical's raw rows per fate."""
-    counts = judged.groupBy("chemical", "fate").agg(F.count("*").alias("n"))
+    counts = fated.groupBy("chemical", "fate").agg(F.count("*").alias("n"))
     return counts.withColumn("row_share", F.expr("n / sum(n) OVER (PARTITION BY chemical)"))
 
 
@@ -85,14 +85,18 @@ def compound_twins(landed: DataFrame) -> DataFrame:
     )
 
 
-def site_water_types(results: DataFrame) -> DataFrame:
-    """Per site, its results of each water type and the more frequent type; a tie goes to groundwater."""
+def site_water_types(results: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per site, its results of each water type, any further ``aggregates``, and its ``main_type``.
+
+    That is the more frequent type; a tie goes to groundwater, and it is null if no result has a type.
+    """
     counts = results.groupBy("site_id").agg(
         F.count_if(F.col("water_type") == "groundwater").alias("n_groundwater"),
         F.count_if(F.col("water_type") == "surface_water").alias("n_surface_water"),
+        *aggregates,
     )
-    mostly_ground = F.col("n_groundwater") >= F.col("n_surface_water")
-    return counts.withColumn("main_type", F.when(mostly_ground, "groundwater").otherwise("surface_water"))
+    ground, surface = F.col("n_groundwater"), F.col("n_surface_water")
+    return counts.withColumn("main_type", F.when(surface > ground, "surface_water").when(ground > 0, "groundwater"))
 
 
 def mixed_water_sites(results: DataFrame, sites: DataFrame) -> DataFrame:

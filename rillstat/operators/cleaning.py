@@ -82,6 +82,11 @@ def drop_rules() -> dict[str, Column]:
     }
 
 
+def is_kept() -> Column:
+    """Whether an interpreted row belongs in the fact table."""
+    return ~reduce(or_, drop_rules().values())
+
+
 def classify_results(landed: DataFrame) -> DataFrame:
     """The interpreted rows that have both ids and a water type, whatever their unit basis."""
     rules = drop_rules()
@@ -90,7 +95,7 @@ def classify_results(landed: DataFrame) -> DataFrame:
 
 def clean_results(landed: DataFrame, *extra: str) -> DataFrame:
     """The fact table, followed by the ``extra`` landed columns. Repeated and undated rows stay."""
-    return keep(interpret_results(landed), ~reduce(or_, drop_rules().values())).selectExpr(*RESULTS.names, *extra)
+    return keep(interpret_results(landed), is_kept()).selectExpr(*RESULTS.names, *extra)
 
 
 def with_periods(results: DataFrame) -> DataFrame:

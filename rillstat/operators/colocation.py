@@ -66,9 +66,9 @@ def _linked_homes(points: DataFrame, chord: float, side: float) -> DataFrame:
     """The pairs ``a, b`` of home cubes that hold two points at most ``chord`` apart."""
     pairs, links = _nearby_cubes(_describe_cubes(points, side)), []
     while True:
-        judged = materialize(_judge(pairs, chord))
-        links.append(judged.where("linked").select("a", "b"))
-        undecided = lookup(judged.where("NOT linked"), links[-1].distinct(), ["a", "b"], "left_anti")
+        compared = materialize(_compare(pairs, chord))
+        links.append(compared.where("linked").select("a", "b"))
+        undecided = lookup(compared.where("NOT linked"), links[-1].distinct(), ["a", "b"], "left_anti")
         if undecided.isEmpty():
             return stack(links)
 
@@ -121,7 +121,7 @@ def _child_pairs(undecided: DataFrame, children: DataFrame) -> DataFrame:
     return undecided.join(firsts, "cube_a").join(seconds, "cube_b")
 
 
-def _judge(pairs: DataFrame, chord: float) -> DataFrame:
+def _compare(pairs: DataFrame, chord: float) -> DataFrame:
     """Drop the pairs of cubes that cannot hold close points; mark as ``linked`` those that are known to."""
     first, second = F.col("first"), F.col("second")
 

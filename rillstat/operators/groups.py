@@ -37,7 +37,9 @@ def keyed_table(group: pa.Table, keys: Sequence[str], columns: Columns) -> pa.Ta
     return pa.table({**{key: group[key].take(first_row) for key in keys}, **columns})
 
 
-def apply_per_group(rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Columns], columns: str) -> DataFrame:
+def apply_per_group(
+    rows: DataFrame, keys: Sequence[str], task: Callable[[pa.Table], Columns], columns: str
+) -> DataFrame:
     """Run ``task`` on each group, which must be of bounded size; ``columns`` is the schema of what it returns."""
     schema = keyed_schema(rows, keys, columns)
     return rows.groupBy(*keys).applyInArrow(lambda group: keyed_table(group, keys, task(group)), schema)

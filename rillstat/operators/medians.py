@@ -19,7 +19,9 @@ from rillstat.operators.ordering import GroupOrder
 IN_MEMORY_VALUES = 100_000
 
 
-def weighted_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: Column, lower: bool = False) -> DataFrame:
+def weighted_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column, lower: bool = False
+) -> DataFrame:
     """Per group, the ``median`` of a non-null ``value`` that counts ``weight`` times; no task holds a group.
 
     ``lower`` takes the lower of two middle values instead of their average.

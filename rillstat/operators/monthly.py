@@ -78,7 +78,7 @@ def clustered_standard_errors(results: DataFrame) -> DataFrame:
     residual = F.col("total") - F.col("k") * F.col("mean_value")
     clusters = F.count("*")
     return (
-        lookup(per_site, months, MONTH_KEYS, "inner")
+        lookup(per_site, materialize(months), MONTH_KEYS, "inner")
         .groupBy(*MONTH_KEYS)
         .agg(
             F.sum("k").alias("n"),

@@ -46,7 +46,7 @@ class GroupOrder:
             f"{name}_before": F.col(f"{name}_offset") + F.zeroifnull(F.sum(measure).over(earlier_rows))
             for name, measure in measures.items()
         }
-        joined = lookup(sliced, offsets, [*self.keys, SLICE], "inner")
+        joined = lookup(sliced, materialize(offsets), [*self.keys, SLICE], "inner")
         return joined.withColumns(sums).drop(*(f"{name}_offset" for name in measures))
 
     def number(self, rows: DataFrame, index: str, size: str) -> DataFrame:

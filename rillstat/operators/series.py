@@ -160,5 +160,5 @@ def outliers(results: DataFrame, threshold: float = 10.0, min_values: int = 12)
         name="site_mad",
         lower=True,
     )
-    judged = lookup(rows, spreads.where(F.col("site_mad") > 0), SERIES_KEYS, "inner")
-    return judged.where(deviation > threshold * F.col("site_mad"))
+    compared = lookup(rows, materialize(spreads.where("site_mad > 0")), SERIES_KEYS, "inner")
+    return compared.where(deviation > threshold * F.col("site_mad"))

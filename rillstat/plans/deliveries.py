@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillstat.operators.cleaning import clean_results, land_results, with_periods
@@ -64,7 +64,7 @@ class MonthlySummary:
         self._summary = StoredTable(spark, f"{path}/summary", self._SUMMARY_SCHEMA, key=MONTH_KEYS)
 
     def apply(self, delivery: Mapping[str, DataFrame], delivery_id: str) -> None:
-        """Add a delivery of raw results, given by chemical. A ``delivery_id`` counts once, however often it is applied."""
+        """Add a delivery of raw results, given by chemical. Each ``delivery_id`` takes effect only once."""
         if not delivery_id:
             raise ValueError("A delivery needs an id, by which a repeat of it is recognised")
         if self._summary.has(delivery_id):
@@ -76,10 +76,7 @@ class MonthlySummary:
         stored = self._results.read()
         delivered = stored.where((F.col("delivery_id") == tag) & F.isnotnull("month_start"))
         touched = materialize(delivered.select(*MONTH_KEYS).distinct())
-        # At most twelve per year of record; as literals they reach the file scan.
-        months = touched.agg(F.collect_set("month_start")).first()[0]
-        in_reach = stored.where(F.col("sample_year").isin({m.year for m in months}) & F.col("month_start").isin(months))
-        estimates = estimate_months(lookup(in_reach, touched, MONTH_KEYS, "left_semi"))
+        estimates = estimate_months(lookup(stored.where(_same_months(touched)), touched, MONTH_KEYS, "left_semi"))
 
         known = self._summary.read().select(*MONTH_KEYS, F.lit("updated").alias("change_kind"))
         changes = lookup(estimates, known, MONTH_KEYS).fillna("inserted", ["change_kind"])
@@ -89,3 +86,10 @@ class MonthlySummary:
         """The summary, with ``change_kind`` telling what the latest delivery, ``delivery_id``, did to each row."""
         kind = F.when(F.col("delivery_id") == delivery_id, F.col("change_kind")).otherwise("unchanged")
         return self._summary.read().withColumn("change_kind", kind).drop("delivery_id")
+
+
+def _same_months(rows: DataFrame) -> Column:
+    """A filter for the months of ``rows``, at most twelve per year of record, as literals that reach the file scan."""
+    months = rows.agg(F.collect_set(F.col("month_start").cast("string"))).first()[0]
+    years = {int(month[:4]) for month in months}
+    return F.col("sample_year").isin(years) & F.col("month_start").isin([F.expr(f"DATE '{month}'") for month in months])

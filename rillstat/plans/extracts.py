@@ -10,9 +10,9 @@ from rillstat.sources.tables import write_table
 
 def quarantine_dropped_results(landed: DataFrame, output_dir: str) -> DataFrame:
     """Write the raw rows that cleaning drops as ``dropped_results``; returns how many rows met each fate."""
-    judged = with_cleaning_fate(landed)
-    write_table(dropped_rows(judged), output_dir, "dropped_results")
-    return count_fates(judged)
+    fated = with_cleaning_fate(landed)
+    write_table(dropped_rows(fated), output_dir, "dropped_results")
+    return count_fates(fated)
 
 
 def store_site_sketches(results: DataFrame, output_dir: str) -> DataFrame:
@@ -20,7 +20,9 @@ def store_site_sketches(results: DataFrame, output_dir: str) -> DataFrame:
     return count_sketched_sites(write_table(sketch_monthly_sites(results), output_dir, "site_sketches"))
 
 
-def write_site_sample(results: DataFrame, sites: DataFrame, output_dir: str, one_in: int = 10, seed: int = 7) -> DataFrame:
+def write_site_sample(
+    results: DataFrame, sites: DataFrame, output_dir: str, one_in: int = 10, seed: int = 7
+) -> DataFrame:
     """Write ``sample_sites``, which is also returned, and the chosen sites' results as ``sample_results``."""
     choice = write_table(choose_sites(results, sites, one_in, seed), output_dir, "sample_sites")
     write_table(sampled_results(results, choice), output_dir, "sample_results")

@@ -1,8 +1,9 @@
-"""Reports on what cleaning does to the raw downloads."""
+"""Reports on the raw downloads and on what cleaning does to them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillstat.operators import audits
+from rillstat.operators import arrivals, audits
+from rillstat.operators.cleaning import clean_results
 from rillstat.operators.sites import conflicting_attributes
 from rillstat.plans.extracts import quarantine_dropped_results
 from rillstat.queries.cleaning import (
@@ -15,6 +16,7 @@ from rillstat.queries.cleaning import (
     results_clean,
     sites_master,
 )
+from rillstat.schemas import RESULTS
 from rillstat.sources import tables
 from rillstat.sources.scratch import scratch_folder
 
@@ -135,3 +137,40 @@ FROM ({RESULTS_CLEAN_SQL}) LEFT JOIN ({SITES_MASTER_SQL}) USING (site_id)
 GROUP BY site_id, site_name
 HAVING count(DISTINCT water_type) = 2
 """
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's results took to arrive, which tells when its summary can be taken as final."""
+    return arrivals.arrival_delays(clean_results(landed_results(spark, data_dir), "received_at"))
+
+
+REPORTING_DELAYS_SQL = f"""
+SELECT chemical, date_trunc('month', sample_date)::DATE AS month_start,
+    count(*) AS n,
+    count(*) FILTER (delay <= 30) / count(*) AS within_30_days,
+    count(*) FILTER (delay <= 90) / count(*) AS within_90_days,
+    count(*) FILTER (delay <= 365) / count(*) AS within_365_days,
+    max(delay)::INTEGER AS max_delay_days
+FROM (SELECT *, received_at::DATE - sample_date AS delay FROM ({CLASSIFIED_RESULTS_SQL}))
+WHERE basis <> 'compound' AND sample_date IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def result_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results that came again with other content, and in which columns, as opposed to merely being resent."""
+    return arrivals.corrected_results(clean_results(landed_results(spark, data_dir), "received_at"))
+
+
+RESULT_CORRECTIONS_SQL = f"""
+SELECT result_id,
+    count(*) AS n_rows,
+    min(received_at)::DATE AS first_received,
+    max(received_at)::DATE AS last_received,
+    concat_ws(',', {", ".join(f"if(count(DISTINCT [{name}]) > 1, '{name}', NULL)" for name in RESULTS.names)})
+        AS changed_columns
+FROM ({CLASSIFIED_RESULTS_SQL})
+WHERE basis <> 'compound'
+GROUP BY result_id
+HAVING changed_columns <> ''
+"""

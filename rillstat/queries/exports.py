@@ -8,7 +8,9 @@ from rillstat.sources import tables
 
 INSPECTED_LINES_SQL = r"""
 WITH marked AS (
-    SELECT *, if(sep_name = 'tab', chr(9), ',') AS sep, sep || '(?:"((?:[^"]|"")*)(?:"|$))?([^' || sep || ']*)' AS field
+    SELECT *,
+        if(sep_name = 'tab', chr(9), ',') AS sep,
+        sep || '(?:"((?:[^"]|"")*)(?:"|$))?([^' || sep || ']*)' AS field
     FROM export_lines
 ), split AS (
     SELECT line_id, file_name, layout, sep_name,
@@ -34,13 +36,18 @@ SELECT *,
 FROM split
 """
 
+_COLUMNS_SQL = {
+    layout: ", ".join(f"fields[{i}] AS {name}" for i, name in enumerate(names, start=1))
+    for layout, names in EXPORT_LAYOUTS.items()
+}
+
 _NAMED_ROWS_SQL = {
     layout: f"""
-    SELECT line_id, file_name, {", ".join(f"fields[{i}] AS {name}" for i, name in enumerate(names, start=1))}
+    SELECT line_id, file_name, {columns}
     FROM ({INSPECTED_LINES_SQL})
     WHERE layout = '{layout}' AND outcome IN ('intact', 'repaired')
     """
-    for layout, names in EXPORT_LAYOUTS.items()
+    for layout, columns in _COLUMNS_SQL.items()
 }
 
 
@@ -94,3 +101,25 @@ SELECT line_id, file_name, n_fields, fields[1] AS result_id, fields[3] AS site_n
 FROM ({INSPECTED_LINES_SQL})
 WHERE outcome = 'repaired' AND fields[11] NOT IN ('nitrate', 'ortho')
 """
+
+
+def export_realigned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misaligned rows that can be put right, because the stray delimiter was in the location type."""
+    return exports.realigned_rows(_inspected(spark, data_dir))
+
+
+EXPORT_REALIGNED_ROWS_SQL = f"""
+WITH anchored AS (
+    SELECT *, list_min([i FOR i IN range(11, n_fields - 10) IF found[i] IN ('nitrate', 'ortho')]) AS anchor
+    FROM ({INSPECTED_LINES_SQL})
+    WHERE outcome = 'repaired' AND fields[11] NOT IN ('nitrate', 'ortho')
+)
+SELECT line_id, file_name, {_COLUMNS_SQL["results_enriched"]}
+FROM (
+    SELECT line_id, file_name,
+        found[:2] || [array_to_string(found[3:anchor - 8], ',')] || found[anchor - 7:anchor + 1]
+            || [array_to_string(found[anchor + 2:-9], ',')] || found[-8:] AS fields
+    FROM anchored
+    WHERE anchor IS NOT NULL AND lower(found[-6]) IN ('0', '1', 'false', 'true')
+)
+"""

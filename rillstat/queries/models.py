@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rillstat.models import censored, classifiers, clusters, regression
 from rillstat.models.forecast import forecast_months
 from rillstat.models.surface import map_concentration
-from rillstat.queries.cleaning import RESULTS_CLEAN_SQL, landed_results, nitrate_results_clean, results_clean, sites_master
+from rillstat.queries.cleaning import (
+    RESULTS_CLEAN_SQL,
+    landed_results,
+    nitrate_results_clean,
+    results_clean,
+    sites_master,
+)
 
 TRIAL_YEAR = 2025
 

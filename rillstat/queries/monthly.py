@@ -66,7 +66,8 @@ def monthly_cluster_stderr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_CLUSTER_STDERR_SQL = f"""
 WITH residuals AS (
-    SELECT chemical, water_type, month_start, site_id, mean_value, count(*) AS k, sum(value_std - mean_value) AS residual
+    SELECT chemical, water_type, month_start, site_id, mean_value,
+        count(*) AS k, sum(value_std - mean_value) AS residual
     FROM (
         SELECT *, avg(value_std) OVER (PARTITION BY chemical, water_type, month_start) AS mean_value
         FROM ({MEASUREMENTS_SQL})

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from rillstat.operators import areas
 from rillstat.operators.colocation import group_colocated
 from rillstat.plans.extracts import write_site_sample
-from rillstat.queries.cleaning import DATED_RESULTS_SQL, RESULTS_CLEAN_SQL, SITES_MASTER_SQL, results_clean, sites_master
+from rillstat.queries.cleaning import (
+    DATED_RESULTS_SQL,
+    RESULTS_CLEAN_SQL,
+    SITES_MASTER_SQL,
+    results_clean,
+    sites_master,
+)
 from rillstat.resampling.intervals import summarize_watershed_years
 from rillstat.sources.scratch import scratch_folder
 
@@ -59,7 +65,8 @@ def watershed_top_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WATERSHED_TOP_SITES_SQL = f"""
 SELECT chemical, water_type, huc8,
-    row_number() OVER (PARTITION BY chemical, water_type, huc8 ORDER BY median_value DESC, site_id)::INTEGER AS site_rank,
+    row_number() OVER (PARTITION BY chemical, water_type, huc8 ORDER BY median_value DESC, site_id)::INTEGER
+        AS site_rank,
     site_id, site_name, n, median_value
 FROM (
     SELECT chemical, water_type, site_id, count(value_std) AS n, quantile_disc(value_std, 0.5) AS median_value

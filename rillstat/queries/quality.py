@@ -25,6 +25,23 @@ def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:
 ORPHAN_RESULTS_SQL = f"SELECT * FROM ({LOAD_RESULTS_SQL}) WHERE site_id NOT IN (SELECT site_id FROM ({LOAD_SITES_SQL}))"
 
 
+def orphan_site_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unlisted site id, the listed site that it is probably a mistyping of."""
+    return quality.match_orphans(load_results(spark, data_dir), load_sites(spark, data_dir))
+
+
+ORPHAN_SITE_MATCHES_SQL = rf"""
+SELECT orphan.site_id, n,
+    count(DISTINCT listed.site_id) AS n_candidates,
+    if(n_candidates = 1, min(listed.site_id), NULL) AS suggested_id
+FROM (SELECT site_id, count(*) AS n FROM ({ORPHAN_RESULTS_SQL}) GROUP BY ALL) orphan
+LEFT JOIN ({LOAD_SITES_SQL}) listed
+    ON regexp_extract_all(lower(orphan.site_id), '[\pL\pN]') = regexp_extract_all(lower(listed.site_id), '[\pL\pN]')
+    AND regexp_matches(listed.site_id, '[\pL\pN]')
+GROUP BY orphan.site_id, n
+"""
+
+
 def qa_top_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 unlisted sites with the most results."""
     return quality.top_orphans(load_results(spark, data_dir), load_sites(spark, data_dir))

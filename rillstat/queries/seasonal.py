@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillstat.operators import seasons
+from rillstat.operators.colocation import group_colocated
 from rillstat.queries.cleaning import MEASUREMENTS_SQL, results_clean, sites_master
 from rillstat.resampling import seasonal
 
@@ -27,6 +28,28 @@ def seasonal_test_by_watershed(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.compare_seasons_by_watershed(results_clean(spark, data_dir), sites_master(spark, data_dir))
 
 
+def seasonal_test_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted seasonal test with sites that stand at one place drawn together, as they are not independent."""
+    locations = group_colocated(sites_master(spark, data_dir))
+    return seasonal.compare_seasons_by_location(results_clean(spark, data_dir), locations)
+
+
+def seasonal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal test's counts and effect, without the cost of resampling."""
+    return seasons.pooled_effects(results_clean(spark, data_dir))
+
+
+SEASONAL_EFFECT_SQL = f"""
+SELECT chemical, water_type,
+    count(*) FILTER (season = 'summer') AS n_a,
+    count(*) FILTER (season = 'winter') AS n_b,
+    avg(value_std) FILTER (season = 'summer') - avg(value_std) FILTER (season = 'winter') AS effect
+FROM ({MEASUREMENTS_SQL})
+GROUP BY ALL
+HAVING effect IS NOT NULL
+"""
+
+
 def seasonal_test_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summer against winter within the same sites, so that a changing mix of sites cannot pose as a season."""
     return seasons.paired_effects(results_clean(spark, data_dir))

@@ -92,7 +92,10 @@ def nitrate_exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame
 
 NITRATE_EXCEEDANCE_EPISODES_SQL = f"""
 WITH days AS (
-    SELECT site_id, sample_date, max(value_std) AS peak FROM ({MEASUREMENTS_SQL}) WHERE chemical = 'nitrate' GROUP BY ALL
+    SELECT site_id, sample_date, max(value_std) AS peak
+    FROM ({MEASUREMENTS_SQL})
+    WHERE chemical = 'nitrate'
+    GROUP BY ALL
 )
 SELECT high.site_id,
     min(high.sample_date) AS start_date,

@@ -14,6 +14,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def folder_depth(spark: SparkSession, location: str) -> int:
     """How many path elements lead to this folder, or to the folder that holds this file."""
     filesystem, path = _resolve(spark, location)

@@ -30,7 +30,9 @@ def unseen_results(feeds: Mapping[str, DataFrame], output_dir: str) -> AppendJob
     return AppendJob(results.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest"), output_dir)
 
 
-def trip_pairs(feeds: Mapping[str, DataFrame], output_dir: str, within_days: int = 90, slack: str = "1 day") -> AppendJob:
+def trip_pairs(
+    feeds: Mapping[str, DataFrame], output_dir: str, within_days: int = 90, slack: str = "1 day"
+) -> AppendJob:
     """Append each nitrate and orthophosphate value of one site and trip that arrived within ``within_days``.
 
     A row is held only until the other feed has moved that far past it. Each feed must therefore

@@ -62,7 +62,9 @@ def _staged_value(dice: _Dice, name: str, data_type: str, width: int | None) ->
     if name == "site_id":
         return dice.mostly(f"s{dice.randrange(400)}", SITE_IDS)
     if data_type == "string":
-        return dice.mostly(f"k{dice.randrange(400 if name == 'result_id' else 3)}", [*TEXTS, "😀" * width, "w" * width + " "])
+        return dice.mostly(
+            f"k{dice.randrange(400 if name == 'result_id' else 3)}", [*TEXTS, "😀" * width, "w" * width + " "]
+        )
     if data_type == "boolean":
         return dice.choice([None, "1", " TRUE ", "t", "Yes", "y", "ND", "NonDetect", "non-detect", "0", "not detected"])
     return dice.day() if data_type == "date" else dice.number()

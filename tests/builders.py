@@ -140,10 +140,14 @@ def sites_frame(spark: SparkSession, sites: Iterable[dict]) -> DataFrame:
 WORKED_NITRATE = [
     raw_result("r1", "A", "2020-07-01", "1.0"),
     raw_result("r2", "A", "2020-07-15", "3.0", unit="MG/L AS N"),
-    raw_result("r3", "B", "2020-07-20", "7.0", limit="0.5", condition="Not Detected", subdivision=None, location="Well"),
+    raw_result(
+        "r3", "B", "2020-07-20", "7.0", limit="0.5", condition="Not Detected", subdivision=None, location="Well"
+    ),
     raw_result("r4", "C", "2020-07-21", "5.0", unit="mg/L"),
     raw_result("r5", "A", "2020-07-01", "4.4268", unit="mg/l asNO3"),
-    raw_result("r6", "B", "2020-12-05", "0.5", condition="Not Detected", subdivision="Surface Water", location="Spring"),
+    raw_result(
+        "r6", "B", "2020-12-05", "0.5", condition="Not Detected", subdivision="Surface Water", location="Spring"
+    ),
     raw_result("r7", "B", "bad-date", "9.0"),
     raw_result("r8", "Z", "2020-04-01", "800", unit="ug/l as N", subdivision="Surface Water"),
     raw_result("r9", "A", "2020-05-01", "<0.05", limit="0.1", condition="Below Limit", subdivision="Surface Water"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillstat.queries import cleaning, monthly, places
 from rillstat.queries import seasonal as seasonal_reports
 from rillstat.resampling import intervals, seasonal
-from rillstat.resampling.bootstrap import Bootstrap, resample_sites
+from rillstat.resampling.bootstrap import Bootstrap, SiteResampler
 from rillstat.resampling.kernels import Draws
 from rillstat.resampling.reports import ReplicateRows
 from rillstat.schemas import MONTH_KEYS, WATER_KEYS, WATERSHED_KEYS
@@ -57,7 +57,8 @@ def assert_plausible_test(row, group: pd.DataFrame, count_repeats: bool = False)
     summer, winter = group[group.season == "summer"], group[group.season == "winter"]
     assert (row.n_a, row.n_b) == (len(summer), len(winter))
     assert row.effect == pytest.approx(summer.value_std.mean() - winter.value_std.mean())
-    effects = (plain_resamples(summer, count_repeats)["mean"] - plain_resamples(winter, count_repeats)["mean"][::-1]).round(12)
+    means_a, means_b = (plain_resamples(arm, count_repeats)["mean"] for arm in (summer, winter))
+    effects = (means_a - means_b[::-1]).round(12)
     assert_plausible_interval(row, effects)
     p_value = 2 * min((effects <= 0).mean(), (effects >= 0).mean())
     assert row.p_value == pytest.approx(p_value, abs=0.01 + 0.16 * p_value**0.5)
@@ -70,17 +71,18 @@ def test_every_replicate_equals_its_pooled_values(spark, like_a_cluster, uneven,
     expected = []
     for key, group in uneven.groupby("key"):
         site = pd.factorize(group.site_id, sort=True)[0]
-        for number, w in enumerate(all_weights(Draws((7, 0, hashes[key]), site.max() + 1, 60, block_size, count_repeats))[1:]):
+        draws = Draws((7, 0, hashes[key]), site.max() + 1, 60, block_size, count_repeats)
+        for number, w in enumerate(all_weights(draws)[1:]):
             pool = np.repeat(group.value_std.to_numpy(), w[site].astype(int))
             expected.append((key, number, len(w), int((w > 0).sum()), len(pool), pool.mean(), np.median(pool)))
-    settings = Bootstrap(replicates=60, block_size=block_size)
-    assert_same_rows(resample_sites(rows, ["key"], settings, ReplicateRows(), count_repeats=count_repeats), expected)
+    resampler = SiteResampler(rows, ["key"], Bootstrap(replicates=60, block_size=block_size))
+    assert_same_rows(resampler.resample(ReplicateRows(), count_repeats=count_repeats), expected)
 
 
 def test_only_the_seed_changes_the_draws(spark, uneven):
     def replicates(rows: pd.DataFrame, partitions: int, seed: int) -> list:
         shuffled = spark.createDataFrame(rows).repartition(partitions)
-        return sorted(resample_sites(shuffled, ["key"], Bootstrap(50, seed), ReplicateRows()).collect())
+        return sorted(SiteResampler(shuffled, ["key"], Bootstrap(50, seed)).resample(ReplicateRows()).collect())
 
     first = replicates(uneven, 1, seed=7)
     assert replicates(uneven[::-1], 7, seed=7) == first
@@ -134,6 +136,15 @@ def test_seasonal_tests(spark, data_dir, measured, count_repeats):
         assert_plausible_test(row, groups.get_group(row[:2]), count_repeats)
 
 
+def test_sites_at_one_place_are_drawn_together(spark, data_dir, measured):
+    location = dict(places.colocated_site_groups(spark, data_dir).drop("group_size").collect())
+    groups = measured.assign(site_id=measured.site_id.map(location).fillna(measured.site_id)).groupby(list(WATER_KEYS))
+    tests = seasonal_reports.seasonal_test_by_location(spark, data_dir).collect()
+    assert len(tests) == groups.ngroups
+    for row in tests:
+        assert_plausible_test(row, groups.get_group(row[:2]), count_repeats=True)
+
+
 def test_seasonal_replicates_give_the_test(spark, data_dir, measured):
     replicates = seasonal_reports.seasonal_replicates(spark, data_dir).toPandas().groupby(list(WATER_KEYS))
     sites = measured.groupby([*WATER_KEYS, "season"]).site_id.nunique()
@@ -175,7 +186,8 @@ def test_intervals_take_only_the_replicates_they_need(spark):
     rng = np.random.default_rng(4)
     rows = [reading(f"s{i}", date(2020, month, 1), rng.lognormal()) for month in range(2, 13) for i in range(25)]
     rows.append(reading("alone", JANUARY, 2.0))
-    found = intervals.stable_month_intervals(results_frame(spark, rows), Bootstrap(500), 0.03, max_replicates=2000).toPandas()
+    results = results_frame(spark, rows)
+    found = intervals.stable_month_intervals(results, Bootstrap(500), 0.03, max_replicates=2000).toPandas()
 
     assert len(found) == 24 and not found.duplicated(["month_start", "metric"]).any()
     assert set(found.n_replicates) == {500, 1000, 2000}

@@ -93,4 +93,5 @@ def test_quality_checks(landed, sites):
     results = clean_results(landed)
     assert quality.date_range(results).collect() == [(date(2020, 4, 1), date(2020, 12, 5), 9)]
     assert quality.top_orphans(results, sites).collect() == [("Z", 1)]
-    assert quality.top_orphans(results, sites.where("site_id = 'D'"), count=3).collect() == [("A", 4), ("B", 3), ("C", 1)]
+    only_unsampled = sites.where("site_id = 'D'")
+    assert quality.top_orphans(results, only_unsampled, count=3).collect() == [("A", 4), ("B", 3), ("C", 1)]

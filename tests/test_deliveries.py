@@ -37,9 +37,13 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, ord
 
 
 def test_a_delivery_changes_only_its_months_and_counts_once(spark, tmp_path, monkeypatch):
-    history = [raw_result(day=f"2020-0{month}-09", value=value) for month, value in ((1, "1"), (2, "2"), (3, "3"), (4, None))]
+    history = [
+        raw_result(day=f"2020-0{month}-09", value=value) for month, value in ((1, "1"), (2, "2"), (3, "3"), (4, None))
+    ]
     arrivals = [(2, "4"), (3, None), (4, "7"), (5, None)]
-    delivery = downloads(spark, [*(raw_result("r", "B", f"2020-0{m}-09", value) for m, value in arrivals), raw_result(day=None)])
+    delivery = downloads(
+        spark, [*(raw_result("r", "B", f"2020-0{m}-09", value) for m, value in arrivals), raw_result(day=None)]
+    )
     MonthlySummary(spark, str(tmp_path)).apply(downloads(spark, history), "history")
 
     def stop(_):
@@ -51,8 +55,9 @@ def test_a_delivery_changes_only_its_months_and_counts_once(spark, tmp_path, mon
     for _ in range(2):
         MonthlySummary(spark, str(tmp_path)).apply(delivery, "spring")
 
+    summary = MonthlySummary(spark, str(tmp_path)).read("spring")
     assert_same_rows(
-        MonthlySummary(spark, str(tmp_path)).read("spring").select("month_start", "n", "n_sites", "median_value", "change_kind"),
+        summary.select("month_start", "n", "n_sites", "median_value", "change_kind"),
         [
             (date(2020, 1, 1), 1, 1, 1.0, "unchanged"),
             (date(2020, 2, 1), 2, 2, 3.0, "updated"),

@@ -1,18 +1,31 @@
 """Delimited files, stored tables and scratch space."""
 
+import csv
+import io
 from random import Random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from rillstat.functions.fields import split_fields
 from rillstat.schemas import RAW_RESULT_COLUMNS
 from rillstat.sources import delimited, scratch, store
+from rillstat.sources.records import read_records
 from rillstat.sources.store import StoredTable
 from tests.builders import raw_result, read_csv_folder, write_csv
 from tests.comparison import assert_same_rows
 
 
+@pytest.fixture(params=["by file", "in blocks"])
+def either_reader(request, monkeypatch, configure):
+    if request.param == "in blocks":
+        monkeypatch.setattr(delimited, "SINGLE_TASK_BYTES", 0)
+        monkeypatch.setattr(delimited, "SINGLE_TASK_SHARES", 0)
+        configure({"spark.sql.files.maxPartitionBytes": "3000"})
+
+
+@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize("delimiter", [",", "\t"])
 def test_any_text_survives_a_round_trip(spark, tmp_path, delimiter):
     dice, pieces = Random(8), [*',\t"\\\n\r #aé😀\ufeff\u2028', '""', "\r\n"]
@@ -25,19 +38,24 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, delimiter):
     assert_same_rows([[text or None for text in row.values()] for row in read_csv_folder(tmp_path, delimiter)], rows)
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_downloads_bind_by_portal_header_in_any_order(spark, tmp_path):
     raw = raw_result(limit="0.1")
     row = {column.portal_header: raw[column.name] for column in reversed(RAW_RESULT_COLUMNS) if column.required}
     path = tmp_path / "download.csv"
     write_csv(path, [{**row, "Some.Other/Column": "x"}], line_end="\r\n")
     path.write_bytes(b"\xef\xbb\xbf" + path.read_bytes())
-    found = delimited.read_download(spark, str(path), RAW_RESULT_COLUMNS).first().asDict()
+    found = delimited.read_download(spark, str(path), RAW_RESULT_COLUMNS).drop("line_no").first().asDict()
     assert found == {column.name: raw[column.name] if column.required else None for column in RAW_RESULT_COLUMNS}
 
 
 @pytest.mark.parametrize(
     ("content", "message"),
-    [("", "is empty"), ("\r\n", "is empty"), ("result_identifier\nr1\n", "lacks required columns: monitoring_location")],
+    [
+        ("", "is empty"),
+        ("\r\n", "is empty"),
+        ("result_identifier\nr1\n", "lacks required columns: monitoring_location"),
+    ],
 )
 def test_unusable_downloads_fail_clearly(spark, tmp_path, content, message):
     (tmp_path / "download.csv").write_text(content, newline="")
@@ -45,13 +63,24 @@ def test_unusable_downloads_fail_clearly(spark, tmp_path, content, message):
         delimited.read_download(spark, str(tmp_path / "download.csv"), RAW_RESULT_COLUMNS)
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_parts_with_different_headers_are_never_mixed_up(spark, tmp_path):
     write_csv(tmp_path / "one.csv", [raw_result()])
     write_csv(tmp_path / "two.csv", [dict(reversed(raw_result().items()))])
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(Exception, match="header does not conform|differ in their header"):
         delimited.read_download(spark, str(tmp_path), RAW_RESULT_COLUMNS).collect()
 
 
+def test_records_are_found_across_blocks_despite_stray_quotes(spark, tmp_path, configure, like_a_cluster):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    dice = Random(2)
+    noise = ["".join(dice.choices(['"', '"', ",", "a", "\n"], k=8000)) for _ in range(2)]
+    text = '"' + "a field over several blocks\n" * 150 + '"\n' + ("b" * 2500).join(noise) + "end"
+    (tmp_path / "noise.csv").write_text(text)
+    found = read_records(spark, str(tmp_path), ",").orderBy("line_id").select(split_fields(F.col("line_text"), ","))
+    assert [row[0] for row in found.collect()] == [fields or [""] for fields in csv.reader(io.StringIO(text))]
+
+
 class TestStoredTable:
     SCHEMA = "id string, value int"
 
@@ -104,4 +133,5 @@ def test_a_cluster_needs_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
-    assert scratch.shared_root(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)) == "/shared"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "/shared/"}, sparkContext=context)
+    assert scratch.shared_root(configured) == "/shared"

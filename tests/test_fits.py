@@ -72,7 +72,12 @@ def test_hard_months_fit_alike_in_one_task_and_across_tasks(spark, in_memory):
     rows = [reading("A", date(2020, m, 1), value) for m, (values, _) in months.items() for value in values]
     rows += [reading("A", date(2020, m, 1), None, limit) for m, (_, limits) in months.items() for limit in limits]
     expected = [
-        (date(2020, m, 1), len(values) + len(limits), len(limits), *fit_by_expectation_maximization(np.log(values), np.log(limits)))
+        (
+            date(2020, m, 1),
+            len(values) + len(limits),
+            len(limits),
+            *fit_by_expectation_maximization(np.log(values), np.log(limits)),
+        )
         for m, (values, limits) in months.items()
         if len(set(values)) > 1
     ]
@@ -110,6 +115,8 @@ def test_site_adjusted_index(spark, folder, positive, like_a_cluster):
 
 
 def test_months_without_a_shared_site_are_indexed_apart(spark):
-    cells = [("A", 1, 1.0), ("A", 2, 4.0), ("B", 2, 100.0), ("B", 3, 400.0), ("C", 4, 9.0), ("C", 5, 1.0), ("D", 6, 7.0)]
+    cells = [
+        ("A", 1, 1.0), ("A", 2, 4.0), ("B", 2, 100.0), ("B", 3, 400.0), ("C", 4, 9.0), ("C", 5, 1.0), ("D", 6, 7.0)
+    ]
     index = regression.site_adjusted_index(results_frame(spark, [reading(s, date(2020, m, 1), v) for s, m, v in cells]))
     assert [row.month_index for row in sorted(index.collect())] == pytest.approx([0.25, 1, 4, 3, 1 / 3, 1])

@@ -17,7 +17,9 @@ def evaluate(spark, function, inputs, data_type="string"):
 READER_CASES = {
     parsing.parse_number: {
         **{" 1.5 ": 1.5, "2.9E-2": 0.029, ".5": 0.5, "5.": 5.0, "+7": 7.0, "1e308": 1e308},
-        **dict.fromkeys(["<0.05", "1,200", "1d", "nan", "inf", "1e999", "-1e999", "0x1p3", "1\n", "\t1", ".", "", None]),
+        **dict.fromkeys(
+            ["<0.05", "1,200", "1d", "nan", "inf", "1e999", "-1e999", "0x1p3", "1\n", "\t1", ".", "", None]
+        ),
     },
     parsing.parse_scrubbed_number: {"NaN": None, "NA": None, "1E-2": 0.01, "1na2": 12.0, "nnana3": 3.0},
     parsing.parse_integer: {"72": 72, " -4 ": -4, "+2147483647": 2**31 - 1, "2147483648": None, "72.0": None},
@@ -26,7 +28,9 @@ READER_CASES = {
         **dict.fromkeys(["2020-02-30", "2020", "2020-1-5", "01/05/2020", "0000-01-01", "2020-01-05x", "", None]),
         "0001-01-01": date(1, 1, 1),
     },
-    parsing.parse_flag: {"True": True, " ND ": True, "non-detect": True, "0": False, "not detected": False, None: False},
+    parsing.parse_flag: {
+        "True": True, " ND ": True, "non-detect": True, "0": False, "not detected": False, None: False
+    },
     parsing.blank_to_null: {"": None, "  ": None, " a ": " a ", "\t": "\t", "NA": "NA"},
 }
 
@@ -57,9 +61,11 @@ def test_december_belongs_to_the_next_winter(spark):
 
 def test_order_statistics_interpolate_like_numpy(spark):
     samples = [[4.0], [1.0, 3.0], [1.0, 2.0, 7.0], sorted(np.random.default_rng(0).normal(size=200).tolist())]
-    found = evaluate(
-        spark, lambda x: F.array(arrays.sorted_percentile(x, 0.025), arrays.sorted_median(x)), [[], *samples], "array<double>"
-    )
+
+    def statistics(ordered):
+        return F.array(arrays.sorted_percentile(ordered, 0.025), arrays.sorted_median(ordered))
+
+    found = evaluate(spark, statistics, [[], *samples], "array<double>")
     assert found[0] == [None, None]
     np.testing.assert_allclose(found[1:], [np.quantile(sample, [0.025, 0.5]) for sample in samples])
 

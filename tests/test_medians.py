@@ -47,7 +47,9 @@ def test_weights_count_as_repeats(spark, like_a_cluster):
     for key, value, weight in weighted:
         repeated[key] += [value] * weight
     rows = spark.createDataFrame(weighted, "key int, value double, weight int")
-    assert_same_rows(weighted_medians(rows, ["key"], "value", F.col("weight")), [(k, median(v)) for k, v in repeated.items()])
+    assert_same_rows(
+        weighted_medians(rows, ["key"], "value", F.col("weight")), [(k, median(v)) for k, v in repeated.items()]
+    )
 
 
 def test_a_large_group_is_numbered_across_slices(rows):

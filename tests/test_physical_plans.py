@@ -23,7 +23,9 @@ def plan_of(capsys, configure):
 
 
 def columns_read(plan: str) -> set[str]:
-    return {field.split(":")[0] for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for field in schema.split(",")}
+    return {
+        field.split(":")[0] for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for field in schema.split(",")
+    }
 
 
 @pytest.mark.parametrize("report", [cleaning.results_clean, exports.export_repair_enriched])

@@ -69,8 +69,11 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
     exported = reporting.read_export(spark, str(out / "exports"), "results_enriched")
     assert_same_rows(exported, spark.table("v_results_enriched"))
     names = {"r2": TRICKY_NAME, "r9": TRICKY_NAME, "o2": TRICKY_NAME, "r4": "Well 3", "r8": None}
-    assert dict(exported.select("result_id", "site_name").collect()) == names | dict.fromkeys(["r3", "r6", "r7"], "Later name")
-    assert_same_rows(reporting.read_export(spark, str(out / "exports"), "monthly_summary"), spark.table("v_monthly_summary"))
+    names |= dict.fromkeys(["r3", "r6", "r7"], "Later name")
+    assert_same_rows(exported.select("result_id", "site_name"), names.items())
+    assert_same_rows(
+        reporting.read_export(spark, str(out / "exports"), "monthly_summary"), spark.table("v_monthly_summary")
+    )
     assert_same_rows(
         spark.read.parquet(str(out / "warehouse/quarantine/results.parquet")).select("result_id", "reason"),
         [("r1", "repeated_key"), ("r1", "repeated_key"), ("wide", "too_wide")],

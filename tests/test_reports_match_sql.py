@@ -11,7 +11,9 @@ from tests.comparison import assert_matches_sql
 
 
 def _reports_with_sql() -> list:
-    modules = [importlib.import_module(f"rillstat.queries.{m.name}") for m in pkgutil.iter_modules(rillstat.queries.__path__)]
+    modules = [
+        importlib.import_module(f"rillstat.queries.{m.name}") for m in pkgutil.iter_modules(rillstat.queries.__path__)
+    ]
     return [
         pytest.param(report, getattr(module, f"{name.upper()}_SQL"), id=name)
         for module in modules

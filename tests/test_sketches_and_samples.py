@@ -31,11 +31,12 @@ def test_quantiles_keep_their_rank_error(spark, data_root):
 def test_stored_sketches_count_sites_in_every_period(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.1"
     sql = " UNION ALL ".join(
-        f"SELECT chemical, water_type, '{kind}', {start}::DATE, count(*), count(DISTINCT site_id) FROM results GROUP BY ALL"
+        f"SELECT chemical, water_type, '{kind}', {start}::DATE, count(*), count(DISTINCT site_id)"
+        f" FROM ({cleaning.DATED_RESULTS_SQL}) GROUP BY ALL"
         for kind, start in (("month", "month_start"), ("year", "make_date(sample_year, 1, 1)"), ("all", "NULL"))
     )
     with connect(folder) as connection:
-        exact = {row[:4]: row[4:] for row in connection.sql(f"WITH results AS ({cleaning.DATED_RESULTS_SQL}) {sql}").fetchall()}
+        exact = {row[:4]: row[4:] for row in connection.sql(sql).fetchall()}
     found = monthly.approx_site_counts(spark, folder, str(tmp_path)).collect()
     assert Counter(row[:4] for row in found) == Counter(exact.keys())
     for row in found:
@@ -49,7 +50,8 @@ def test_the_sample_takes_a_tenth_of_every_watershed(spark, data_dir, tmp_path,
     sql = f"""
         SELECT site_id, huc8, count(*) AS n_results, count(*) OVER (PARTITION BY huc8) AS stratum_sites,
             (stratum_sites + 9) // 10 AS stratum_chosen, stratum_sites / stratum_chosen AS sample_weight
-        FROM ({cleaning.RESULTS_CLEAN_SQL}) LEFT JOIN ({cleaning.SITES_MASTER_SQL}) USING (site_id) GROUP BY site_id, huc8
+        FROM ({cleaning.RESULTS_CLEAN_SQL}) LEFT JOIN ({cleaning.SITES_MASTER_SQL}) USING (site_id)
+        GROUP BY site_id, huc8
     """
     assert_matches_sql(choice.drop("chosen"), sql, data_dir)
     sites = choice.collect()
@@ -68,5 +70,9 @@ def test_the_choice_depends_on_the_seed_and_favours_no_ids(spark):
 
     first = chosen(1, seed=7)
     assert chosen(5, seed=7) == first
-    counts = [len(first & chosen(1, seed=8)), *Counter(n // 2000 for n in first).values(), *Counter(n % 10 for n in first).values()]
+    counts = [
+        len(first & chosen(1, seed=8)),
+        *Counter(n // 2000 for n in first).values(),
+        *Counter(n % 10 for n in first).values(),
+    ]
     assert all(abs(count - 200) < 4 * math.sqrt(200) for count in counts)

@@ -57,7 +57,11 @@ def test_unseen_results(spark, awkward_dir, run_in_waves):
 
 
 def test_repeats_are_recognised_by_value(spark, tmp_path):
-    spellings = [raw_result(value="0"), raw_result(value="-0.0", comment="resent"), raw_result(day="2020-07-01 9:00", value="0e5")]
+    spellings = [
+        raw_result(value="0"),
+        raw_result(value="-0.0", comment="resent"),
+        raw_result(day="2020-07-01 9:00", value="0e5"),
+    ]
     write_parquet(tmp_path / "nitrate_results/1.parquet", spellings, RESULT_FEED_SCHEMA)
     (tmp_path / "ortho_results").mkdir()
     job = results.unseen_results(result_feeds(spark, str(tmp_path)), str(tmp_path / "out"))
@@ -97,7 +101,9 @@ def test_pairing_waits_for_a_lagging_feed_and_then_forgets(spark, tmp_path, conf
 
 def test_monthly_figures(spark, awkward_dir, run_in_waves):
     job = run_in_waves(lambda inbox, out: summaries.MonthlyFigures(result_feeds(spark, inbox), out))
-    assert_matches_sql(job.read(), f"SELECT * EXCLUDE (median_value) FROM ({monthly.MONTHLY_ESTIMATES_SQL})", awkward_dir)
+    assert_matches_sql(
+        job.read(), f"SELECT * EXCLUDE (median_value) FROM ({monthly.MONTHLY_ESTIMATES_SQL})", awkward_dir
+    )
 
 
 def test_orphan_monitor(spark, awkward_dir, run_in_waves):

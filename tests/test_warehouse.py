@@ -38,16 +38,27 @@ def test_a_flawed_table_is_refused_and_keeps_its_content(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     assert_same_rows(
         load_warehouse(spark, stage(tmp_path / "sound", SOUND), root),
-        [("sites", 3, 2, "loaded", 2), ("results", 2, 1, "loaded", 1), ("agg_month", 1, 1, "loaded", 1), ("test_results", 1, 1, "loaded", 1)],
+        [
+            ("sites", 3, 2, "loaded", 2),
+            ("results", 2, 1, "loaded", 1),
+            ("agg_month", 1, 1, "loaded", 1),
+            ("test_results", 1, 1, "loaded", 1),
+        ],
     )
     assert Warehouse(spark, root).read(SITES).where("site_id = 'A'").first().site_name == 'tab\tquote"\nbreak'
     assert_same_rows(
         load_warehouse(spark, stage(tmp_path / "flawed", FLAWED), root),
-        [("sites", 1, 1, "loaded", 1), ("results", 2, 2, "refused", 1), ("agg_month", 2, 2, "refused", 1), ("test_results", 1, 1, "loaded", 1)],
+        [
+            ("sites", 1, 1, "loaded", 1),
+            ("results", 2, 2, "refused", 1),
+            ("agg_month", 2, 2, "refused", 1),
+            ("test_results", 1, 1, "loaded", 1),
+        ],
     )
     assert Warehouse(spark, root).read(RESULTS).first().result_id == "r1"
     assert spark.read.parquet(f"{root}/violations/results.parquet").collect() == [("r3", "too_wide", "std_unit", 1)]
-    assert spark.read.parquet(f"{root}/violations/agg_month.parquet").first()[-3:] == ("repeated_key", ",".join(AGG_MONTH.key), 2)
+    (repeated,) = spark.read.parquet(f"{root}/violations/agg_month.parquet").collect()
+    assert repeated[-3:] == ("repeated_key", ",".join(AGG_MONTH.key), 2)
 
 
 def test_quarantine_lets_the_sound_rows_through(spark, tmp_path):
