@@ -9,6 +9,7 @@ from rillstat.operators.cleaning import clean_results, land_results, with_period
 from rillstat.operators.joins import lookup
 from rillstat.operators.monthly import estimate_months
 from rillstat.schemas import MONTH_KEYS, RESULTS
+from rillstat.sources.buckets import BucketedTable
 from rillstat.sources.scratch import materialize
 from rillstat.sources.store import StoredTable
 
@@ -17,32 +18,33 @@ class LatestResults:
     """The latest version of every cleaned result, by ``result_id``.
 
     Versions are ordered by arrival time and then by their values, null first. As that order is
-    total, neither the order of deliveries nor replaying one changes the outcome.
+    total, neither the order of deliveries nor replaying all or part of one changes the outcome.
+    A correction is stored beside the version that it supersedes, in the same bucket, so a merge
+    shuffles and writes only the delivery.
     """
 
     _VERSION_ORDER = ("received_at", *RESULTS.names[1:])
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, f"{RESULTS.schema}, received_at timestamp_ntz", key=RESULTS.key)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        schema = f"{RESULTS.schema}, received_at timestamp_ntz"
+        self._versions = BucketedTable(spark, path, schema, "result_id", buckets)
 
     def merge(self, delivery: Mapping[str, DataFrame]) -> None:
         """Clean a delivery of raw results, given by chemical, and store only those that are new or newer."""
-        latest_first = Window.partitionBy("result_id").orderBy(*(F.desc(name) for name in self._VERSION_ORDER))
-        # Spark picks each task's best row per id before it shuffles, so a much-repeated id costs nothing extra.
-        incoming = materialize(
-            clean_results(land_results(delivery), "received_at")
-            .withColumn("age", F.row_number().over(latest_first))
-            .where("age = 1")
-            .drop("age")
-        )
+        incoming = self._latest(clean_results(land_results(delivery), "received_at"))
         version = F.struct(*self._VERSION_ORDER)
-        # Narrowing by id first lets a small delivery be checked without shuffling the stored table.
-        affected = self._table.read().join(incoming, "result_id", "left_semi")
-        compared = incoming.join(affected.select("result_id", version.alias("stored")), "result_id", "left")
-        self._table.add(compared.where(F.isnull("stored") | (version > F.col("stored"))))
+        stored = self._versions.read().select(F.col("result_id").alias("stored_id"), version.alias("stored_version"))
+        outdated = (F.col("result_id") == F.col("stored_id")) & (version <= F.col("stored_version"))
+        self._versions.append(incoming.join(stored, outdated, "left_anti"))
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("received_at")
+        """One row per result id."""
+        return self._latest(self._versions.read()).drop("received_at")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        # Spark picks each task's best row per id before it shuffles, so a much-repeated id costs nothing extra.
+        latest_first = Window.partitionBy("result_id").orderBy(*map(F.desc, self._VERSION_ORDER))
+        return versions.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
 
 
 class MonthlySummary:

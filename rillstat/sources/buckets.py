@@ -1,0 +1,35 @@
+"""An append-only Parquet table that is joined and grouped by its key without being shuffled."""
+
+from hashlib import sha256
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rillstat.sources.filesystem import create_folder, list_names
+
+_PREFIX = "buckets-"
+
+
+class BucketedTable:
+    """A table under ``path``, hashed on ``key`` into ``buckets``, by default the session's shuffle partitions.
+
+    Spark keeps bucketing in its catalog, so the folder is registered there as an external table.
+    The number of buckets is fixed when the table is created and is kept in the folder's name,
+    which lets a session with an empty catalog open it again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int | None = None):
+        existing = [name.removeprefix(_PREFIX) for name in list_names(spark, path) if name.startswith(_PREFIX)]
+        self.buckets = int(existing[0] if existing else buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark, self.key = spark, key
+        location = create_folder(spark, f"{path}/{_PREFIX}{self.buckets}")
+        self.name = f"rillstat_{sha256(location.encode()).hexdigest()[:24]}"
+        layout = f"({schema}) USING parquet CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {layout} LOCATION {{location}}", location=location)
+        spark.catalog.refreshTable(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as at most one file per bucket."""
+        rows.select(*self.read().columns).repartition(self.buckets, self.key).write.insertInto(self.name)

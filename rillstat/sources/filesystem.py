@@ -40,6 +40,28 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def create_folder(spark: SparkSession, location: str) -> str:
+    """Create the folder unless it exists, and return its absolute path."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
+    return filesystem.makeQualified(path).toString()
+
+
+def claim_output(spark: SparkSession, location: str) -> None:
+    """Make sure that writing ``location`` anew can destroy nothing but this library's own earlier output.
+
+    A hidden file beside the folder records the claim. It is made before any data, so that what a
+    stopped job leaves behind is recognised too.
+    """
+    _, path = _resolve(spark, location)
+    marker = f"{path.getParent().toString() or '.'}/.{path.getName()}.rillstat"
+    if exists(spark, marker):
+        return
+    if list_names(spark, location):
+        raise FileExistsError(f"{location} holds files that rillstat did not write; choose another output folder")
+    create_marker(spark, marker)
+
+
 def create_temporary_folder(spark: SparkSession, location: str) -> None:
     """Create a new folder that goes away when the application ends; fails if it exists."""
     filesystem, path = _resolve(spark, location)

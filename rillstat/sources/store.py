@@ -43,14 +43,14 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows; none if nothing was written yet."""
         live = self._live_commits()
-        changes = [commit for commit in live if commit.kind == "changes"]
         if not self.key or len(live) < 2:
             return self._scan(live).selectExpr(*self.columns)
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-        changed = self._scan(changes)
-        latest = changed.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-        untouched = self._scan(live[:1]).join(changed, self.key, "left_anti")
-        return untouched.unionByName(latest).selectExpr(*self.columns)
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        return snapshot.join(changes, self.key, "left_anti").selectExpr(*self.columns).union(self._newest(changes))
+
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows of a keyed table for the keys in ``rows``, at less cost than joining with ``read``."""
+        return self._newest(self._scan(self._live_commits()).join(rows, self.key, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -92,6 +92,10 @@ class StoredTable:
         folders = [f"{self.path}/data/commit={commit.name}" for commit in commits]
         return reader.option("basePath", f"{self.path}/data").parquet(*folders)
 
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+        return versions.withColumn("_age", age).where("_age = 1").selectExpr(*self.columns)
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = _Commit(f"{len(self._commits):010d}-{uuid4().hex}", kind, quote(label, safe=""))
         folder = f"{self.path}/data/commit={commit.name}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.schemas import EXPORT_LINE_SCHEMA, RESULT_FEED_SCHEMA, SITE_LIST_SCHEMA, TYPED_TABLES, TypedTable
+from rillstat.sources.filesystem import claim_output
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -35,5 +36,6 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write ``rows`` anew as the named table of a folder, and return a scan of it."""
     path = f"{data_dir}/{name}.parquet"
+    claim_output(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

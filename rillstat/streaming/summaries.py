@@ -88,7 +88,7 @@ class SiteStatus(UpdateJob):
 
     def _changes(self, batch: DataFrame, table: StoredTable) -> DataFrame:
         arrived = materialize(_latest_two_days(batch.withColumn("n", F.lit(1))))
-        stored = table.read().join(arrived, list(SERIES_KEYS), "left_semi")
+        stored = table.read_matching(arrived)
         days = "stack(2, last_date, last_value, n, previous_date, previous_value, 0L) AS (sample_date, value_std, n)"
         return _latest_two_days(stored.unionByName(arrived).selectExpr(*SERIES_KEYS, days).dropna())
 

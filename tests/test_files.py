@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rillstat.functions.fields import split_fields
 from rillstat.schemas import RAW_RESULT_COLUMNS
 from rillstat.sources import delimited, scratch, store
+from rillstat.sources.buckets import BucketedTable
 from rillstat.sources.records import read_records
 from rillstat.sources.store import StoredTable
 from tests.builders import raw_result, read_csv_folder, write_csv
@@ -71,6 +72,27 @@ def test_parts_with_different_headers_are_never_mixed_up(spark, tmp_path):
         delimited.read_download(spark, str(tmp_path), RAW_RESULT_COLUMNS).collect()
 
 
+def test_a_folder_that_is_not_an_earlier_output_is_never_overwritten(spark, tmp_path):
+    write_csv(tmp_path / "results/precious.csv", [raw_result()])
+    with pytest.raises(FileExistsError, match="did not write"):
+        delimited.write_delimited(spark.range(1), str(tmp_path / "results"))
+    assert (tmp_path / "results/precious.csv").exists()
+
+
+def test_a_bucketed_table_reopens_with_its_buckets_and_groups_without_a_shuffle(spark, tmp_path, capsys):
+    path = str(tmp_path / "it's here")
+    table = BucketedTable(spark, path, "id bigint", "id", buckets=3)
+    table.append(spark.range(10))
+    spark.sql(f"DROP TABLE {table.name}")
+
+    reopened = BucketedTable(spark, path, "id bigint", "id", buckets=5)
+    reopened.append(spark.range(10))
+    counts = reopened.read().groupBy("id").count()
+    counts.explain()
+    assert reopened.buckets == 3 and "Exchange" not in capsys.readouterr().out
+    assert_same_rows(counts, [(number, 2) for number in range(10)])
+
+
 def test_records_are_found_across_blocks_despite_stray_quotes(spark, tmp_path, configure, like_a_cluster):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     dice = Random(2)
