@@ -9,8 +9,8 @@ node with very many neighbours is never gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillstat.operators.joins import lookup
-from rillstat.sources.scratch import materialize
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

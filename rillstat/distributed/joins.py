@@ -15,9 +15,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     do so only if each side has a shuffle of its own, which a table just grouped by ``keys`` would
     skip. Null-safe equality hashes differently from the plain keys and so guarantees that shuffle;
     it also lets a null key match a null key.
-
-    Spark takes an aggregate to be about as large as its input. Store a small ``table`` that was
-    reduced from a large one first, or ``rows`` is shuffled before the true size is known.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.groups import split_by_size
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.ordering import GroupOrder
 from rillstat.functions.arrays import lower_middle, midpoint, sorted_median
-from rillstat.operators.groups import split_by_size
-from rillstat.operators.joins import lookup
-from rillstat.operators.ordering import GroupOrder
 
 # The most values of one group that a task may hold.
 IN_MEMORY_VALUES = 100_000

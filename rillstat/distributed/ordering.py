@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillstat.operators.joins import lookup
-from rillstat.sources.scratch import materialize
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.scratch import materialize, materialize_for_join
 
 SLICE = "_slice"
 
@@ -46,7 +46,7 @@ class GroupOrder:
             f"{name}_before": F.col(f"{name}_offset") + F.zeroifnull(F.sum(measure).over(earlier_rows))
             for name, measure in measures.items()
         }
-        joined = lookup(sliced, materialize(offsets), [*self.keys, SLICE], "inner")
+        joined = lookup(sliced, materialize_for_join(offsets), [*self.keys, SLICE], "inner")
         return joined.withColumns(sums).drop(*(f"{name}_offset" for name in measures))
 
     def number(self, rows: DataFrame, index: str, size: str) -> DataFrame:

@@ -4,8 +4,12 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rillstat.sources.filesystem import create_temporary_folder
+from rillstat.filesystem import create_temporary_folder, total_bytes
+
+# The most that a table may take up as Parquet and still be sent to every executor.
+BROADCAST_BYTES = 10 * 2**20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -31,7 +35,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet copy lets each later reader prune columns and gives the
     optimizer a measured size to choose joins by.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_for_join(table: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, and have it broadcast only if it turns out small enough.
+
+    Spark takes an aggregate to be about as large as its input, and would shuffle the other side
+    before it learned better.
+    """
+    folder = scratch_folder(table.sparkSession)
+    stored = _store(table, folder)
+    return F.broadcast(stored) if total_bytes(table.sparkSession, folder) <= BROADCAST_BYTES else stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

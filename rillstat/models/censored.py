@@ -5,17 +5,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.filters import keep
+from rillstat.distributed.groups import Columns, apply_per_group, split_by_size
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.medians import IN_MEMORY_VALUES
+from rillstat.distributed.ordering import GroupOrder
+from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.functions.chemistry import is_censored
 from rillstat.models.lognormal import N_CENSORED_SUMS, censored_terms, maximize_likelihood, mean_below
 from rillstat.operators.cleaning import positive_measurements, valued
-from rillstat.operators.filters import keep
-from rillstat.operators.groups import Columns, apply_per_group, split_by_size
-from rillstat.operators.joins import lookup
-from rillstat.operators.medians import IN_MEMORY_VALUES
-from rillstat.operators.ordering import GroupOrder
 from rillstat.schemas import MONTH_KEYS, WATER_KEYS
 from rillstat.session import ship_with_tasks
-from rillstat.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -135,7 +135,7 @@ def impute_nondetects(results: DataFrame, fits: DataFrame) -> DataFrame:
         return pa.array(mean_below(limit.to_numpy(), mu.to_numpy(), sigma.to_numpy()))
 
     censored = keep(positive_measurements(results), is_censored())
-    return lookup(censored, materialize(fits), MONTH_KEYS, "inner").select(
+    return lookup(censored, materialize_for_join(fits), MONTH_KEYS, "inner").select(
         *("result_id", "site_id", *WATER_KEYS, "sample_date", "rl_raw", "value_std"),
         expected("rl_raw", "mu", "sigma").alias("imputed_value"),
     )

@@ -8,13 +8,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import stack
+from rillstat.distributed.scratch import materialize
 from rillstat.functions.chemistry import CHEMICALS, NITRATE_LIMIT
 from rillstat.functions.periods import season
 from rillstat.operators.audits import site_water_types
 from rillstat.operators.cleaning import interpret_results, is_kept, measurements
-from rillstat.operators.joins import stack
 from rillstat.session import map_concurrently
-from rillstat.sources.scratch import materialize
 
 _PENALTY = 0.01
 # A word is a feature if at least this share of site names has it, which also bounds the vocabulary.

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.scratch import materialize
 from rillstat.operators.cleaning import positive_measurements
-from rillstat.sources.scratch import materialize
 
 QUARTERS = ("q1", "q2", "q3", "q4")
 

@@ -7,10 +7,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillstat.distributed.scratch import materialize
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import positive_measurements
 from rillstat.schemas import SERIES_KEYS
-from rillstat.sources.scratch import materialize
 
 # The order in which tasks finish moves a fit in its last digits; weights are cut off before those.
 _DIGITS = 6

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.groups import Columns, apply_per_group, keyed_schema, keyed_table
 from rillstat.operators.cleaning import positive_measurements
-from rillstat.operators.groups import Columns, apply_per_group, keyed_schema, keyed_table
 from rillstat.operators.sites import in_watersheds
 from rillstat.schemas import WATER_KEYS, WATERSHED_KEYS
 from rillstat.session import ship_with_tasks

@@ -11,11 +11,11 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup, stack
+from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.operators.cleaning import positive_measurements
-from rillstat.operators.joins import lookup, stack
 from rillstat.operators.sites import is_placed
 from rillstat.schemas import WATER_KEYS
-from rillstat.sources.scratch import materialize
 
 # A cell is this many times as wide as those on the level below.
 _ZOOM = 4
@@ -42,7 +42,7 @@ def map_concentration(
         .groupBy(*WATER_KEYS, *position)
         .agg(F.count("*").alias("n_sites"), F.avg("level").alias("mean"), F.var_pop("level").alias("scatter"))
     )
-    model = materialize(_learn_variances(cells, levels))
+    model = materialize_for_join(_learn_variances(cells, levels))
     grid = _spread_down(_gather_up(lookup(cells, model, WATER_KEYS, "inner"), model.columns, levels), model.columns)
 
     margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(F.col("doubt") + F.col("site_variance"))

@@ -1 +1 @@
-"""DataFrame-to-DataFrame transformations; none of them knows where its input is stored."""
+"""Transformations of results, sites and export lines; none of them knows where its input is stored."""

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.medians import aggregate_with_median
+from rillstat.distributed.scratch import materialize
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import dated, valued
-from rillstat.operators.joins import lookup
-from rillstat.operators.medians import aggregate_with_median
 from rillstat.operators.monthly import describe_groups, nondetect_share, store_readings
 from rillstat.operators.sites import in_watersheds
 from rillstat.schemas import SERIES_KEYS, WATER_KEYS, WATERSHED_KEYS
-from rillstat.sources.scratch import materialize
 
 
 def summarize_sites(results: DataFrame, sites: DataFrame) -> DataFrame:

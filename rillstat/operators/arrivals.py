@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.scratch import materialize_for_join
 from rillstat.operators.cleaning import dated
-from rillstat.operators.joins import lookup
 from rillstat.operators.staging import repeated_keys
 from rillstat.schemas import RESULTS
-from rillstat.sources.scratch import materialize
 
 DELAY_MARKS = (30, 90, 365)
 
@@ -25,7 +25,7 @@ def corrected_results(results: DataFrame) -> DataFrame:
     # A column varies if its extremes differ. In a struct, null is a value like any other.
     changed = [F.expr(f"if(min(struct({name})) <> max(struct({name})), '{name}', NULL)") for name in RESULTS.names[1:]]
     # Few ids repeat, so finding those first keeps all other rows out of the wide aggregation.
-    repeated = lookup(results, materialize(repeated_keys(results, RESULTS)), ["result_id"], "left_semi")
+    repeated = lookup(results, materialize_for_join(repeated_keys(results, RESULTS)), ["result_id"], "left_semi")
     return (
         repeated.groupBy("result_id")
         .agg(

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.medians import aggregate_with_median
+from rillstat.distributed.scratch import materialize
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import PARSED_SOURCES, classify_results, drop_rules, interpret_results, valued
-from rillstat.operators.joins import lookup
-from rillstat.operators.medians import aggregate_with_median
-from rillstat.sources.scratch import materialize
 
 # The unit keys that really mean milligrams per litre.
 _TRUSTED_UNITS = [f"mg/l{token}" for c in CHEMICALS.values() for token in (c.elemental_token, c.compound_token)]

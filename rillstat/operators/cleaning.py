@@ -10,11 +10,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.filters import keep
+from rillstat.distributed.joins import stack
 from rillstat.functions import chemistry
 from rillstat.functions.parsing import missing_to_null, parse_date, parse_number
 from rillstat.functions.periods import month_start
-from rillstat.operators.filters import keep
-from rillstat.operators.joins import stack
 from rillstat.schemas import RAW_RESULT_COLUMNS, RESULTS
 
 # Columns of the fact table that repeat a raw column's text.

@@ -12,10 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillstat.operators.components import connected_components
-from rillstat.operators.joins import lookup, stack
+from rillstat.distributed.components import connected_components
+from rillstat.distributed.joins import lookup, stack
+from rillstat.distributed.scratch import materialize
 from rillstat.operators.sites import is_placed
-from rillstat.sources.scratch import materialize
 
 EARTH_RADIUS_M = 6_371_000.0
 

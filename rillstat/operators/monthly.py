@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.medians import aggregate_with_median
+from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.functions.chemistry import is_censored
 from rillstat.operators.cleaning import dated, measurements
-from rillstat.operators.joins import lookup
-from rillstat.operators.medians import aggregate_with_median
 from rillstat.schemas import MONTH_KEYS, SERIES_KEYS
-from rillstat.sources.scratch import materialize
 
 
 def nondetect_share() -> Column:
@@ -78,7 +78,7 @@ def clustered_standard_errors(results: DataFrame) -> DataFrame:
     residual = F.col("total") - F.col("k") * F.col("mean_value")
     clusters = F.count("*")
     return (
-        lookup(per_site, materialize(months), MONTH_KEYS, "inner")
+        lookup(per_site, materialize_for_join(months), MONTH_KEYS, "inner")
         .groupBy(*MONTH_KEYS)
         .agg(
             F.sum("k").alias("n"),

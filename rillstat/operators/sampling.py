@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillstat.operators.joins import lookup
-from rillstat.operators.ordering import GroupOrder
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.ordering import GroupOrder
 
 
 def choose_sites(results: DataFrame, sites: DataFrame, one_in: int = 10, seed: int = 7) -> DataFrame:

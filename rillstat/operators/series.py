@@ -7,14 +7,14 @@ is thus set by the length of the record, not by how often a site reports.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.medians import aggregate_with_median
+from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.functions.arrays import sorted_median
 from rillstat.functions.chemistry import CHEMICALS, NITRATE_LIMIT
 from rillstat.functions.periods import month_number
 from rillstat.operators.cleaning import measurements, positive_measurements, valued
-from rillstat.operators.joins import lookup
-from rillstat.operators.medians import aggregate_with_median
 from rillstat.schemas import SERIES_KEYS
-from rillstat.sources.scratch import materialize
 
 
 def rolling_year(results: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def outliers(results: DataFrame, threshold: float = 10.0, min_values: int = 12)
     centres = aggregate_with_median(
         rows, SERIES_KEYS, "value_std", F.count("*").alias("n"), name="site_median", lower=True
     )
-    centres = materialize(centres.where(F.col("n") >= min_values))
+    centres = materialize_for_join(centres.where(F.col("n") >= min_values))
     deviation = F.abs(F.col("value_std") - F.col("site_median"))
     spreads = aggregate_with_median(
         lookup(rows, centres, SERIES_KEYS, "inner").withColumn("deviation", deviation),
@@ -160,5 +160,5 @@ def outliers(results: DataFrame, threshold: float = 10.0, min_values: int = 12)
         name="site_mad",
         lower=True,
     )
-    compared = lookup(rows, materialize(spreads.where("site_mad > 0")), SERIES_KEYS, "inner")
+    compared = lookup(rows, materialize_for_join(spreads.where("site_mad > 0")), SERIES_KEYS, "inner")
     return compared.where(deviation > threshold * F.col("site_mad"))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup, stack
 from rillstat.functions.parsing import missing_to_null, parse_number, zero_padded
-from rillstat.operators.joins import lookup, stack
 from rillstat.schemas import RAW_SITE_COLUMNS
 
 _RAW_ID = "monitoring_location_identifier"

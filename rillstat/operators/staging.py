@@ -7,10 +7,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup, stack
+from rillstat.distributed.scratch import materialize_for_join
 from rillstat.functions import parsing
-from rillstat.operators.joins import lookup, stack
 from rillstat.schemas import TypedColumn, TypedTable
-from rillstat.sources.scratch import materialize
 
 _READERS = {
     "string": parsing.blank_to_null,
@@ -79,7 +79,7 @@ def with_load_fate(typed: DataFrame, table: TypedTable) -> DataFrame:
     All rows of a repeated key share that fate, since nothing tells which of them is right.
     """
     complete = is_complete(table)
-    repeats = materialize(repeated_keys(typed.where(complete), table)).withColumnRenamed("n", "_copies")
+    repeats = materialize_for_join(repeated_keys(typed.where(complete), table)).withColumnRenamed("n", "_copies")
     fate = (
         F.when(~complete, "dropped")
         .when(F.isnotnull("_copies"), "repeated_key")

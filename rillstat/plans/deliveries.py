@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rillstat.distributed.joins import lookup
+from rillstat.distributed.scratch import materialize_for_join
 from rillstat.operators.cleaning import clean_results, land_results, with_periods
-from rillstat.operators.joins import lookup
 from rillstat.operators.monthly import estimate_months
 from rillstat.schemas import MONTH_KEYS, RESULTS
 from rillstat.sources.buckets import BucketedTable
-from rillstat.sources.scratch import materialize
 from rillstat.sources.store import StoredTable
 
 
@@ -77,7 +77,7 @@ class MonthlySummary:
 
         stored = self._results.read()
         delivered = stored.where((F.col("delivery_id") == tag) & F.isnotnull("month_start"))
-        touched = materialize(delivered.select(*MONTH_KEYS).distinct())
+        touched = materialize_for_join(delivered.select(*MONTH_KEYS).distinct())
         estimates = estimate_months(lookup(stored.where(_same_months(touched)), touched, MONTH_KEYS, "left_semi"))
 
         known = self._summary.read().select(*MONTH_KEYS, F.lit("updated").alias("change_kind"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import arrivals, audits
 from rillstat.operators.cleaning import clean_results
 from rillstat.operators.sites import conflicting_attributes
@@ -18,7 +19,6 @@ from rillstat.queries.cleaning import (
 )
 from rillstat.schemas import RESULTS
 from rillstat.sources import tables
-from rillstat.sources.scratch import scratch_folder
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import monthly, sketches
 from rillstat.plans.extracts import store_site_sketches
 from rillstat.queries.cleaning import DATED_RESULTS_SQL, MEASUREMENTS_SQL, results_clean
 from rillstat.resampling import intervals
-from rillstat.sources.scratch import scratch_folder
 
 
 def agg_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import areas
 from rillstat.operators.colocation import group_colocated
 from rillstat.plans.extracts import write_site_sample
@@ -13,7 +14,6 @@ from rillstat.queries.cleaning import (
     sites_master,
 )
 from rillstat.resampling.intervals import summarize_watershed_years
-from rillstat.sources.scratch import scratch_folder
 
 
 def site_map_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import quality, staging
 from rillstat.plans.quality import write_quality_reports
 from rillstat.queries.warehouse import (
@@ -14,7 +15,6 @@ from rillstat.queries.warehouse import (
 )
 from rillstat.schemas import RESULTS
 from rillstat.sources import tables
-from rillstat.sources.scratch import scratch_folder
 
 
 def orphan_results(spark: SparkSession, data_dir: str) -> DataFrame:

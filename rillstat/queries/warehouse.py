@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import staging, views
 from rillstat.plans.warehouse import Warehouse
 from rillstat.queries.sql_text import date, filled, integer, number
 from rillstat.schemas import AGG_MONTH, EXPORT_LAYOUTS, RESULTS, SITES, TEST_RESULTS
 from rillstat.sources import tables
-from rillstat.sources.scratch import scratch_folder
 
 
 def load_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1 +1 @@
-"""Reading and writing: delimited files, Parquet inputs, stored tables and scratch space."""
+"""Reading and writing: delimited files, Parquet inputs and stored tables."""

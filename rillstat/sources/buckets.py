@@ -4,7 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillstat.sources.filesystem import create_folder, list_names
+from rillstat.filesystem import create_folder, list_names
 
 _PREFIX = "buckets-"
 

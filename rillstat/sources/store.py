@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillstat.sources.filesystem import create_marker, list_names
+from rillstat.filesystem import create_marker, list_names
 
 # A keyed table is rewritten as one snapshot once readers have to merge this many sets of changes.
 MAX_CHANGE_SETS = 32

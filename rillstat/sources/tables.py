@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.filesystem import claim_output
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.schemas import EXPORT_LINE_SCHEMA, RESULT_FEED_SCHEMA, SITE_LIST_SCHEMA, TYPED_TABLES, TypedTable
-from rillstat.sources.filesystem import claim_output
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rillstat.schemas import EXPORT_LAYOUTS
 from rillstat.session import map_concurrently
 from rillstat.sources.delimited import write_delimited
 from rillstat.sources.store import StoredTable
-from rillstat.streaming.feeds import StreamJob
+from rillstat.streaming.jobs import StreamJob
 
 _COUNT_KEYS = ("file_name", "layout", "outcome")
 _COUNTS_SCHEMA = "file_name string, layout string, outcome string, n bigint"
@@ -26,7 +26,7 @@ class ExportRepair(StreamJob):
     """
 
     def __init__(self, lines: DataFrame, output_dir: str):
-        super().__init__(inspect_lines(lines).drop("line_text"), output_dir)
+        super().__init__(inspect_lines(lines).drop("line_text", "raw_fields"), output_dir)
 
     def read(self) -> DataFrame:
         """How many lines of each file and layout had each outcome."""

@@ -1,17 +1,13 @@
-"""File streams in, and the plumbing that all streaming jobs share.
+"""Folders of arriving Parquet files, as streams."""
 
-A job keeps its checkpoint and its output under one folder. Started again on that folder, it goes
-on where it stopped, and each input row takes effect exactly once.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.schemas import EXPORT_LINE_SCHEMA, RESULT_FEED_SCHEMA
-from rillstat.sources.store import StoredTable
 
 # Bounds a batch, and with it the rows that one key can send to one task, however large the backlog.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(4 * 2**30)}
@@ -28,61 +24,17 @@ def export_line_feed(spark: SparkSession, input_dir: str, options: Mapping[str,
     return spark.readStream.schema(EXPORT_LINE_SCHEMA).options(**options).parquet(f"{input_dir}/export_lines")
 
 
-class StreamJob:
-    """A stream of ``rows`` and the folder that it keeps up to date."""
-
-    def __init__(self, rows: DataFrame, output_dir: str):
-        self.spark, self.rows, self.output_dir = rows.sparkSession, rows, output_dir
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for files at an interval such as "1 minute"; without one, work off what is there and stop."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._configure(self.rows.writeStream).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.output_dir}/checkpoint").start()
-
-    def read(self) -> DataFrame:
-        """The job's output so far."""
-        raise NotImplementedError
-
-    def _configure(self, writer: DataStreamWriter) -> DataStreamWriter:
-        raise NotImplementedError
-
-
-class AppendJob(StreamJob):
-    """Appends the stream's rows to the Parquet folder ``table``."""
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.rows.schema.toDDL()).parquet(f"{self.output_dir}/table")
-
-    def _configure(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", f"{self.output_dir}/table")
-
-
-class UpdateJob(StreamJob):
-    """Keeps the stored table ``table`` current, writing only the keys that a batch changes."""
-
-    schema: str
-    key: tuple[str, ...]
-
-    def read(self) -> DataFrame:
-        return self._table().read()
-
-    def _changes(self, batch: DataFrame, table: StoredTable) -> DataFrame:
-        """The new rows of the keys that ``batch`` touches."""
-        return batch
-
-    def _table(self) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/table", self.schema, self.key)
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each value of ``keys``, when it is first seen.
 
-    def _configure(self, writer: DataStreamWriter) -> DataStreamWriter:
-        table = self._table()
+    Spark sends every repeat to the task that remembers its key. Repeats that lie close together
+    are therefore dropped before the shuffle, which shrinks a frequent key a thousandfold.
+    """
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            label = f"batch-{batch_id}"
-            if table.has(label):
-                # A replayed batch must still run in full, or the stream's own state would miss it.
-                batch.write.format("noop").mode("append").save()
-            else:
-                table.add(self._changes(batch, table), label)
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
 
-        return writer.outputMode("update").foreachBatch(write)
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

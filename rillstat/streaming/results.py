@@ -5,16 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed.scratch import materialize_for_join
 from rillstat.operators.cleaning import clean_results, land_results, valued
 from rillstat.operators.views import enrich_results
 from rillstat.schemas import RESULTS
-from rillstat.sources.scratch import materialize
-from rillstat.streaming.feeds import AppendJob
+from rillstat.streaming.feeds import first_arrivals
+from rillstat.streaming.jobs import AppendJob
 
 
 def enriched_results(feeds: Mapping[str, DataFrame], sites: DataFrame, output_dir: str) -> AppendJob:
     """Append every cleaned result with the attributes that its site has when the job is built."""
-    return AppendJob(enrich_results(clean_results(land_results(feeds)), materialize(sites)), output_dir)
+    return AppendJob(enrich_results(clean_results(land_results(feeds)), materialize_for_join(sites)), output_dir)
 
 
 def unseen_results(feeds: Mapping[str, DataFrame], output_dir: str) -> AppendJob:
@@ -27,7 +28,7 @@ def unseen_results(feeds: Mapping[str, DataFrame], output_dir: str) -> AppendJob
     values = [F.expr(f"{c.name} + 0D AS {c.name}") if c.data_type == "double" else c.name for c in RESULTS.columns]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
     results = clean_results(land_results(feeds))
-    return AppendJob(results.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest"), output_dir)
+    return AppendJob(first_arrivals(results.withColumn("digest", digest), ["digest"]).drop("digest"), output_dir)
 
 
 def trip_pairs(

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.operators.cleaning import clean_results, dated, land_results, measurements
 from rillstat.operators.monthly import nondetect_share
 from rillstat.operators.quality import orphans
 from rillstat.schemas import MONTH_KEYS, SERIES_KEYS
-from rillstat.sources.scratch import materialize
 from rillstat.sources.store import StoredTable
-from rillstat.streaming.feeds import UpdateJob
+from rillstat.streaming.feeds import first_arrivals
+from rillstat.streaming.jobs import UpdateJob
 
 
 class MonthlyFigures(UpdateJob):
@@ -27,7 +28,8 @@ class MonthlyFigures(UpdateJob):
         results = dated(clean_results(land_results(feeds)))
         # A set of sites per month would be one ever-growing state row. Instead, each site's first
         # appearance in a month becomes a marker row of its own, and the aggregate counts markers.
-        first_visits = results.select(*MONTH_KEYS, "site_id").dropDuplicates()
+        visit = [*MONTH_KEYS, "site_id"]
+        first_visits = first_arrivals(results.select(visit), visit)
         readings = results.select(*MONTH_KEYS, "value_std", "is_nondetect")
         figures = (
             readings.unionByName(first_visits, allowMissingColumns=True)
@@ -60,7 +62,7 @@ class OrphanMonitor(UpdateJob):
             )
         )
         super().__init__(per_site, output_dir)
-        self._listed = materialize(sites.select("site_id"))
+        self._listed = materialize_for_join(sites.select("site_id"))
 
     def _changes(self, batch: DataFrame, table: StoredTable) -> DataFrame:
         return orphans(batch, self._listed)

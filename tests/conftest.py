@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from rillstat.distributed import scratch
 from rillstat.session import build_session
 from tests.awkward import write_awkward_tables
 
@@ -45,8 +46,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def like_a_cluster(configure: Callable[[dict[str, str]], None]) -> None:
+def like_a_cluster(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Plans small inputs as large ones would be: nothing is broadcast and partitions are not merged."""
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

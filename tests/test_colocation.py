@@ -5,8 +5,8 @@ from collections.abc import Iterable
 import numpy as np
 import pytest
 
+from rillstat.distributed.components import connected_components
 from rillstat.operators.colocation import EARTH_RADIUS_M, group_colocated
-from rillstat.operators.components import connected_components
 from rillstat.queries.cleaning import sites_master
 from rillstat.queries.places import colocated_site_groups
 from tests.builders import sites_frame

@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rillstat.distributed import scratch
 from rillstat.functions.fields import split_fields
 from rillstat.schemas import RAW_RESULT_COLUMNS
-from rillstat.sources import delimited, scratch, store
+from rillstat.sources import delimited, store
 from rillstat.sources.buckets import BucketedTable
 from rillstat.sources.records import read_records
 from rillstat.sources.store import StoredTable

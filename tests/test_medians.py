@@ -5,8 +5,8 @@ from statistics import median, median_low
 import pytest
 from pyspark.sql import functions as F
 
-from rillstat.operators.medians import aggregate_with_median, weighted_medians
-from rillstat.operators.ordering import SLICE, GroupOrder
+from rillstat.distributed.medians import aggregate_with_median, weighted_medians
+from rillstat.distributed.ordering import SLICE, GroupOrder
 from tests.comparison import assert_same_rows
 
 DICE = Random(5)

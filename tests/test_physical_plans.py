@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillstat.distributed import scratch
+from rillstat.distributed.joins import lookup
 from rillstat.operators.cleaning import measurements
-from rillstat.operators.joins import lookup
 from rillstat.queries import audits, cleaning, exports, places, quality
 
 
@@ -68,3 +69,11 @@ def test_a_frequent_key_is_split_when_the_table_is_too_large_to_broadcast(spark,
     joined = lookup(rows, rows.groupBy("site").count(), ["site"], how)
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(("size", "broadcast"), [(10, True), (50_000, False)])
+def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, configure, monkeypatch, plan_of, size, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", 20_000)
+    joined = lookup(spark.range(100), scratch.materialize_for_join(spark.range(size)), ["id"], "left_semi")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
