@@ -18,7 +18,7 @@ from rillstat.sources.delimited import COMMA, TAB
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean raw CSV downloads and write sites, results, monthly summaries and seasonal tests as TSV."""
-    return prepare_outputs(spark, args.input, args.output, Bootstrap(args.replicates, args.seed))
+    return prepare_outputs(spark, args.input, args.output, Bootstrap(args.replicates, args.seed), args.date_format)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -46,7 +46,7 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Prepare, load, check and export in one run that can be resumed."""
-    build_reports(spark, args.input, args.output, args.run_id, Bootstrap(args.replicates, args.seed))
+    build_reports(spark, args.input, args.output, args.run_id, Bootstrap(args.replicates, args.seed), args.date_format)
     return Warehouse(spark, f"{args.output}/warehouse").row_counts()
 
 
@@ -62,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     for job in (_prepare, _run):
         jobs[job].add_argument("--replicates", type=int, default=Bootstrap.replicates, help="resamples per group")
         jobs[job].add_argument("--seed", type=int, default=Bootstrap.seed, help="seed of the resampling")
+        jobs[job].add_argument("--date-format", help="a second way in which dates are written, such as M/d/yyyy")
     jobs[_run].add_argument("--run-id", required=True, help="give the same id again to resume a run")
     jobs[_load].add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing")
     jobs[_repair].add_argument("--layout", required=True, choices=list(EXPORT_LAYOUTS))

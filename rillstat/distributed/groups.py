@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
-from rillstat.distributed.scratch import materialize_for_join
+from rillstat.distributed.scratch import broadcast_if_small, materialize
 from rillstat.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -19,9 +19,10 @@ Columns = Mapping[str, Sequence]
 def split_by_size(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there are none."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    oversized = materialize_for_join(sizes.where(F.col("_size") > limit).drop("_size"))
+    oversized = materialize(sizes.where(F.col("_size") > limit).drop("_size"))
     if oversized.isEmpty():
         return rows, None
+    oversized = broadcast_if_small(oversized)
     return lookup(rows, oversized, keys, "left_anti"), lookup(rows, oversized, keys, "left_semi")
 
 

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +38,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, a Parquet copy lets each later reader prune columns and gives the
     optimizer a measured size to choose joins by.
     """
-    return _store(rows, scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark the result of ``materialize`` for broadcast if its files are small enough; else leave it to be shuffled."""
+    folders = {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
+    size = sum(total_bytes(stored.sparkSession, folder) for folder in folders)
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
 
 
 def materialize_for_join(table: DataFrame) -> DataFrame:
@@ -44,11 +57,17 @@ def materialize_for_join(table: DataFrame) -> DataFrame:
     Spark takes an aggregate to be about as large as its input, and would shuffle the other side
     before it learned better.
     """
-    folder = scratch_folder(table.sparkSession)
-    stored = _store(table, folder)
-    return F.broadcast(stored) if total_bytes(table.sparkSession, folder) <= BROADCAST_BYTES else stored
+    return broadcast_if_small(materialize(table))
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``rows`` on the executors for a moment, for streams, which would pile up scratch tables without end.
+
+    The lineage stays, so a lost executor's share is computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -42,6 +42,12 @@ def land_results(downloads: Mapping[str, DataFrame]) -> DataFrame:
     return tagged.withColumns({column.name: missing_to_null(column.name) for column in RAW_RESULT_COLUMNS})
 
 
+def accept_date_format(landed: DataFrame, pattern: str) -> DataFrame:
+    """Rewrite the dates that fit a Spark date pattern, such as ``M/d/yyyy``, in the form that cleaning reads."""
+    name = "activity_start_date"
+    return landed.withColumn(name, F.coalesce(F.try_to_date(F.trim(name), pattern).cast("string"), name))
+
+
 @cache
 def _interpretation() -> tuple[dict[str, Column], ...]:
     """The derived columns, in layers that each use only earlier ones, so that nothing is computed twice."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
-from rillstat.distributed.scratch import materialize_for_join
+from rillstat.distributed.scratch import broadcast_if_small, materialize
 from rillstat.operators.cleaning import clean_results, land_results, with_periods
 from rillstat.operators.monthly import estimate_months
 from rillstat.schemas import MONTH_KEYS, RESULTS
@@ -77,11 +77,11 @@ class MonthlySummary:
 
         stored = self._results.read()
         delivered = stored.where((F.col("delivery_id") == tag) & F.isnotnull("month_start"))
-        touched = materialize_for_join(delivered.select(*MONTH_KEYS).distinct())
-        estimates = estimate_months(lookup(stored.where(_same_months(touched)), touched, MONTH_KEYS, "left_semi"))
+        touched = materialize(delivered.select(*MONTH_KEYS).distinct())
+        affected = lookup(stored.where(_same_months(touched)), broadcast_if_small(touched), MONTH_KEYS, "left_semi")
 
         known = self._summary.read().select(*MONTH_KEYS, F.lit("updated").alias("change_kind"))
-        changes = lookup(estimates, known, MONTH_KEYS).fillna("inserted", ["change_kind"])
+        changes = lookup(estimate_months(affected), known, MONTH_KEYS).fillna("inserted", ["change_kind"])
         self._summary.add(changes.withColumn("delivery_id", tag), delivery_id)
 
     def read(self, delivery_id: str) -> DataFrame:

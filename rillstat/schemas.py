@@ -156,14 +156,15 @@ TYPED_TABLES = (SITES, RESULTS, AGG_MONTH, TEST_RESULTS)
 
 # Export files have no header, so the order of these names is what gives each field its meaning.
 EXPORT_LAYOUTS = {
-    "results_enriched": (
-        "result_id site_id site_name lat lon huc8 state_fips county_fips5 provider sample_date chemical"
-        " water_type location_type activity_media activity_media_sub is_nondetect value_for_stats value_std"
-        " std_unit rl_raw detect_condition"
-    ).split(),
-    "monthly_summary": (
-        "chemical water_type month_start metric n n_sites nd_frac mean_value median_value ci_low ci_high"
-    ).split(),
+    "results_enriched": [
+        "result_id", "site_id", "site_name", "lat", "lon", "huc8", "state_fips", "county_fips5", "provider",
+        "sample_date", "chemical", "water_type", "location_type", "activity_media", "activity_media_sub",
+        "is_nondetect", "value_for_stats", "value_std", "std_unit", "rl_raw", "detect_condition",
+    ],
+    "monthly_summary": [
+        "chemical", "water_type", "month_start", "metric", "n", "n_sites", "nd_frac",
+        "mean_value", "median_value", "ci_low", "ci_high",
+    ],
     "test_results": TEST_RESULTS.names,
 }
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rillstat.distributed.scratch import cached
 from rillstat.operators.exports import inspect_lines, named_rows, rejected_lines
 from rillstat.schemas import EXPORT_LAYOUTS
 from rillstat.session import map_concurrently
@@ -50,12 +51,9 @@ class ExportRepair(StreamJob):
             def publish(layout: str) -> None:
                 write_delimited(named_rows(batch, layout), f"{self.output_dir}/rows/{layout}/batch={batch_id:010d}")
 
-            batch.persist()
-            try:
+            with cached(batch):
                 quarantine.add(rejected_lines(batch), label)
                 map_concurrently(self.spark, publish, EXPORT_LAYOUTS)
                 counts.add(batch.groupBy(*_COUNT_KEYS).agg(F.count("*").alias("n")), label)
-            finally:
-                batch.unpersist()
 
         return writer.foreachBatch(write)

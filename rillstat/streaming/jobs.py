@@ -52,9 +52,9 @@ class UpdateJob(StreamJob):
     def read(self) -> DataFrame:
         return self._table().read()
 
-    def _changes(self, batch: DataFrame, table: StoredTable) -> DataFrame:
-        """The new rows of the keys that ``batch`` touches."""
-        return batch
+    def _apply(self, batch: DataFrame, table: StoredTable, label: str) -> None:
+        """Add the new rows of the keys that ``batch`` touches, in one write."""
+        table.add(batch, label)
 
     def _table(self) -> StoredTable:
         return StoredTable(self.spark, f"{self.output_dir}/table", self.schema, self.key)
@@ -68,6 +68,6 @@ class UpdateJob(StreamJob):
                 # A replayed batch must still run in full, or the stream's own state would miss it.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.add(self._changes(batch, table), label)
+                self._apply(batch, table, label)
 
         return writer.outputMode("update").foreachBatch(write)

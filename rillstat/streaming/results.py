@@ -12,6 +12,9 @@ from rillstat.schemas import RESULTS
 from rillstat.streaming.feeds import first_arrivals
 from rillstat.streaming.jobs import AppendJob
 
+_TRIP = ("site_id", "activity_identifier")
+_MICROS_PER_DAY = 86_400 * 10**6
+
 
 def enriched_results(feeds: Mapping[str, DataFrame], sites: DataFrame, output_dir: str) -> AppendJob:
     """Append every cleaned result with the attributes that its site has when the job is built."""
@@ -42,26 +45,31 @@ def trip_pairs(
 
     def side(chemical: str, *extra: str) -> DataFrame:
         results = clean_results(land_results({chemical: feeds[chemical]}), "activity_identifier", "received_at")
-        # Arrival times have no zone. Taken as UTC, every day has 24 hours whatever the session's zone.
-        arrival = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at))"
+        # Arrival times have no zone. Counted from a fixed origin, every day has 24 hours.
+        micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
+        # A watermark starts in 1970 and would discard anything older, such as a placeholder date.
+        clock = F.timestamp_micros(F.greatest(micros, F.lit(_MICROS_PER_DAY)))
         return (
             valued(results.where(F.isnotnull("activity_identifier")))
-            .selectExpr(
-                *("site_id", "activity_identifier", *extra),
-                *(f"result_id AS {chemical}_id", f"value_std AS {chemical}_value", f"{arrival} AS {chemical}_arrival"),
-            )
-            .withWatermark(f"{chemical}_arrival", slack)
+            .select(*_TRIP, *extra, "result_id", "value_std", micros.alias("micros"), clock.alias("clock"))
+            .withWatermark("clock", slack)
+            .alias(chemical)
         )
 
-    reach = f"INTERVAL {24 * within_days} HOURS"
-    same_trip = F.expr(
-        "n.site_id = p.site_id AND n.activity_identifier = p.activity_identifier"
-        f" AND ortho_arrival >= nitrate_arrival - {reach} - INTERVAL 1 DAY"
-        f" AND ortho_arrival <= nitrate_arrival + {reach} + INTERVAL 1 DAY"
+    # The bounds on the clock only tell Spark what it may forget. They follow daylight saving, so
+    # they are a day wider than the exact condition.
+    reach = f"INTERVAL {within_days + 1} DAYS"
+    conditions = [
+        *(f"nitrate.{key} = ortho.{key}" for key in _TRIP),
+        f"ortho.clock >= nitrate.clock - {reach} AND ortho.clock <= nitrate.clock + {reach}",
+        f"abs(nitrate.micros - ortho.micros) <= {within_days * _MICROS_PER_DAY}",
+    ]
+    pairs = side("nitrate", "sample_date").join(side("ortho"), F.expr(" AND ".join(conditions)))
+    return AppendJob(
+        pairs.selectExpr(
+            *("nitrate.site_id", "nitrate.activity_identifier", "sample_date"),
+            *("nitrate.result_id AS nitrate_id", "ortho.result_id AS ortho_id"),
+            *("nitrate.value_std AS nitrate_value", "ortho.value_std AS ortho_value"),
+        ),
+        output_dir,
     )
-    # Adding an interval follows daylight saving, so the bounds above are generous and this decides.
-    apart = F.abs(F.unix_micros("nitrate_arrival") - F.unix_micros("ortho_arrival"))
-    pairs = side("nitrate", "sample_date").alias("n").join(side("ortho").alias("p"), same_trip)
-    columns = ["sample_date", "nitrate_id", "ortho_id", "nitrate_value", "ortho_value"]
-    in_time = pairs.where(apart <= within_days * 86_400 * 10**6)
-    return AppendJob(in_time.select("n.site_id", "n.activity_identifier", *columns), output_dir)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillstat.distributed.scratch import materialize, materialize_for_join
+from rillstat.distributed.scratch import cached, materialize_for_join
 from rillstat.operators.cleaning import clean_results, dated, land_results, measurements
 from rillstat.operators.monthly import nondetect_share
 from rillstat.operators.quality import orphans
@@ -64,8 +64,8 @@ class OrphanMonitor(UpdateJob):
         super().__init__(per_site, output_dir)
         self._listed = materialize_for_join(sites.select("site_id"))
 
-    def _changes(self, batch: DataFrame, table: StoredTable) -> DataFrame:
-        return orphans(batch, self._listed)
+    def _apply(self, batch: DataFrame, table: StoredTable, label: str) -> None:
+        table.add(orphans(batch, self._listed), label)
 
     def read(self) -> DataFrame:
         """The orphans so far, less those that have been listed since they were found."""
@@ -88,11 +88,11 @@ class SiteStatus(UpdateJob):
         readings = measurements(clean_results(land_results(feeds))).select(*SERIES_KEYS, "sample_date", "value_std")
         super().__init__(readings, output_dir)
 
-    def _changes(self, batch: DataFrame, table: StoredTable) -> DataFrame:
-        arrived = materialize(_latest_two_days(batch.withColumn("n", F.lit(1))))
-        stored = table.read_matching(arrived)
+    def _apply(self, batch: DataFrame, table: StoredTable, label: str) -> None:
         days = "stack(2, last_date, last_value, n, previous_date, previous_value, 0L) AS (sample_date, value_std, n)"
-        return _latest_two_days(stored.unionByName(arrived).selectExpr(*SERIES_KEYS, days).dropna())
+        with cached(_latest_two_days(batch.withColumn("n", F.lit(1)))) as arrived:
+            candidates = table.read_matching(arrived).unionByName(arrived).selectExpr(*SERIES_KEYS, days)
+            table.add(_latest_two_days(candidates.dropna()), label)
 
 
 def _latest_two_days(readings: DataFrame) -> DataFrame:

@@ -80,7 +80,8 @@ def _export_line(dice: _Dice, line_id: int) -> dict:
     elif file_name == "sound.csv":
         count += dice.choice([0, 1, 3]) if layout == "results_enriched" else 0
     else:
-        fields, count = [*fields, '"open', ' "late"', "\u200b"], count + dice.choice([0, 0, 0, -1, -8, 1, 2])
+        fields += ['"open', "\r", '"a\nb"', ' "late"', "\u200b"]
+        count += dice.choice([0, 0, 0, -1, -8, 1, 2])
     text = ("\t" if sep_name == "tab" else ",").join(dice.choices(fields, k=max(count, 1)))
     return {"line_id": line_id, "file_name": file_name, "layout": layout, "sep_name": sep_name, "line_text": text}
 

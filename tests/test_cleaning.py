@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from rillstat.operators import quality
-from rillstat.operators.cleaning import classify_results, clean_results, land_results
+from rillstat.operators.cleaning import accept_date_format, classify_results, clean_results, land_results
 from rillstat.operators.sites import merge_sites
 from rillstat.plans.extracts import quarantine_dropped_results
 from rillstat.resampling.intervals import summarize_months
@@ -48,6 +48,13 @@ def test_compound_values_convert_to_their_element(landed):
     assert_same_rows(compound.select("result_id", "value_std"), [("r5", 1.0), ("o1", 1.0)])
 
 
+def test_a_second_date_format_is_read_on_request(spark):
+    days = {" 7/4/2020": date(2020, 7, 4), "2020-07-05": date(2020, 7, 5), "2/30/2020": None, "7/4/2020 noon": None}
+    landed = land_results(builders.downloads(spark, [builders.raw_result(text, day=text) for text in days]))
+    results = clean_results(accept_date_format(landed, "M/d/yyyy"))
+    assert_same_rows(results.select("result_id", "sample_date"), days.items())
+
+
 def test_dropped_rows_are_kept_with_their_fate(spark, landed, tmp_path):
     counts = quarantine_dropped_results(landed, str(tmp_path))
     assert sum(row.n for row in counts.collect()) == 13

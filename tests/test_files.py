@@ -18,6 +18,8 @@ from rillstat.sources.store import StoredTable
 from tests.builders import raw_result, read_csv_folder, write_csv
 from tests.comparison import assert_same_rows
 
+EXTRA_COLUMNS = [{"Some.Other/Column": "x"}, {"": "unnamed", "note": "once", "NOTE": "twice"}]
+
 
 @pytest.fixture(params=["by file", "in blocks"])
 def either_reader(request, monkeypatch, configure):
@@ -41,11 +43,12 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, delimiter):
 
 
 @pytest.mark.usefixtures("either_reader")
-def test_downloads_bind_by_portal_header_in_any_order(spark, tmp_path):
+@pytest.mark.parametrize("extra", EXTRA_COLUMNS)
+def test_downloads_bind_by_portal_header_in_any_order(spark, tmp_path, extra):
     raw = raw_result(limit="0.1")
     row = {column.portal_header: raw[column.name] for column in reversed(RAW_RESULT_COLUMNS) if column.required}
     path = tmp_path / "download.csv"
-    write_csv(path, [{**row, "Some.Other/Column": "x"}], line_end="\r\n")
+    write_csv(path, [row | extra], line_end="\r\n")
     path.write_bytes(b"\xef\xbb\xbf" + path.read_bytes())
     found = delimited.read_download(spark, str(path), RAW_RESULT_COLUMNS).drop("line_no").first().asDict()
     assert found == {column.name: raw[column.name] if column.required else None for column in RAW_RESULT_COLUMNS}
@@ -66,9 +69,10 @@ def test_unusable_downloads_fail_clearly(spark, tmp_path, content, message):
 
 
 @pytest.mark.usefixtures("either_reader")
-def test_parts_with_different_headers_are_never_mixed_up(spark, tmp_path):
-    write_csv(tmp_path / "one.csv", [raw_result()])
-    write_csv(tmp_path / "two.csv", [dict(reversed(raw_result().items()))])
+@pytest.mark.parametrize("extra", EXTRA_COLUMNS)
+def test_parts_with_different_headers_are_never_mixed_up(spark, tmp_path, extra):
+    write_csv(tmp_path / "one.csv", [raw_result() | extra])
+    write_csv(tmp_path / "two.csv", [dict(reversed(raw_result().items())) | extra])
     with pytest.raises(Exception, match="header does not conform|differ in their header"):
         delimited.read_download(spark, str(tmp_path), RAW_RESULT_COLUMNS).collect()
 

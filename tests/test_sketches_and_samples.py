@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from rillstat.operators.sampling import choose_sites
 from rillstat.operators.sketches import BOX_PLOT_PERCENTILES, count_sketched_sites
@@ -10,8 +11,12 @@ from tests.builders import reading, results_frame, sites_frame
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 
 
-def test_quantiles_keep_their_rank_error(spark, data_root):
-    folder = f"{data_root}/sf0.1"
+@pytest.fixture(params=["large", "awkward"])
+def folder(request, data_root, awkward_dir) -> str:
+    return f"{data_root}/sf0.1" if request.param == "large" else awkward_dir
+
+
+def test_quantiles_keep_their_rank_error(spark, folder):
     sql = f"""
         SELECT chemical, water_type, sample_year, list(value_std) FROM ({cleaning.MEASUREMENTS_SQL})
         GROUP BY chemical, water_type, ROLLUP (sample_year)
@@ -28,8 +33,7 @@ def test_quantiles_keep_their_rank_error(spark, data_root):
             assert (values <= row[f"p{percent:02d}"]).sum() >= (percent / 100 - 0.002) * row.n - 1
 
 
-def test_stored_sketches_count_sites_in_every_period(spark, data_root, tmp_path):
-    folder = f"{data_root}/sf0.1"
+def test_stored_sketches_count_sites_in_every_period(spark, folder, tmp_path):
     sql = " UNION ALL ".join(
         f"SELECT chemical, water_type, '{kind}', {start}::DATE, count(*), count(DISTINCT site_id)"
         f" FROM ({cleaning.DATED_RESULTS_SQL}) GROUP BY ALL"
@@ -45,15 +49,15 @@ def test_stored_sketches_count_sites_in_every_period(spark, data_root, tmp_path)
     assert_same_rows(count_sketched_sites(spark.read.parquet(str(tmp_path / "site_sketches.parquet"))), found)
 
 
-def test_the_sample_takes_a_tenth_of_every_watershed(spark, data_dir, tmp_path, like_a_cluster):
-    choice = places.site_cluster_sample(spark, data_dir, str(tmp_path))
+def test_the_sample_takes_a_tenth_of_every_watershed(spark, folder, tmp_path, like_a_cluster):
+    choice = places.site_cluster_sample(spark, folder, str(tmp_path))
     sql = f"""
         SELECT site_id, huc8, count(*) AS n_results, count(*) OVER (PARTITION BY huc8) AS stratum_sites,
             (stratum_sites + 9) // 10 AS stratum_chosen, stratum_sites / stratum_chosen AS sample_weight
         FROM ({cleaning.RESULTS_CLEAN_SQL}) LEFT JOIN ({cleaning.SITES_MASTER_SQL}) USING (site_id)
         GROUP BY site_id, huc8
     """
-    assert_matches_sql(choice.drop("chosen"), sql, data_dir)
+    assert_matches_sql(choice.drop("chosen"), sql, folder)
     sites = choice.collect()
     chosen = [site for site in sites if site.chosen]
     assert Counter(site.huc8 for site in chosen) == {site.huc8: site.stratum_chosen for site in sites}

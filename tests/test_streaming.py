@@ -1,7 +1,7 @@
 """Every stream is fed in waves, restarted between them, and made to replay a batch as after a crash."""
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -88,7 +88,7 @@ def test_trip_pairs(spark, awkward_dir, run_in_waves, configure):
 
 def test_pairing_waits_for_a_lagging_feed_and_then_forgets(spark, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "1"})
-    arrivals = [datetime(2020, 1, 1) + timedelta(days=365 * year) for year in range(5)]
+    arrivals = [datetime(year, 1, 1) for year in (1900, 1960, 2020, 2021, 2022)]
     (tmp_path / "ortho_results").mkdir()
     waves = [{"nitrate": arrivals[:4]}, {"ortho": arrivals[:4]}, {"nitrate": arrivals[4:], "ortho": arrivals[4:]}]
     for number, wave in enumerate(waves):
