@@ -1,10 +1,12 @@
 """The command line: one subcommand per batch job, each printing the job's own account of what it did."""
 
 import argparse
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rillstat.operators.quality import row_counts
 from rillstat.plans.exports import repair_export_files
 from rillstat.plans.preparation import prepare_outputs
 from rillstat.plans.quality import check_staged_files
@@ -14,6 +16,7 @@ from rillstat.resampling.bootstrap import Bootstrap
 from rillstat.schemas import EXPORT_LAYOUTS
 from rillstat.session import build_session
 from rillstat.sources.delimited import COMMA, TAB
+from rillstat.sources.tables import write_table
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,11 +53,24 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, f"{args.output}/warehouse").row_counts()
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made report on a folder of Parquet tables and store its rows as Parquet."""
+    name = args.name.__name__
+    return row_counts({name: write_table(args.name(spark, args.input), args.output, name)})
+
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"rillstat.queries.{name}")
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(f"there is no report {name}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rillstat", description="Batch jobs for water monitoring data.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
     jobs = {}
-    for job in (_prepare, _load, _check, _export, _repair, _run):
+    for job in (_prepare, _load, _check, _export, _repair, _run, _report):
         jobs[job] = subcommands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
         jobs[job].add_argument("input", help="folder to read")
         jobs[job].add_argument("output", help="folder to write under")
@@ -68,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs[_repair].add_argument("--layout", required=True, choices=list(EXPORT_LAYOUTS))
     jobs[_repair].add_argument("--delimiter", default=COMMA, help="one character, or 'tab'")
     jobs[_repair].add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    jobs[_report].add_argument("--name", required=True, type=_ready_made, help="such as seasonal.seasonal_test")
     return parser
 
 

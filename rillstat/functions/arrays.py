@@ -5,20 +5,18 @@ from pyspark.sql import functions as F
 
 
 def lower_middle(ordered: Column) -> Column:
+    """The middle element, or the lower of the two."""
     return F.get(ordered, F.shiftright(F.size(ordered) - 1, 1))
 
 
-def upper_middle(ordered: Column) -> Column:
-    return F.get(ordered, F.shiftright(F.size(ordered), 1))
-
-
 def midpoint(low: Column, high: Column) -> Column:
     """The average of two numbers, halved first so that it cannot overflow."""
     return low / 2 + high / 2
 
 
 def sorted_median(ordered: Column) -> Column:
-    return midpoint(lower_middle(ordered), upper_middle(ordered))
+    """The middle element, or the average of the two."""
+    return midpoint(lower_middle(ordered), F.get(ordered, F.shiftright(F.size(ordered), 1)))
 
 
 def sorted_percentile(ordered: Column, fraction: float) -> Column:

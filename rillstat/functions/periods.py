@@ -9,6 +9,7 @@ WINTER_MONTHS = (12, 1, 2)
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the month."""
     return F.trunc(day, "month")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
 from rillstat.distributed.medians import aggregate_with_median
-from rillstat.distributed.scratch import materialize
+from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import dated, valued
 from rillstat.operators.monthly import describe_groups, nondetect_share, store_readings
@@ -45,7 +45,7 @@ def roll_up_counties(results: DataFrame, sites: DataFrame) -> DataFrame:
     Medians and site counts do not add up, so every level is computed from the results themselves.
     """
     period = [*WATER_KEYS, "sample_year"]
-    counties = sites.selectExpr("site_id", "county_fips5 AS county")
+    counties = materialize_for_join(sites.selectExpr("site_id", "county_fips5 AS county"))
     readings = store_readings(lookup(dated(results), counties, ["site_id"]), [*period, "county"])
     county, state, neither = F.col("county"), F.substring("county", 1, 2), F.lit(None).cast("string")
     levels = {"county": (state, county), "state": (state, neither), "all": (neither, neither)}

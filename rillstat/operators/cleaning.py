@@ -49,16 +49,20 @@ def accept_date_format(landed: DataFrame, pattern: str) -> DataFrame:
 
 
 @cache
-def _interpretation() -> tuple[dict[str, Column], ...]:
-    """The derived columns, in layers that each use only earlier ones, so that nothing is computed twice."""
-    chemical, descriptions = F.col("chemical"), ("activity_media_sub", "location_type", "activity_media")
+def _read_columns() -> dict[str, Column]:
+    texts = {name: F.col(source) for name, source in _TEXT_SOURCES.items()}
+    return texts | {name: parse(F.col(source)) for name, (source, parse) in PARSED_SOURCES.items()}
+
+
+@cache
+def _derived_columns() -> tuple[dict[str, Column], ...]:
+    """Layers that each use only earlier ones, so that nothing is computed twice."""
+    chemical = F.col("chemical")
     return (
         {
-            **{name: F.col(source) for name, source in _TEXT_SOURCES.items()},
-            **{name: parse(F.col(source)) for name, (source, parse) in PARSED_SOURCES.items()},
-            "is_nondetect": chemistry.is_nondetect(F.col(_TEXT_SOURCES["detect_condition"])),
-            "unit_key": chemistry.unit_key(F.col(_TEXT_SOURCES["unit_raw"])),
-            "description": F.lower(F.concat_ws(" ", *map(_TEXT_SOURCES.get, descriptions))),
+            "is_nondetect": chemistry.is_nondetect(F.col("detect_condition")),
+            "unit_key": chemistry.unit_key(F.col("unit_raw")),
+            "description": F.lower(F.concat_ws(" ", "activity_media_sub", "location_type", "activity_media")),
         },
         {
             "water_type": chemistry.water_type(F.col("description")),
@@ -70,9 +74,14 @@ def _interpretation() -> tuple[dict[str, Column], ...]:
     )
 
 
+def apply_rules(typed: DataFrame) -> DataFrame:
+    """Derive the flag, water type, values and unit of typed results, and their ``unit_key`` and ``basis``."""
+    return reduce(lambda rows, layer: rows.withColumns(layer), _derived_columns(), typed)
+
+
 def interpret_results(landed: DataFrame) -> DataFrame:
-    """Add the fact table's columns, ``unit_key`` and the unit's ``basis`` to every landed row, dropping none."""
-    return reduce(lambda rows, layer: rows.withColumns(layer), _interpretation(), landed)
+    """Read every landed row into the fact table's columns and apply the rules, dropping no row."""
+    return apply_rules(landed.withColumns(_read_columns()))
 
 
 def drop_rules() -> dict[str, Column]:

@@ -14,6 +14,7 @@ from rillstat.schemas import MONTH_KEYS, SERIES_KEYS
 
 
 def nondetect_share() -> Column:
+    """An aggregate: the share of rows that are non-detects."""
     return F.avg(F.col("is_nondetect").cast("double"))
 
 

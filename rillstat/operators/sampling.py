@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
 from rillstat.distributed.ordering import GroupOrder
+from rillstat.distributed.scratch import materialize_for_join
 
 
 def choose_sites(results: DataFrame, sites: DataFrame, one_in: int = 10, seed: int = 7) -> DataFrame:
@@ -30,4 +31,5 @@ def choose_sites(results: DataFrame, sites: DataFrame, one_in: int = 10, seed: i
 
 def sampled_results(results: DataFrame, choice: DataFrame) -> DataFrame:
     """All results of the chosen sites, with their ``sample_weight``."""
-    return lookup(results, choice.where("chosen").select("site_id", "sample_weight"), ["site_id"], "inner")
+    weights = materialize_for_join(choice.where("chosen").select("site_id", "sample_weight"))
+    return lookup(results, weights, ["site_id"], "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup, stack
+from rillstat.distributed.scratch import materialize_for_join
 from rillstat.functions.parsing import missing_to_null, parse_number, zero_padded
 from rillstat.schemas import RAW_SITE_COLUMNS
 
@@ -63,7 +64,20 @@ def is_placed() -> Column:
     return F.coalesce(lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0)), F.lit(False))
 
 
+def unmappable_sites(sites: DataFrame) -> DataFrame:
+    """One row per site and ``problem`` that keeps it off the map or puts it in a wrong watershed or county."""
+    problems = {
+        "no_position": ~is_placed(),
+        "no_watershed": F.isnull("huc8"),
+        "malformed_watershed": ~F.col("huc8").rlike(r"^[0-9]{8}\z"),
+        # Padding turns a missing state or county code into zeros.
+        "malformed_county": ~F.col("county_fips5").rlike(r"^(?!00)[0-9]{2}(?!000)[0-9]{3}\z"),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, problem) for problem, applies in problems.items())))
+    return sites.select("site_id", F.explode(found).alias("problem"), "lat", "lon", "huc8", "county_fips5", "provider")
+
+
 def in_watersheds(rows: DataFrame, sites: DataFrame, *attributes: str) -> DataFrame:
     """The rows whose site has a watershed code, with that ``huc8`` and any further site attributes."""
     coded = sites.where(F.isnotnull("huc8")).select("site_id", "huc8", *attributes)
-    return lookup(rows, coded, ["site_id"], "inner")
+    return lookup(rows, materialize_for_join(coded), ["site_id"], "inner")

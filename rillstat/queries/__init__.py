@@ -1,5 +1,8 @@
 """Ready-made reports over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
+A report that also writes files takes an ``output_dir``; without one they last only as long as the
+application.
+
 Where plain SQL can state a report, the statement stands beside it as a ``*_SQL`` constant in
 DuckDB's dialect. The library never runs these; the tests compare each report with its statement.
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import arrivals, audits
 from rillstat.operators.cleaning import clean_results
-from rillstat.operators.sites import conflicting_attributes
+from rillstat.operators.sites import conflicting_attributes, unmappable_sites
 from rillstat.plans.extracts import quarantine_dropped_results
 from rillstat.queries.cleaning import (
     CLASSIFIED_RESULTS_SQL,
@@ -123,6 +123,28 @@ HAVING n_values > 1
 """
 
 
+def site_location_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites whose position, watershed or county code is missing or malformed, for follow-up with the provider."""
+    return unmappable_sites(sites_master(spark, data_dir))
+
+
+SITE_LOCATION_PROBLEMS_SQL = f"""
+WITH sites AS ({SITES_MASTER_SQL})
+SELECT site_id, problem, lat, lon, huc8, county_fips5, provider
+FROM (
+    SELECT *, 'no_position' AS problem FROM sites
+    WHERE lat IS NULL OR lon IS NULL OR abs(lat) > 90 OR abs(lon) > 180 OR (lat = 0 AND lon = 0)
+    UNION ALL
+    SELECT *, 'no_watershed' FROM sites WHERE huc8 IS NULL
+    UNION ALL
+    SELECT *, 'malformed_watershed' FROM sites WHERE NOT regexp_full_match(huc8, '[0-9]{{8}}')
+    UNION ALL
+    SELECT *, 'malformed_county' FROM sites
+    WHERE NOT regexp_full_match(county_fips5, '[0-9]{{5}}') OR county_fips5 LIKE '00%' OR county_fips5 LIKE '%000'
+)
+"""
+
+
 def water_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites whose results are classified as both groundwater and surface water."""
     return audits.mixed_water_sites(results_clean(spark, data_dir), sites_master(spark, data_dir))

@@ -117,6 +117,44 @@ QA_REPORT_SQL = " UNION ALL ".join(
 )
 
 
+def staged_rule_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded results whose flag, water type, values or unit the sender derived by other rules than ours."""
+    return quality.rule_mismatches(load_results(spark, data_dir))
+
+
+STAGED_RULE_MISMATCHES_SQL = f"""
+WITH expected AS (
+    SELECT *,
+        coalesce(lower(detect_condition) LIKE '%not detected%', false) AS flag,
+        if(flag AND rl_raw IS NOT NULL, rl_raw / 2, value_raw) AS for_stats,
+        lower(concat_ws('|', activity_media_sub, location_type, activity_media)) AS description,
+        CASE
+            WHEN regexp_matches(description, 'ground|well|spring|aquifer') THEN 'groundwater'
+            WHEN regexp_matches(description, 'surface|stream|river|lake|reservoir|wetland|estuar') THEN 'surface_water'
+        END AS water,
+        replace(lower(unit_raw), ' ', '') AS unit_key,
+        for_stats / CASE chemical
+            WHEN 'nitrate' THEN CASE WHEN unit_key LIKE '%asno3%' THEN 4.4268 WHEN unit_key LIKE '%asn%' THEN 1 END
+            WHEN 'ortho' THEN CASE WHEN unit_key LIKE '%aspo4%' THEN 3.066 WHEN unit_key LIKE '%asp%' THEN 1 END
+        END AS standard,
+        CASE chemical WHEN 'nitrate' THEN 'mg/L as N' WHEN 'ortho' THEN 'mg/L as P' END AS unit
+    FROM ({LOAD_RESULTS_SQL})
+)
+SELECT result_id, site_id, chemical,
+    concat_ws(',',
+        if(flag <> is_nondetect, 'is_nondetect', NULL),
+        if(for_stats IS NOT DISTINCT FROM value_for_stats OR abs(for_stats - value_for_stats) <= abs(for_stats) / 1e5,
+            NULL, 'value_for_stats'),
+        if(water IS DISTINCT FROM water_type, 'water_type', NULL),
+        if(standard IS NOT DISTINCT FROM value_std OR abs(standard - value_std) <= abs(standard) / 1e5,
+            NULL, 'value_std'),
+        if(unit IS DISTINCT FROM std_unit, 'std_unit', NULL)
+    ) AS differing_columns
+FROM expected
+WHERE differing_columns <> ''
+"""
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each staged table yields once typed, to reconcile with what its sender counted."""
     staged = tables.staged_tables(spark, data_dir)

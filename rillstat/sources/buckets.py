@@ -28,6 +28,7 @@ class BucketedTable:
         spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
+        """All rows added so far."""
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:

@@ -86,11 +86,11 @@ class StoredTable:
         return self._commits[max(snapshots, default=0) :]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, commit string")
+        schema = f"{self.schema}, commit string"
         if not commits:
-            return reader.parquet()
+            return self.spark.createDataFrame([], schema).limit(0)
         folders = [f"{self.path}/data/commit={commit.name}" for commit in commits]
-        return reader.option("basePath", f"{self.path}/data").parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))

@@ -22,14 +22,17 @@ def site_lists(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def staged_table(spark: SparkSession, data_dir: str, table: TypedTable) -> DataFrame:
+    """The all-text form of a typed table, as its sender delivered it."""
     return _read(spark, data_dir, f"stg_{table.name}", table.staged_schema)
 
 
 def staged_tables(spark: SparkSession, data_dir: str) -> dict[TypedTable, DataFrame]:
+    """All four staged tables."""
     return {table: staged_table(spark, data_dir, table) for table in TYPED_TABLES}
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per line of the headerless exports, with its file, layout and delimiter."""
     return _read(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)
 
 

@@ -64,8 +64,11 @@ def assert_plausible_test(row, group: pd.DataFrame, count_repeats: bool = False)
     assert row.p_value == pytest.approx(p_value, abs=0.01 + 0.16 * p_value**0.5)
 
 
-@pytest.mark.parametrize(("block_size", "count_repeats"), [(65_536, True), (8, True), (8, False)])
-def test_every_replicate_equals_its_pooled_values(spark, like_a_cluster, uneven, block_size, count_repeats):
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(
+    ("block_size", "in_memory", "count_repeats"), [(65_536, 1000, True), (8, 1000, True), (8, 16, True), (8, 16, False)]
+)
+def test_every_replicate_equals_its_pooled_values(spark, uneven, block_size, in_memory, count_repeats):
     rows = spark.createDataFrame(uneven)
     hashes = dict(rows.select("key", F.xxhash64("key")).distinct().collect())
     expected = []
@@ -75,7 +78,7 @@ def test_every_replicate_equals_its_pooled_values(spark, like_a_cluster, uneven,
         for number, w in enumerate(all_weights(draws)[1:]):
             pool = np.repeat(group.value_std.to_numpy(), w[site].astype(int))
             expected.append((key, number, len(w), int((w > 0).sum()), len(pool), pool.mean(), np.median(pool)))
-    resampler = SiteResampler(rows, ["key"], Bootstrap(replicates=60, block_size=block_size))
+    resampler = SiteResampler(rows, ["key"], Bootstrap(replicates=60, block_size=block_size, in_memory=in_memory))
     assert_same_rows(resampler.resample(ReplicateRows(), count_repeats=count_repeats), expected)
 
 
@@ -162,7 +165,7 @@ def test_seasonal_replicates_give_the_test(spark, data_dir, measured):
 
 def test_seasons_spread_over_tasks(spark, data_dir, measured):
     results = cleaning.results_clean(spark, data_dir)
-    for row in seasonal.compare_seasons(results, Bootstrap(block_size=64)).collect():
+    for row in seasonal.compare_seasons(results, Bootstrap(block_size=64, in_memory=64)).collect():
         assert_plausible_test(row, measured.groupby(list(WATER_KEYS)).get_group(row[:2]))
 
 

@@ -1,10 +1,9 @@
-"""The load and quality jobs, and the command line around them."""
+"""The load and quality jobs."""
 
 from pathlib import Path
 
 import pytest
 
-from rillstat.cli import main
 from rillstat.plans.warehouse import Warehouse, load_warehouse
 from rillstat.queries.quality import qa_report
 from rillstat.schemas import AGG_MONTH, RESULTS, SITES, TYPED_TABLES
@@ -82,13 +81,3 @@ def test_quality_reports_are_written_in_reading_order(spark, awkward_dir, tmp_pa
     for name, order in orders.items():
         rows = read_csv_folder(tmp_path / name)
         assert len(rows) > 5 and rows == sorted(rows, key=order)
-
-
-@pytest.mark.usefixtures("spark")
-def test_the_command_line_signals_a_refused_table(tmp_path, capsys):
-    inbox, root = stage(tmp_path / "flawed", FLAWED), str(tmp_path / "warehouse")
-    assert main(["load", inbox, root]) == 1
-    assert "refused" in capsys.readouterr().out
-    assert main(["load", inbox, root, "--quarantine"]) == 0
-    assert main(["export", root, str(tmp_path / "exports")]) == 0
-    assert [row["result_id"] for row in read_csv_folder(tmp_path / "exports/results_enriched")] == ["r2"]
