@@ -1,17 +1,14 @@
-"""Least-squares models of log concentration. Spark reduces the results to sums per month; NumPy solves."""
-
-from collections.abc import Iterator
+"""A trend and a yearly wave in each watershed's log concentration."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillstat.distributed.groups import Columns, apply_per_group, keyed_schema, keyed_table
+from rillstat.distributed.groups import Columns, apply_per_group
 from rillstat.operators.cleaning import positive_measurements
 from rillstat.operators.sites import in_watersheds
-from rillstat.schemas import WATER_KEYS, WATERSHED_KEYS
+from rillstat.schemas import WATERSHED_KEYS
 from rillstat.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,82 +47,3 @@ def _fit_wave(months: pa.Table) -> Columns:
         "months": [len(month)],
         "calendar_months": [len(np.unique(month % 12))],
     }
-
-
-def site_adjusted_index(results: DataFrame) -> DataFrame:
-    """A monthly index from the fit of each site's monthly mean logarithm to a site effect plus a month effect.
-
-    Site effects drop out once each site's own mean is subtracted. What remains is one equation
-    per month, to which every task adds its sites' share, so the system that is solved has the size
-    of the calendar however many sites there are.
-    """
-    per_site = (
-        positive_measurements(results)
-        .groupBy(*WATER_KEYS, "site_id", F.unix_date("month_start").alias("month"))
-        .agg(F.avg("log_value").alias("level"))
-        .groupBy(*WATER_KEYS, "site_id")
-        .agg(F.collect_list(F.struct("month", "level")).alias("cells"))
-        .drop("site_id")
-    )
-    columns = "month int, other int, coefficient double, target double, n_sites bigint"
-    equations = (
-        per_site.mapInArrow(_equation_shares, keyed_schema(per_site, WATER_KEYS, columns))
-        .groupBy(*WATER_KEYS, "month", "other")
-        .agg(*(F.sum(name).alias(name) for name in ("coefficient", "target", "n_sites")))
-    )
-    return apply_per_group(equations, WATER_KEYS, _solve_months, "month_start date, n_sites bigint, month_index double")
-
-
-def _equation_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = batch.select(list(WATER_KEYS)).to_pandas().groupby(list(WATER_KEYS), dropna=False).indices
-        for positions in groups.values():
-            sites = pa.table(batch.take(positions))
-            yield from keyed_table(sites, WATER_KEYS, _normal_equations(sites["cells"].combine_chunks())).to_batches()
-
-
-def _normal_equations(cells: pa.ListArray) -> Columns:
-    """The non-zero entries of these sites' normal equations; the diagonal also carries each month's totals."""
-    site, flat = pc.list_parent_indices(cells).to_numpy(), cells.flatten()
-    level = flat.field("level").to_numpy()
-    months, month = np.unique(flat.field("month").to_numpy(), return_inverse=True)
-    n_months, n_sites = np.bincount(site), np.bincount(month)
-    sampled = np.zeros((len(cells), len(months)))
-    sampled[site, month] = 1
-    shared = (sampled / n_months[:, None]).T @ sampled
-    target = np.bincount(month, level - (np.bincount(site, level) / n_months)[site])
-    row, column = np.nonzero(shared)
-    diagonal = row == column
-    return {
-        "month": months[row],
-        "other": months[column],
-        "coefficient": n_sites[row] * diagonal - shared[row, column],
-        "target": target[row] * diagonal,
-        "n_sites": n_sites[row] * diagonal,
-    }
-
-
-def _solve_months(equations: pa.Table) -> Columns:
-    months, row = np.unique(equations["month"].to_numpy(), return_inverse=True)
-    column = np.searchsorted(months, equations["other"].to_numpy())
-    matrix = np.zeros((len(months), len(months)))
-    matrix[row, column] = equations["coefficient"].to_numpy()
-    # Months linked by shared sites are fixed only up to a common constant. Adding the sum of each
-    # linked set to its equations picks the solution in which that sum is zero.
-    linked_set = _linked_sets(row, column, len(months))
-    matrix += linked_set[:, None] == linked_set
-    effects = np.linalg.solve(matrix, np.bincount(row, equations["target"].to_numpy()))
-    return {
-        "month_start": pa.array(months, pa.date32()),
-        "n_sites": np.bincount(row, equations["n_sites"].to_numpy()).astype(np.int64),
-        "month_index": np.exp(effects),
-    }
-
-
-def _linked_sets(row: np.ndarray, column: np.ndarray, size: int) -> np.ndarray:
-    """For each month, the first month that it is linked to, directly or through others."""
-    labels = np.arange(size)
-    while (labels[row] != labels[column]).any():
-        np.minimum.at(labels, row, labels[column])
-        labels = labels[labels]
-    return labels

@@ -93,5 +93,5 @@ class MonthlySummary:
 def _same_months(rows: DataFrame) -> Column:
     """A filter for the months of ``rows``, at most twelve per year of record, as literals that reach the file scan."""
     months = rows.agg(F.collect_set(F.col("month_start").cast("string"))).first()[0]
-    years = {int(month[:4]) for month in months}
-    return F.col("sample_year").isin(years) & F.col("month_start").isin([F.expr(f"DATE '{month}'") for month in months])
+    years, days = {month[:4] for month in months}, [f"DATE '{month}'" for month in months]
+    return F.expr(f"sample_year IN ({', '.join(years)}) AND month_start IN ({', '.join(days)})" if months else "false")

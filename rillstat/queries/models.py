@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillstat.models import censored, classifiers, clusters, regression
+from rillstat.models.adjusted_index import site_adjusted_index
 from rillstat.models.forecast import forecast_months
 from rillstat.models.surface import map_concentration
 from rillstat.queries.cleaning import (
@@ -53,7 +54,7 @@ def nondetect_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_adjusted_monthly_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly index that separates real change from changes in which sites were sampled."""
-    return regression.site_adjusted_index(results_clean(spark, data_dir))
+    return site_adjusted_index(results_clean(spark, data_dir))
 
 
 def seasonal_trend_model(spark: SparkSession, data_dir: str) -> DataFrame:

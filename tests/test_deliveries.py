@@ -1,7 +1,9 @@
+import re
 from datetime import date, datetime
 
 import pytest
 
+from rillstat.operators.monthly import estimate_months
 from rillstat.plans import deliveries
 from rillstat.plans.deliveries import LatestResults, MonthlySummary
 from tests.builders import downloads, raw_result
@@ -65,3 +67,18 @@ def test_a_delivery_changes_only_its_months_and_counts_once(spark, tmp_path, mon
             (date(2020, 4, 1), 1, 2, 7.0, "inserted"),
         ],
     )
+
+
+def test_the_touched_months_prune_the_stored_results(spark, tmp_path, monkeypatch, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    summary = MonthlySummary(spark, str(tmp_path))
+    summary.apply(downloads(spark, [raw_result(day="2018-03-01"), raw_result(day="2020-07-01")]), "history")
+
+    def explain_and_estimate(results):
+        results.explain()
+        return estimate_months(results)
+
+    monkeypatch.setattr(deliveries, "estimate_months", explain_and_estimate)
+    summary.apply(downloads(spark, [raw_result(day="2020-07-09")]), "summer")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: [^]]*= 2020", plan) and "EqualTo(month_start,2020-07-01)" in plan

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rillstat.models import censored, lognormal, regression
+from rillstat.models import censored, lognormal
+from rillstat.models.adjusted_index import site_adjusted_index
 from rillstat.queries import cleaning, models
 from rillstat.schemas import MONTH_KEYS, WATER_KEYS, WATERSHED_KEYS
 from tests.builders import reading, results_frame
@@ -118,5 +119,18 @@ def test_months_without_a_shared_site_are_indexed_apart(spark):
     cells = [
         ("A", 1, 1.0), ("A", 2, 4.0), ("B", 2, 100.0), ("B", 3, 400.0), ("C", 4, 9.0), ("C", 5, 1.0), ("D", 6, 7.0)
     ]
-    index = regression.site_adjusted_index(results_frame(spark, [reading(s, date(2020, m, 1), v) for s, m, v in cells]))
+    index = site_adjusted_index(results_frame(spark, [reading(s, date(2020, m, 1), v) for s, m, v in cells]))
     assert [row.month_index for row in sorted(index.collect())] == pytest.approx([0.25, 1, 4, 3, 1 / 3, 1])
+
+
+def test_thousands_of_thinly_linked_months_are_indexed_exactly(spark):
+    rng = np.random.default_rng(3)
+    months = [date(1700 + number // 12, 1 + number % 12, 1) for number in range(3000)]
+    effects, chain = rng.normal(size=len(months)), rng.permutation(len(months))
+    rows = [
+        reading(f"s{site}", months[number], math.exp(effects[number] + site % 7))
+        for site, pair in enumerate(zip(chain, chain[1:]))
+        for number in pair
+    ]
+    index = sorted(site_adjusted_index(results_frame(spark, rows)).collect())
+    np.testing.assert_allclose([row.month_index for row in index], np.exp(effects - effects.mean()), rtol=1e-9)
