@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a table with few rows per key.
 
-    Spark broadcasts ``table`` only while its size is under the session's threshold. Beyond that
-    it shuffles both sides and splits the partition of a frequent key over many tasks, but it can
-    do so only if each side has a shuffle of its own, which a table just grouped by ``keys`` would
-    skip. Null-safe equality hashes differently from the plain keys and so guarantees that shuffle;
-    it also lets a null key match a null key.
+    ``table`` is broadcast only if ``broadcast_if_small`` or the session's threshold finds it small.
+    Otherwise Spark shuffles both sides and splits the partition of a frequent key over many tasks.
+    It can do so only if each side has a shuffle of its own, which a table just grouped by ``keys``
+    would skip. Null-safe equality hashes differently from the plain keys and so guarantees that
+    shuffle; it also lets a null key match a null key.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

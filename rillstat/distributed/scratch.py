@@ -3,16 +3,16 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillstat.filesystem import create_temporary_folder, total_bytes
+from rillstat.filesystem import create_temporary_folder
 
-# The most that a table may take up as Parquet and still be sent to every executor.
-BROADCAST_BYTES = 10 * 2**20
+# The most that a table may take up in memory and still be sent to every executor.
+BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_VALUE = 16
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,10 +45,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark the result of ``materialize`` for broadcast if its files are small enough; else leave it to be shuffled."""
-    folders = {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
-    size = sum(total_bytes(stored.sparkSession, folder) for folder in folders)
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    """Mark a stored table for a broadcast join if it is small enough, and for a shuffle join if not.
+
+    The values themselves are measured, since repetitive text can be far larger than its files.
+    """
+    texts = ", ".join(f"string(`{name}`)" for name in stored.columns)
+    row_bytes = f"octet_length(concat_ws('', {texts})) + {_BYTES_PER_VALUE * len(stored.columns)}"
+    size = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
 
 
 def materialize_for_join(table: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class MonthlySummary:
     """All cleaned results delivered so far, and their monthly estimates.
 
     Exact medians and site counts cannot be patched, so the months that a delivery touches are
-    recomputed from their stored results. Those are partitioned by year and sorted by date, which
+    recomputed from their stored results. Those are partitioned by year and sorted by month, which
     lets the scan skip the others.
     """
 
