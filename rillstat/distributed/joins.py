@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# In a join by tiles, about the most rows of one key and side that meet the other side together.
+BAND_ROWS = 2_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, to a table with few rows per key.
@@ -21,6 +24,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which one key may be frequent on both sides. Each side has a ``salt`` that varies by row.
+
+    Such a key yields far more pairs than its size in bytes suggests, so Spark would not split it.
+    Here each side's rows of it are dealt into bands, and every pair of bands is a join key of its own.
+    """
+    sides = {"_left": left, "_right": right}
+    tagged = stack(rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items())
+    bands = [F.ceil(F.count_if(F.col("_side") == name) / BAND_ROWS).alias(name) for name in sides]
+    crowded = tagged.groupBy(*keys).agg(*bands).where("_left * _right > 1")
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = lookup(sides[own], crowded, keys).fillna(1, list(sides))
+        rows = rows.withColumn(own, F.pmod(F.xxhash64("salt"), own)).drop("salt")
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    return tiled("_left", "_right").join(tiled("_right", "_left").hint("merge"), [*keys, *sides]).drop(*sides)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and repeats kept."""
     return reduce(DataFrame.unionByName, frames)

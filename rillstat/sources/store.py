@@ -15,17 +15,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rillstat.filesystem import create_marker, list_names
+from rillstat.filesystem import create_marker, list_names, total_bytes
 
-# A keyed table is rewritten as one snapshot once readers have to merge this many sets of changes.
+# Folders are merged once readers would have to open more than this many.
 MAX_CHANGE_SETS = 32
+# A keyed table is also rewritten once its changes are half as large as the rest, and larger than this.
+MIN_REWRITE_BYTES = 64 * 2**20
 
 
 class _Commit(NamedTuple):
+    """``kind`` is ``changes``, ``snapshot``, or the number of the first commit whose rows this one takes over."""
+
     name: str
     kind: str
     label: str
 
+    @property
+    def number(self) -> int:
+        return int(self.name.partition("-")[0])
+
+    @property
+    def first(self) -> int:
+        return int({"snapshot": 0, "changes": self.number}.get(self.kind, self.kind))
+
 
 class StoredTable:
     """A table under ``path`` with one writer at a time.
@@ -49,8 +61,9 @@ class StoredTable:
         return snapshot.join(changes, self.key, "left_anti").selectExpr(*self.columns).union(self._newest(changes))
 
     def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of a keyed table for the keys in ``rows``, at less cost than joining with ``read``."""
-        return self._newest(self._scan(self._live_commits()).join(rows, self.key, "left_semi"))
+        """The current rows of a keyed table that match ``rows`` in the key columns it has. Only they are ranked."""
+        shared = [name for name in self.key if name in rows.columns]
+        return self._newest(self._scan(self._live_commits()).join(rows, shared, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
@@ -64,8 +77,10 @@ class StoredTable:
         if self.has(label):
             return
         self._commit(rows, "changes" if self._commits else "snapshot", label)
-        if self.key and len(self._live_commits()) > MAX_CHANGE_SETS:
-            self.replace(self.read())
+        if self.key:
+            self._drop_superseded()
+        else:
+            self._merge_recent()
 
     def has(self, label: str) -> bool:
         """Whether a write with this label took effect."""
@@ -82,14 +97,32 @@ class StoredTable:
         return [_Commit(*marker.split("_", 2)) for marker in markers if marker[0].isdigit()]
 
     def _live_commits(self) -> list[_Commit]:
-        snapshots = [position for position, commit in enumerate(self._commits) if commit.kind == "snapshot"]
-        return self._commits[max(snapshots, default=0) :]
+        live, end = [], len(self._commits)
+        while end:
+            live.insert(0, self._commits[end - 1])
+            end = live[0].first
+        return live
+
+    def _drop_superseded(self) -> None:
+        oldest, *changes = (total_bytes(self.spark, self._folder(commit)) for commit in self._live_commits())
+        if len(changes) >= MAX_CHANGE_SETS or sum(changes) > max(oldest / 2, MIN_REWRITE_BYTES):
+            self.replace(self.read())
+
+    def _merge_recent(self) -> None:
+        """A folder is merged again only when as many writes have followed it as it holds, so rows move log n times."""
+        live, writes = self._live_commits(), len(self._commits)
+        ripe = [i for i, commit in enumerate(live) if commit.number - commit.first < writes - 1 - commit.number]
+        if len(live) > MAX_CHANGE_SETS and ripe:
+            self._commit(self._scan(live[ripe[0] :]), str(live[ripe[0]].first), "")
+
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/data/commit={commit.name}"
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = f"{self.schema}, commit string"
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
-        folders = [f"{self.path}/data/commit={commit.name}" for commit in commits]
+        folders = map(self._folder, commits)
         return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
@@ -98,7 +131,6 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = _Commit(f"{len(self._commits):010d}-{uuid4().hex}", kind, quote(label, safe=""))
-        folder = f"{self.path}/data/commit={commit.name}"
-        rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by).parquet(folder)
+        rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         create_marker(self.spark, f"{self.path}/commits/{'_'.join(commit)}")
         self._commits.append(commit)

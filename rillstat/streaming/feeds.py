@@ -10,6 +10,7 @@ from rillstat.functions.chemistry import CHEMICALS
 from rillstat.schemas import EXPORT_LINE_SCHEMA, RESULT_FEED_SCHEMA
 
 # Bounds a batch, and with it the rows that one key can send to one task, however large the backlog.
+# The rest waits for the next batch. No job has a watermark, so where batches are cut changes no result.
 BATCH_LIMIT = {"maxBytesPerTrigger": str(4 * 2**30)}
 
 

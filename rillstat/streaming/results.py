@@ -2,18 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from rillstat.distributed.joins import join_in_tiles
 from rillstat.distributed.scratch import materialize_for_join
 from rillstat.operators.cleaning import clean_results, land_results, valued
 from rillstat.operators.views import enrich_results
 from rillstat.schemas import RESULTS
+from rillstat.sources.store import StoredTable
 from rillstat.streaming.feeds import first_arrivals
-from rillstat.streaming.jobs import AppendJob
+from rillstat.streaming.jobs import AppendJob, StreamJob
 
 _TRIP = ("site_id", "activity_identifier")
 _MICROS_PER_DAY = 86_400 * 10**6
+_READINGS_SCHEMA = (
+    "site_id string, activity_identifier string, chemical string, result_id string, sample_date date,"
+    " value_std double, micros bigint, batch bigint, salt bigint"
+)
+_PAIRS_SCHEMA = (
+    "site_id string, activity_identifier string, sample_date date, nitrate_id string, ortho_id string,"
+    " nitrate_value double, ortho_value double"
+)
 
 
 def enriched_results(feeds: Mapping[str, DataFrame], sites: DataFrame, output_dir: str) -> AppendJob:
@@ -34,42 +45,53 @@ def unseen_results(feeds: Mapping[str, DataFrame], output_dir: str) -> AppendJob
     return AppendJob(first_arrivals(results.withColumn("digest", digest), ["digest"]).drop("digest"), output_dir)
 
 
-def trip_pairs(
-    feeds: Mapping[str, DataFrame], output_dir: str, within_days: int = 90, slack: str = "1 day"
-) -> AppendJob:
-    """Append each nitrate and orthophosphate value of one site and trip that arrived within ``within_days``.
+class TripPairs(StreamJob):
+    """Appends each nitrate and orthophosphate value of one site and trip that arrived within ``within_days``.
 
-    A row is held only until the other feed has moved that far past it. Each feed must therefore
-    come in ``received_at`` order, give or take ``slack``; one feed may lag the other by any time.
+    A watermark would drop the rows of a file that is read late. Instead every batch is stored and
+    joined to the stored rows within reach, so files may come in any order and a pair is made once,
+    with the later of its two rows. A trip id that many rows share is spread over tasks.
     """
 
-    def side(chemical: str, *extra: str) -> DataFrame:
-        results = clean_results(land_results({chemical: feeds[chemical]}), "activity_identifier", "received_at")
+    def __init__(self, feeds: Mapping[str, DataFrame], output_dir: str, within_days: int = 90):
+        results = valued(clean_results(land_results(feeds), "activity_identifier", "received_at"))
         # Arrival times have no zone. Counted from a fixed origin, every day has 24 hours.
-        micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at)")
-        # A watermark starts in 1970 and would discard anything older, such as a placeholder date.
-        clock = F.timestamp_micros(F.greatest(micros, F.lit(_MICROS_PER_DAY)))
-        return (
-            valued(results.where(F.isnotnull("activity_identifier")))
-            .select(*_TRIP, *extra, "result_id", "value_std", micros.alias("micros"), clock.alias("clock"))
-            .withWatermark("clock", slack)
-            .alias(chemical)
-        )
+        micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', received_at) AS micros")
+        readings = results.select(*_TRIP, "chemical", "result_id", "sample_date", "value_std", micros)
+        super().__init__(readings.where(F.isnotnull("activity_identifier")), output_dir)
+        self._reach = within_days * _MICROS_PER_DAY
+
+    def read(self) -> DataFrame:
+        return self._pairs().read()
+
+    def _pairs(self) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output_dir}/table", _PAIRS_SCHEMA)
+
+    def _configure(self, writer: DataStreamWriter) -> DataStreamWriter:
+        pairs, readings = self._pairs(), StoredTable(self.spark, f"{self.output_dir}/readings", _READINGS_SCHEMA)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            label = f"batch-{batch_id}"
+            # Sorted by arrival, row groups out of a later batch's reach are skipped by their statistics.
+            tags = {"batch": F.lit(batch_id).cast("long"), "salt": F.monotonically_increasing_id()}
+            readings.add(batch.withColumns(tags).sortWithinPartitions("micros"), label)
+            pairs.add(self._new_pairs(readings.read(), batch_id), label)
 
-    # The bounds on the clock only tell Spark what it may forget. They follow daylight saving, so
-    # they are a day wider than the exact condition.
-    reach = f"INTERVAL {within_days + 1} DAYS"
-    conditions = [
-        *(f"nitrate.{key} = ortho.{key}" for key in _TRIP),
-        f"ortho.clock >= nitrate.clock - {reach} AND ortho.clock <= nitrate.clock + {reach}",
-        f"abs(nitrate.micros - ortho.micros) <= {within_days * _MICROS_PER_DAY}",
-    ]
-    pairs = side("nitrate", "sample_date").join(side("ortho"), F.expr(" AND ".join(conditions)))
-    return AppendJob(
-        pairs.selectExpr(
-            *("nitrate.site_id", "nitrate.activity_identifier", "sample_date"),
-            *("nitrate.result_id AS nitrate_id", "ortho.result_id AS ortho_id"),
+        return writer.foreachBatch(write)
+
+    def _new_pairs(self, stored: DataFrame, batch_id: int) -> DataFrame:
+        is_new = F.col("batch") == batch_id
+        first, last = stored.where(is_new).agg(F.min("micros"), F.max("micros")).fillna(0).first()
+        near = stored.where(F.col("micros").between(first - self._reach, last + self._reach))
+
+        def side(chemical: str, meets_new: Column) -> DataFrame:
+            own = F.struct("result_id", "sample_date", "value_std", "micros").alias(chemical)
+            return near.where(F.col("chemical") == chemical).select(*_TRIP, "salt", own, meets_new.alias("new_nitrate"))
+
+        # New nitrate rows meet all ortho rows, and older ones only the new.
+        of_ortho = F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True])))
+        joined = join_in_tiles(side("nitrate", is_new), side("ortho", of_ortho), [*_TRIP, "new_nitrate"])
+        return joined.where(f"abs(nitrate.micros - ortho.micros) <= {self._reach}").selectExpr(
+            *(*_TRIP, "nitrate.sample_date", "nitrate.result_id AS nitrate_id", "ortho.result_id AS ortho_id"),
             *("nitrate.value_std AS nitrate_value", "ortho.value_std AS ortho_value"),
-        ),
-        output_dir,
-    )
+        )

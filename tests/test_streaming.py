@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rillstat.distributed import joins
 from rillstat.queries import cleaning, exports, monthly
 from rillstat.schemas import EXPORT_LAYOUTS, RESULT_FEED_SCHEMA
 from rillstat.streaming import results, summaries
@@ -72,22 +74,38 @@ def test_repeats_are_recognised_by_value_and_mostly_dropped_before_the_shuffle(s
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 30
 
 
+PAIRS_SQL = f"""
+    WITH readings AS (FROM ({cleaning.CLASSIFIED_RESULTS_SQL}) WHERE basis = 'elemental' AND value_std IS NOT NULL)
+    SELECT site_id, activity_identifier, n.sample_date, n.result_id AS nitrate_id, p.result_id AS ortho_id,
+        n.value_std AS nitrate_value, p.value_std AS ortho_value
+    FROM readings n JOIN readings p USING (site_id, activity_identifier)
+    WHERE n.chemical = 'nitrate' AND p.chemical = 'ortho'
+        AND p.received_at BETWEEN n.received_at - INTERVAL 90 DAYS AND n.received_at + INTERVAL 90 DAYS
+"""
+
+
 def test_trip_pairs(spark, awkward_dir, run_in_waves, configure):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.shuffle.partitions": "2"})
-    job = run_in_waves(lambda inbox, out: results.trip_pairs(result_feeds(spark, inbox), out), order="received_at")
-    sql = f"""
-        WITH readings AS (FROM ({cleaning.CLASSIFIED_RESULTS_SQL}) WHERE basis = 'elemental' AND value_std IS NOT NULL)
-        SELECT site_id, activity_identifier, n.sample_date, n.result_id AS nitrate_id, p.result_id AS ortho_id,
-            n.value_std AS nitrate_value, p.value_std AS ortho_value
-        FROM readings n JOIN readings p USING (site_id, activity_identifier)
-        WHERE n.chemical = 'nitrate' AND p.chemical = 'ortho'
-            AND p.received_at BETWEEN n.received_at - INTERVAL 90 DAYS AND n.received_at + INTERVAL 90 DAYS
-    """
-    assert_matches_sql(job.read(), sql, awkward_dir)
+    job = run_in_waves(lambda inbox, out: results.TripPairs(result_feeds(spark, inbox), out), order="received_at")
+    assert_matches_sql(job.read(), PAIRS_SQL, awkward_dir)
+
+
+def test_no_pair_is_lost_when_tiny_batches_read_the_newest_files_first(spark, data_dir, tmp_path):
+    for wave in ([3, 2], [1, 0]):
+        for name, part in product(("nitrate_results", "ortho_results"), wave):
+            rows = pq.read_table(f"{data_dir}/{name}.parquet").sort_by("received_at")
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(
+                rows.take(np.array_split(np.arange(len(rows)), 4)[part]), tmp_path / name / f"{part}.parquet"
+            )
+        job = results.TripPairs(result_feeds(spark, str(tmp_path), {"maxBytesPerTrigger": "1"}), str(tmp_path / "out"))
+        query = job.start()
+        query.awaitTermination()
+    assert query.lastProgress.batchId == 3
+    assert_matches_sql(job.read(), PAIRS_SQL, data_dir)
 
 
-def test_pairing_waits_for_a_lagging_feed_and_then_forgets(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "1"})
+def test_pairing_waits_for_a_lagging_feed(spark, tmp_path):
     arrivals = [datetime(year, 1, 1) for year in (1900, 1960, 2020, 2021, 2022)]
     (tmp_path / "ortho_results").mkdir()
     waves = [{"nitrate": arrivals[:4]}, {"ortho": arrivals[:4]}, {"nitrate": arrivals[4:], "ortho": arrivals[4:]}]
@@ -95,11 +113,19 @@ def test_pairing_waits_for_a_lagging_feed_and_then_forgets(spark, tmp_path, conf
         for chemical, times in wave.items():
             rows = [raw_result(unit="as N" if chemical == "nitrate" else "as P", received=time) for time in times]
             write_parquet(tmp_path / f"{chemical}_results/{number}.parquet", rows, RESULT_FEED_SCHEMA)
-        job = results.trip_pairs(result_feeds(spark, str(tmp_path)), str(tmp_path / "out"))
-        query = job.start()
-        query.awaitTermination()
+        job = results.TripPairs(result_feeds(spark, str(tmp_path)), str(tmp_path / "out"))
+        job.start().awaitTermination()
     assert job.read().count() == len(arrivals)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+def test_one_crowded_trip_is_paired_by_several_tasks(spark, tmp_path, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(joins, "BAND_ROWS", 10)
+    for chemical, unit in (("nitrate", "as N"), ("ortho", "as P")):
+        write_parquet(tmp_path / f"{chemical}_results/0.parquet", [raw_result(unit=unit)] * 60, RESULT_FEED_SCHEMA)
+    job = results.TripPairs(result_feeds(spark, str(tmp_path)), str(tmp_path / "out"))
+    job.start().awaitTermination()
+    per_task = [pq.read_metadata(part).num_rows for part in tmp_path.glob("out/table/data/*/part-*")]
+    assert sum(per_task) == 60 * 60 and max(per_task) < 60 * 30
 
 
 def test_monthly_figures(spark, awkward_dir, run_in_waves):
