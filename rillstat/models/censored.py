@@ -134,8 +134,10 @@ def impute_nondetects(results: DataFrame, fits: DataFrame) -> DataFrame:
     def expected(limit: pa.Array, mu: pa.Array, sigma: pa.Array) -> pa.Array:
         return pa.array(mean_below(limit.to_numpy(), mu.to_numpy(), sigma.to_numpy()))
 
-    censored = keep(positive_measurements(results), is_censored())
-    return lookup(censored, materialize_for_join(fits), MONTH_KEYS, "inner").select(
-        *("result_id", "site_id", *WATER_KEYS, "sample_date", "rl_raw", "value_std"),
-        expected("rl_raw", "mu", "sigma").alias("imputed_value"),
-    )
+    columns = ["result_id", "site_id", *WATER_KEYS, "sample_date", "rl_raw", "value_std"]
+    censored = materialize(keep(positive_measurements(results), is_censored()).select(*columns, "month_start"))
+    # Laboratories use few limits, so the value is worked out once per month and limit.
+    keys = [*MONTH_KEYS, "rl_raw"]
+    limits = lookup(censored.select(*keys).distinct(), fits, MONTH_KEYS, "inner")
+    values = materialize_for_join(limits.select(*keys, expected("rl_raw", "mu", "sigma").alias("imputed_value")))
+    return lookup(censored, values, keys, "inner").select(*columns, "imputed_value")

@@ -8,7 +8,7 @@ from rillstat.distributed.medians import aggregate_with_median
 from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.functions.chemistry import CHEMICALS
 from rillstat.operators.cleaning import dated, valued
-from rillstat.operators.monthly import describe_groups, nondetect_share, store_readings
+from rillstat.operators.monthly import describe_groups, nondetect_share
 from rillstat.operators.sites import in_watersheds
 from rillstat.schemas import SERIES_KEYS, WATER_KEYS, WATERSHED_KEYS
 
@@ -46,7 +46,7 @@ def roll_up_counties(results: DataFrame, sites: DataFrame) -> DataFrame:
     """
     period = [*WATER_KEYS, "sample_year"]
     counties = materialize_for_join(sites.selectExpr("site_id", "county_fips5 AS county"))
-    readings = store_readings(lookup(dated(results), counties, ["site_id"]), [*period, "county"])
+    readings = lookup(dated(results), counties, ["site_id"])
     county, state, neither = F.col("county"), F.substring("county", 1, 2), F.lit(None).cast("string")
     levels = {"county": (state, county), "state": (state, neither), "all": (neither, neither)}
     area = ["area_level", "state_code", "county_fips5"]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
-from rillstat.distributed.medians import aggregate_with_median
+from rillstat.distributed.medians import IN_MEMORY_VALUES, aggregate_with_median, tallied_medians
 from rillstat.distributed.scratch import materialize, materialize_for_join
 from rillstat.functions.chemistry import is_censored
 from rillstat.operators.cleaning import dated, measurements
@@ -40,14 +40,33 @@ def summarize_groups(results: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def describe_groups(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The figures of ``summarize_groups`` and the exact ``median_value``, from stored readings."""
-    return lookup(summarize_groups(readings, keys), aggregate_with_median(readings, keys, "value_std"), keys)
+def describe_groups(results: DataFrame, keys: Sequence[str], in_memory: int = IN_MEMORY_VALUES) -> DataFrame:
+    """The figures of ``summarize_groups`` and the exact ``median_value``, from one pass over the results.
+
+    That pass tallies each group by site and by value, and only the tallies are shuffled and stored.
+    """
+    tallies = materialize(
+        results.groupingSets([[*keys, "site_id"], [*keys, "value_std"]], *keys, "site_id", "value_std").agg(
+            F.count("*").alias("n_rows"), F.count_if("is_nondetect").alias("n_nondetect")
+        )
+    )
+    values = tallies.where(F.isnotnull("value_std"))
+    n_values = F.sum(F.when(F.isnotnull("value_std"), F.col("n_rows")))
+    figures = tallies.groupBy(*keys).agg(
+        n_values.alias("n"),
+        F.count("site_id").alias("n_sites"),
+        # Every row is in two tallies, which leaves a share as it is.
+        (F.sum("n_nondetect") / F.sum("n_rows")).alias("nd_frac"),
+        (F.sum(F.col("value_std") * F.col("n_rows")) / n_values).alias("mean_value"),
+    )
+    spread = not values.groupBy(*keys).count().where(F.col("count") > in_memory).isEmpty()
+    medians = tallied_medians(values, keys, "value_std", "n_rows", spread).withColumnRenamed("median", "median_value")
+    return lookup(figures, medians, keys, "inner")
 
 
 def estimate_months(results: DataFrame) -> DataFrame:
     """Counts, non-detect share, mean and median per chemical, water type and month."""
-    return describe_groups(store_readings(dated(results), MONTH_KEYS), MONTH_KEYS)
+    return describe_groups(dated(results), MONTH_KEYS)
 
 
 def summarize_site_months(results: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rillstat.queries import cleaning, monthly, places
 from rillstat.queries import seasonal as seasonal_reports
-from rillstat.resampling import intervals, seasonal
+from rillstat.resampling import intervals, pieces, seasonal
 from rillstat.resampling.bootstrap import Bootstrap, SiteResampler
 from rillstat.resampling.kernels import Draws
 from rillstat.resampling.reports import ReplicateRows
@@ -202,6 +202,31 @@ def test_intervals_take_only_the_replicates_they_need(spark):
             assert_plausible_interval(row, plain[row.metric])
 
 
+def test_every_interval_ends_stable_without_a_cap(spark, data_dir):
+    assert monthly.monthly_intervals_until_stable(spark, data_dir).agg(F.every("stable")).first()[0]
+
+
+def test_a_median_that_jumps_between_two_values_counts_as_stable(spark):
+    # Both draws hit the low site exactly a quarter of the time, so at this confidence an end never settles.
+    rows = [
+        reading(site, date(2020, month, 1), value) for month in range(1, 13) for site, value in (("A", 1), ("B", 9))
+    ]
+    found = intervals.stable_month_intervals(results_frame(spark, rows), Bootstrap(401, confidence=0.5))
+    assert found.where("metric = 'median'").select("n_replicates", "stable").distinct().collect() == [(401, True)]
+
+
+def test_the_second_median_pass_emits_fewer_rows_than_it_reads(spark, monkeypatch):
+    emitted, medians = [], pieces.weighted_medians
+    monkeypatch.setattr(
+        pieces, "weighted_medians", lambda rows, *rest: emitted.append(rows.count()) or medians(rows, *rest)
+    )
+    rows = spark.range(30_000).selectExpr(
+        "'k' AS key", "string(id % 10000) AS site_id", "double(hash(id)) AS value_std"
+    )
+    SiteResampler(rows, ["key"], Bootstrap(in_memory=10_000)).resample(ReplicateRows())
+    assert emitted[0] < 30_000 * 0.6
+
+
 @pytest.mark.parametrize("change", [{"replicates": 0}, {"confidence": 95}, {"block_size": 0}])
 def test_senseless_settings_are_refused(change):
     with pytest.raises(ValueError):

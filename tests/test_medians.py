@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillstat.distributed.medians import aggregate_with_median, weighted_medians
 from rillstat.distributed.ordering import SLICE, GroupOrder
+from rillstat.operators.monthly import describe_groups
 from tests.comparison import assert_same_rows
 
 DICE = Random(5)
@@ -61,3 +62,17 @@ def test_a_large_group_is_numbered_across_slices(rows):
     ordered = {key: sorted(set(values) - {None}, reverse=True) for key, values in GROUPS.items()}
     expected = [(key, value, i, len(values)) for key, values in ordered.items() for i, value in enumerate(values)]
     assert_same_rows(order.number(distinct, "index", "size").select("key", "value", "index", "size"), expected)
+
+
+@pytest.mark.parametrize("in_memory", [20, 10_000])
+def test_group_figures_from_tallies(rows, in_memory):
+    readings = rows.selectExpr(
+        "key", "value AS value_std", "string(value IS NULL) AS site_id", "value IS NULL AS is_nondetect"
+    )
+    present = {key: [v for v in values if v is not None] for key, values in GROUPS.items()}
+    expected = [
+        (key, len(v), 1 + (None in GROUPS[key]), 1 - len(v) / len(GROUPS[key]), sum(v) / len(v), median(v))
+        for key, v in present.items()
+        if v
+    ]
+    assert_same_rows(describe_groups(readings, ["key"], in_memory), expected)
