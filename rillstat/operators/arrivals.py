@@ -1,6 +1,8 @@
 """How results arrive: late, and sometimes more than once. The input is cleaned results with ``received_at``."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
@@ -10,6 +12,18 @@ from rillstat.operators.staging import repeated_keys
 from rillstat.schemas import RESULTS
 
 DELAY_MARKS = (30, 90, 365)
+ARRIVED_SCHEMA = f"{RESULTS.schema}, received_at timestamp_ntz"
+# The rows of one result are ordered by arrival time and then by their values, null first, so only equal rows tie.
+VERSION_ORDER = ("received_at", *RESULTS.names[1:])
+
+
+def latest_rows(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last row of each group in ``VERSION_ORDER``.
+
+    Spark picks each task's best row per group before it shuffles, so a much-repeated id costs nothing extra.
+    """
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, VERSION_ORDER))
+    return results.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
 
 
 def arrival_delays(results: DataFrame) -> DataFrame:

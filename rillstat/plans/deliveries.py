@@ -2,49 +2,51 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillstat.distributed.joins import lookup
 from rillstat.distributed.scratch import broadcast_if_small, materialize
+from rillstat.operators.arrivals import ARRIVED_SCHEMA, VERSION_ORDER, latest_rows
 from rillstat.operators.cleaning import clean_results, land_results, with_periods
 from rillstat.operators.monthly import estimate_months
 from rillstat.schemas import MONTH_KEYS, RESULTS
-from rillstat.sources.buckets import BucketedTable
 from rillstat.sources.store import StoredTable
 
 
 class LatestResults:
     """The latest version of every cleaned result, by ``result_id``.
 
-    Versions are ordered by arrival time and then by their values, null first. As that order is
-    total, neither the order of deliveries nor replaying all or part of one changes the outcome.
-    A correction is stored beside the version that it supersedes, in the same bucket, so a merge
-    shuffles and writes only the delivery.
+    The order of versions is total, so neither the order of deliveries nor replaying all or part of
+    one changes the outcome. A merge writes only what it changes. Of the stored table it scans ids
+    and arrival times, and sorts just the rows with the delivery's ids. Superseded versions go when
+    the table is rewritten, which happens as they pile up; nothing fixes its number of tasks.
     """
 
-    _VERSION_ORDER = ("received_at", *RESULTS.names[1:])
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        schema = f"{RESULTS.schema}, received_at timestamp_ntz"
-        self._versions = BucketedTable(spark, path, schema, "result_id", buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = StoredTable(spark, path, ARRIVED_SCHEMA, RESULTS.key)
 
     def merge(self, delivery: Mapping[str, DataFrame]) -> None:
         """Clean a delivery of raw results, given by chemical, and store only those that are new or newer."""
-        incoming = self._latest(clean_results(land_results(delivery), "received_at"))
-        version = F.struct(*self._VERSION_ORDER)
-        stored = self._versions.read().select(F.col("result_id").alias("stored_id"), version.alias("stored_version"))
-        outdated = (F.col("result_id") == F.col("stored_id")) & (version <= F.col("stored_version"))
-        self._versions.append(incoming.join(stored, outdated, "left_anti"))
+        incoming = materialize(latest_rows(clean_results(land_results(delivery), "received_at"), RESULTS.key))
+        compared = materialize(self._beside_stored(incoming, F.col("received_at")))
+        newer = compared.where("stored IS NULL OR received_at > stored").drop("stored")
+        tied = compared.where("received_at = stored").drop("stored")
+        if not tied.isEmpty():
+            version = F.struct(*VERSION_ORDER)
+            newer = newer.unionByName(
+                self._beside_stored(tied, version).where(version > F.col("stored")).drop("stored")
+            )
+        self.table.add(newer)
 
     def read(self) -> DataFrame:
         """One row per result id."""
-        return self._latest(self._versions.read()).drop("received_at")
+        return self.table.read().drop("received_at")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        # Spark picks each task's best row per id before it shuffles, so a much-repeated id costs nothing extra.
-        latest_first = Window.partitionBy("result_id").orderBy(*map(F.desc, self._VERSION_ORDER))
-        return versions.withColumn("age", F.row_number().over(latest_first)).where("age = 1").drop("age")
+    def _beside_stored(self, rows: DataFrame, value: Column) -> DataFrame:
+        """Add, as ``stored``, a value of the stored row with the same id."""
+        matching = self.table.read_matching(broadcast_if_small(rows.select(*RESULTS.key)))
+        return rows.join(matching.select(*RESULTS.key, value.alias("stored")), list(RESULTS.key), "left")
 
 
 class MonthlySummary:

@@ -3,9 +3,12 @@ from datetime import date, datetime
 
 import pytest
 
+from rillstat.distributed.scratch import materialize
 from rillstat.operators.monthly import estimate_months
 from rillstat.plans import deliveries
 from rillstat.plans.deliveries import LatestResults, MonthlySummary
+from rillstat.plans.history import ResultHistory
+from rillstat.sources import store
 from tests.builders import downloads, raw_result
 from tests.comparison import assert_same_rows
 
@@ -38,6 +41,43 @@ def test_the_latest_version_wins_in_any_order_of_deliveries(spark, tmp_path, ord
     )
 
 
+def test_a_small_delivery_reads_two_stored_columns_and_sorts_only_its_own_ids(spark, tmp_path, monkeypatch, capsys):
+    table = LatestResults(spark, str(tmp_path))
+    table.merge(downloads(spark, [raw_result(f"r{number}") for number in range(500)]))
+    monkeypatch.setattr(deliveries, "materialize", lambda rows: rows.explain() or materialize(rows))
+    table.merge(downloads(spark, [raw_result("r7", value="2", received=LATE)]))
+    filtered_at_the_scan = r"BroadcastHashJoin .*LeftSemi.*\n(?:.*(?:Filter|Project) .*\n)*.*FileScan .*commit.*"
+    assert re.search(
+        filtered_at_the_scan + "struct<result_id:string,received_at:timestamp_ntz>", capsys.readouterr().out
+    )
+    assert spark.read.parquet(f"{tmp_path}/data").count() == 501
+
+
+def test_superseded_versions_are_dropped_as_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MIN_REWRITE_BYTES", 0)
+    table = LatestResults(spark, str(tmp_path))
+    for value, received in (("1", EARLY), ("2", LATE)):
+        table.merge(downloads(spark, [raw_result(f"r{number}", value=value, received=received) for number in range(9)]))
+    assert spark.read.parquet(*table.read().inputFiles()).select("value_std").collect() == [(2.0,)] * 9
+
+
+@pytest.mark.parametrize("in_memory", [100, 1])
+def test_a_late_delivery_is_fitted_between_the_stored_versions(spark, tmp_path, in_memory):
+    between = datetime(2021, 6, 1)
+    resent = [raw_result(value=value, received=time) for value, time in (("0", EARLY), ("-0.0", LATE))]
+    late = [raw_result(value="5", received=between), raw_result(value="4", received=between), raw_result("other")]
+    columns = ["result_id", "version_no", "value_std", "valid_from", "valid_to"]
+    history = ResultHistory(spark, str(tmp_path), in_memory)
+    history.merge(downloads(spark, resent))
+    assert_same_rows(history.read().select(columns), [("r1", 1, 0.0, EARLY, None)])
+
+    history = ResultHistory(spark, str(tmp_path), in_memory)
+    history.merge(downloads(spark, late + resent[:1]))
+    versions = [("r1", 1, 0.0, EARLY, between), ("r1", 2, 5.0, between, LATE), ("r1", 3, 0.0, LATE, None)]
+    assert_same_rows(history.read().select(columns), [*versions, ("other", 1, 1.0, EARLY, None)])
+    assert_same_rows(history.as_of(between).select("result_id", "value_std"), [("r1", 5.0), ("other", 1.0)])
+
+
 def test_a_delivery_changes_only_its_months_and_counts_once(spark, tmp_path, monkeypatch):
     history = [
         raw_result(day=f"2020-0{month}-09", value=value) for month, value in ((1, "1"), (2, "2"), (3, "3"), (4, None))
