@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from rillstat.distributed.components import connected_components
 from rillstat.distributed.joins import lookup, stack
 from rillstat.distributed.scratch import materialize
+from rillstat.functions.places import AXES, EARTH_RADIUS_M, on_sphere
 from rillstat.operators.sites import is_placed
 
-EARTH_RADIUS_M = 6_371_000.0
-
-_AXES = ("x", "y", "z")
 # A cube's diagonal is just under the distance, so neighbours are at most two cubes apart on an axis.
 _SIDE_PER_DISTANCE = 0.577
 _REACH = 2
@@ -39,7 +37,7 @@ def group_colocated(sites: DataFrame, distance_m: float = 100.0) -> DataFrame:
     chord = 2 * EARTH_RADIUS_M * math.sin(distance_m / (2 * EARTH_RADIUS_M))
     side = chord * _SIDE_PER_DISTANCE
 
-    points = sites.select("site_id", F.when(is_placed(), _on_sphere()).alias("point"))
+    points = sites.select("site_id", F.when(is_placed(), on_sphere()).alias("point"))
     points = materialize(points.withColumn("home", F.when(F.isnotnull("point"), _cube(side))))
     links = _linked_homes(points.where(F.isnotnull("home")).select("home", "point").distinct(), chord, side)
     roots = connected_components(links).withColumnRenamed("node", "home")
@@ -52,14 +50,8 @@ def group_colocated(sites: DataFrame, distance_m: float = 100.0) -> DataFrame:
     return lookup(members, groups, keys).drop(*keys)
 
 
-def _on_sphere() -> Column:
-    lat, lon = F.radians("lat"), F.radians("lon")
-    direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
-    return F.struct(*((EARTH_RADIUS_M * part).alias(axis) for axis, part in zip(_AXES, direction)))
-
-
 def _cube(side: float) -> Column:
-    return F.struct(*(F.floor(F.col("point")[axis] / side).alias(axis) for axis in _AXES))
+    return F.struct(*(F.floor(F.col("point")[axis] / side).alias(axis) for axis in AXES))
 
 
 def _linked_homes(points: DataFrame, chord: float, side: float) -> DataFrame:
@@ -82,8 +74,8 @@ def _describe_cubes(points: DataFrame, side: float) -> DataFrame:
     """Per occupied ``cube``: its ``home``, the corners of its bounding box, its ``size`` and some of its points."""
     in_cubes = points.withColumn("cube", _cube(side))
     boxes = in_cubes.groupBy("home", "cube").agg(
-        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in _AXES)).alias("low"),
-        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in _AXES)).alias("high"),
+        F.struct(*(F.min(f"point.{axis}").alias(axis) for axis in AXES)).alias("low"),
+        F.struct(*(F.max(f"point.{axis}").alias(axis) for axis in AXES)).alias("high"),
         F.count("*").alias("size"),
     )
     scattered = Window.partitionBy("cube").orderBy(F.xxhash64("point"))
@@ -102,11 +94,11 @@ def _nearby_cubes(cubes: DataFrame) -> DataFrame:
     def tile(axis: str, shift: int) -> Column:
         return F.floor((F.col("cube")[axis] + shift) / _TILE)
 
-    tiles = [f"tile_{axis}" for axis in _AXES]
+    tiles = [f"tile_{axis}" for axis in AXES]
     described = F.struct(*cubes.columns)
-    at_home = cubes.select(described.alias("first"), *(tile(axis, 0).alias(f"tile_{axis}") for axis in _AXES))
+    at_home = cubes.select(described.alias("first"), *(tile(axis, 0).alias(f"tile_{axis}") for axis in AXES))
     visiting = cubes
-    for axis in _AXES:
+    for axis in AXES:
         visiting = visiting.withColumn(f"tile_{axis}", F.explode(F.sequence(tile(axis, -_REACH), tile(axis, _REACH))))
     pairs = at_home.join(visiting.select(described.alias("second"), *tiles), tiles)
     return pairs.where("first.cube < second.cube")
@@ -114,7 +106,7 @@ def _nearby_cubes(cubes: DataFrame) -> DataFrame:
 
 def _child_pairs(undecided: DataFrame, children: DataFrame) -> DataFrame:
     """The at most 64 pairs ``first, second`` of smaller cubes in each undecided pair."""
-    parent = F.struct(*(F.shiftright(F.col("cube")[axis], 1).alias(axis) for axis in _AXES))
+    parent = F.struct(*(F.shiftright(F.col("cube")[axis], 1).alias(axis) for axis in AXES))
     described = F.struct(*children.columns)
     firsts = children.select(parent.alias("cube_a"), described.alias("first"))
     seconds = children.select(parent.alias("cube_b"), described.alias("second"))
@@ -129,11 +121,11 @@ def _compare(pairs: DataFrame, chord: float) -> DataFrame:
         return sum(gap * gap for gap in gaps) <= chord * chord
 
     def has_neighbour(point: Column) -> Column:
-        return F.exists(second.points, lambda other: within([point[axis] - other[axis] for axis in _AXES]))
+        return F.exists(second.points, lambda other: within([point[axis] - other[axis] for axis in AXES]))
 
     box_gaps = [
         F.greatest(first.low[axis] - second.high[axis], second.low[axis] - first.high[axis], F.lit(0.0))
-        for axis in _AXES
+        for axis in AXES
     ]
     return (
         pairs.where(within(box_gaps))

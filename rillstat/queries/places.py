@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import areas
 from rillstat.operators.colocation import group_colocated
+from rillstat.operators.proximity import nearest_surface_water
 from rillstat.plans.extracts import write_site_sample
 from rillstat.queries.cleaning import (
     DATED_RESULTS_SQL,
+    MEASUREMENTS_SQL,
     RESULTS_CLEAN_SQL,
     SITES_MASTER_SQL,
     results_clean,
@@ -93,3 +95,35 @@ def site_cluster_sample(spark: SparkSession, data_dir: str, output_dir: str | No
 def colocated_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site ids within 100 metres of each other, grouped, so that they are not taken for independent sites."""
     return group_colocated(sites_master(spark, data_dir))
+
+
+def groundwater_surface_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each groundwater reading beside the nearest surface water of that time, where it may feed a stream or lake."""
+    return nearest_surface_water(results_clean(spark, data_dir), sites_master(spark, data_dir))
+
+
+GROUNDWATER_SURFACE_PAIRS_SQL = f"""
+WITH readings AS (
+    SELECT chemical, water_type, site_id, sample_date, radians(lat) AS phi, radians(lon) AS lam, avg(value_std) AS value
+    FROM ({MEASUREMENTS_SQL}) JOIN ({SITES_MASTER_SQL}) USING (site_id)
+    WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)
+    GROUP BY ALL
+), candidates AS (
+    SELECT g.chemical, g.site_id, g.sample_date,
+        s.site_id AS surface_site_id, s.sample_date AS surface_date, s.value AS surface_value,
+        round(2 * 6371000 * asin(least(1, sqrt(
+            sin((g.phi - s.phi) / 2) ** 2 + cos(g.phi) * cos(s.phi) * sin((g.lam - s.lam) / 2) ** 2
+        ))))::INTEGER AS distance_m
+    FROM readings g JOIN readings s ON g.chemical = s.chemical AND g.site_id <> s.site_id
+    WHERE g.water_type = 'groundwater' AND s.water_type = 'surface_water' AND abs(g.sample_date - s.sample_date) <= 30
+)
+SELECT chemical, site_id, sample_date, value AS ground_value, surface_site_id, surface_date, surface_value, distance_m
+FROM (FROM readings WHERE water_type = 'groundwater')
+LEFT JOIN (
+    FROM candidates WHERE distance_m <= 10000
+    QUALIFY row_number() OVER (
+        PARTITION BY chemical, site_id, sample_date
+        ORDER BY distance_m, abs(sample_date - surface_date), surface_date, surface_site_id
+    ) = 1
+) USING (chemical, site_id, sample_date)
+"""

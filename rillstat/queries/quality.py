@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillstat.distributed.scratch import scratch_folder
 from rillstat.operators import quality, staging
+from rillstat.operators.reconciliation import reconcile_summary
 from rillstat.plans.quality import write_quality_reports
 from rillstat.queries.warehouse import (
     LOAD_AGG_MONTH_SQL,
     LOAD_RESULTS_SQL,
     LOAD_SITES_SQL,
     LOAD_TEST_RESULTS_SQL,
+    load_agg_month,
     load_results,
     load_sites,
 )
@@ -170,3 +172,46 @@ TABLE_COUNTS_SQL = " UNION ALL ".join(
         ("test_results", LOAD_TEST_RESULTS_SQL),
     )
 )
+
+
+def summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded monthly summary against the loaded results, since a load takes both on trust."""
+    return reconcile_summary(load_results(spark, data_dir), load_agg_month(spark, data_dir))
+
+
+SUMMARY_RECONCILIATION_SQL = f"""
+WITH computed AS (
+    SELECT chemical, water_type, date_trunc('month', sample_date)::DATE AS month_start, metric,
+        count(value_std) AS n, count(DISTINCT site_id) AS n_sites, avg(is_nondetect::INTEGER) AS nd_frac,
+        if(metric = 'mean', avg(value_std), median(value_std)) AS value
+    FROM (SELECT *, unnest(['mean', 'median']) AS metric FROM ({LOAD_RESULTS_SQL}))
+    WHERE chemical IS NOT NULL AND water_type IS NOT NULL AND sample_date IS NOT NULL
+    GROUP BY 1, 2, 3, 4
+    HAVING n > 0
+), stated AS (
+    SELECT chemical, water_type, month_start, metric, count(*) AS copies, min(n) AS n, min(n_sites) AS n_sites,
+        min(nd_frac) AS nd_frac, min(if(metric = 'median', median_value, mean_value)) AS value
+    FROM ({LOAD_AGG_MONTH_SQL})
+    GROUP BY 1, 2, 3, 4
+), compared AS (
+    SELECT chemical, water_type, month_start, metric, coalesce(copies, 0) AS n_stated,
+        if(copies = 1, s.value, NULL) AS stated_value, c.value AS computed_value,
+        [name FOR name IN [
+            if(s.n = c.n, NULL, 'n'),
+            if(s.n_sites = c.n_sites, NULL, 'n_sites'),
+            if(abs(s.nd_frac - c.nd_frac) <= 1e-9 + 1e-6 * c.nd_frac, NULL, 'nd_frac'),
+            if(abs(s.value - c.value) <= 1e-9 + 1e-6 * abs(c.value), NULL, 'value')
+        ] IF name IS NOT NULL AND copies = 1 AND c.n IS NOT NULL] AS differing
+    FROM stated s FULL JOIN computed c USING (chemical, water_type, month_start, metric)
+)
+SELECT * EXCLUDE (differing),
+    CASE
+        WHEN n_stated > 1 THEN 'repeated'
+        WHEN n_stated = 0 THEN 'unstated'
+        WHEN computed_value IS NULL THEN 'unsupported'
+        WHEN differing <> [] THEN 'differs'
+        ELSE 'agrees'
+    END AS status,
+    differing
+FROM compared
+"""
