@@ -1,16 +1,18 @@
 """The command line: one subcommand per batch job, each printing the job's own account of what it did."""
 
 import argparse
+import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rillstat.operators.quality import row_counts
-from rillstat.plans.exports import repair_export_files
+from rillstat.plans.exports import publish_exports
 from rillstat.plans.preparation import prepare_outputs
 from rillstat.plans.quality import check_staged_files
 from rillstat.plans.reporting import build_reports, export_reports
+from rillstat.plans.screening import screen_downloads
 from rillstat.plans.warehouse import Warehouse, load_warehouse
 from rillstat.resampling.bootstrap import Bootstrap
 from rillstat.schemas import EXPORT_LAYOUTS
@@ -19,6 +21,11 @@ from rillstat.sources.delimited import COMMA, TAB
 from rillstat.sources.tables import write_table
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land the sound files among raw result downloads, and report those whose columns are shifted."""
+    return screen_downloads(spark, args.input, args.output)
+
+
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean raw CSV downloads and write sites, results, monthly summaries and seasonal tests as TSV."""
     return prepare_outputs(spark, args.input, args.output, Bootstrap(args.replicates, args.seed), args.date_format)
@@ -44,7 +51,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add headers to headerless exports and mend rows that a site name split."""
     delimiter = TAB if args.delimiter in ("tab", r"\t") else args.delimiter
-    return repair_export_files(spark, args.input, args.output, args.layout, delimiter, args.multiline)
+    return publish_exports(spark, args.input, args.output, args.layout, delimiter, args.multiline)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -54,9 +61,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run a ready-made report on a folder of Parquet tables and store its rows as Parquet."""
-    name = args.name.__name__
-    return row_counts({name: write_table(args.name(spark, args.input), args.output, name)})
+    """Run a ready-made report on a folder of Parquet tables and store its rows, and all else it writes."""
+    report, name = args.name, args.name.__name__
+    options = {"output_dir": args.output} if "output_dir" in inspect.signature(report).parameters else {}
+    return row_counts({name: write_table(report(spark, args.input, **options), args.output, name)})
 
 
 def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -70,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rillstat", description="Batch jobs for water monitoring data.")
     subcommands = parser.add_subparsers(required=True, metavar="job")
     jobs = {}
-    for job in (_prepare, _load, _check, _export, _repair, _run, _report):
+    for job in (_screen, _prepare, _load, _check, _export, _repair, _run, _report):
         jobs[job] = subcommands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, description=job.__doc__)
         jobs[job].add_argument("input", help="folder to read")
         jobs[job].add_argument("output", help="folder to write under")

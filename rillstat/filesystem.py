@@ -1,5 +1,8 @@
 """Small operations on any file system that Spark can reach."""
 
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -34,17 +37,44 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def list_files(spark: SparkSession, location: str) -> dict[str, int]:
+    """The size, by URI, of this file or of all in and below this folder. URIs are spelled as Spark's scans do."""
+    filesystem, path = _resolve(spark, location)
+    sizes, pending = {}, [path]
+    while pending:
+        for status in filesystem.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                sizes[status.getPath().toUri().toString().replace(":///", ":/")] = status.getLen()
+    return sizes
+
+
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of a file that ``list_files`` named."""
+    filesystem, path = _resolve(spark, unquote(uri))
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which appears at once or not at all; fails if it exists."""
     filesystem, path = _resolve(spark, location)
     filesystem.create(path, False).close()
 
 
-def create_folder(spark: SparkSession, location: str) -> str:
-    """Create the folder unless it exists, and return its absolute path."""
+def create_text_file(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text as a new file; fails if it exists."""
     filesystem, path = _resolve(spark, location)
-    filesystem.mkdirs(path)
-    return filesystem.makeQualified(path).toString()
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    filesystem, path = _resolve(spark, location)
+    if exists(spark, target) or not filesystem.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {location} to {target}")
 
 
 def claim_output(spark: SparkSession, location: str) -> None:

@@ -31,6 +31,16 @@ def staged_tables(spark: SparkSession, data_dir: str) -> dict[TypedTable, DataFr
     return {table: staged_table(spark, data_dir, table) for table in TYPED_TABLES}
 
 
+def as_staged(rows: DataFrame) -> DataFrame:
+    """Typed rows as the text that a staged file would hold, so that the load's rules apply to them alike."""
+    return rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns))
+
+
+def restaged_tables(spark: SparkSession, data_dir: str) -> dict[TypedTable, DataFrame]:
+    """The four typed tables of a folder, ``as_staged``."""
+    return {table: as_staged(spark.read.parquet(f"{data_dir}/{table.name}.parquet")) for table in TYPED_TABLES}
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of the headerless exports, with its file, layout and delimiter."""
     return _read(spark, data_dir, "export_lines", EXPORT_LINE_SCHEMA)

@@ -37,3 +37,18 @@ def test_a_ready_made_report_is_run_by_name(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table_counts.parquet")).count() == 4
     with pytest.raises(SystemExit):
         main(["report", data_dir, str(tmp_path), "--name", "quality.no_such_report"])
+
+
+@pytest.mark.parametrize(
+    ("name", "outputs"),
+    [
+        ("quality.qa_report", "qa_top_orphans qa_duplicate_keys qa_date_range qa_unit_counts qa_nondetect_[rc]*"),
+        ("warehouse.warehouse_refresh_quarantine", "results.parquet quarantine/results.parquet"),
+        ("audits.cleaning_funnel", "dropped_results.parquet"),
+        ("monthly.approx_site_counts", "site_sketches.parquet"),
+        ("places.site_cluster_sample", "sample_results.parquet"),
+    ],
+)
+def test_a_report_leaves_all_that_it_writes_in_the_output_folder(data_root, tmp_path, name, outputs):
+    assert main(["report", f"{data_root}/sf0.001", str(tmp_path), "--name", name]) == 0
+    assert all(list(tmp_path.glob(f"{output}/part-*")) for output in outputs.split())

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from rillstat.distributed import scratch
 from rillstat.functions.fields import split_fields
 from rillstat.schemas import RAW_RESULT_COLUMNS
-from rillstat.sources import delimited, store
-from rillstat.sources.buckets import BucketedTable
-from rillstat.sources.records import read_records
+from rillstat.sources import delimited, records, store
+from rillstat.sources.lines import TextFiles
 from rillstat.sources.store import StoredTable
 from tests.builders import raw_result, read_csv_folder, write_csv
 from tests.comparison import assert_same_rows
@@ -21,15 +20,13 @@ from tests.comparison import assert_same_rows
 EXTRA_COLUMNS = [{"Some.Other/Column": "x"}, {"": "unnamed", "note": "once", "NOTE": "twice"}]
 
 
-@pytest.fixture(params=["by file", "in blocks"])
-def either_reader(request, monkeypatch, configure):
-    if request.param == "in blocks":
-        monkeypatch.setattr(delimited, "SINGLE_TASK_BYTES", 0)
-        monkeypatch.setattr(delimited, "SINGLE_TASK_SHARES", 0)
+@pytest.fixture(params=["whole files", "small blocks"])
+def any_block_size(request, configure):
+    if request.param == "small blocks":
         configure({"spark.sql.files.maxPartitionBytes": "3000"})
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_block_size")
 @pytest.mark.parametrize("delimiter", [",", "\t"])
 def test_any_text_survives_a_round_trip(spark, tmp_path, delimiter):
     dice, pieces = Random(8), [*',\t"\\\n\r #aé😀\ufeff\u2028', '""', "\r\n"]
@@ -37,12 +34,12 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, delimiter):
     rows += [(None, None, None), ("x" * 100_000, " ", "NULL")]
     delimited.write_delimited(spark.createDataFrame(rows, "a string, b string, c string"), str(tmp_path), delimiter)
 
-    assert_same_rows(delimited.read_by_header(spark, str(tmp_path), delimiter), rows)
+    assert_same_rows(delimited.read_back(spark, str(tmp_path), delimiter), rows)
     assert_same_rows(delimited.read_by_position(spark, str(tmp_path), ["x", "y", "z"], delimiter), rows)
     assert_same_rows([[text or None for text in row.values()] for row in read_csv_folder(tmp_path, delimiter)], rows)
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_block_size")
 @pytest.mark.parametrize("extra", EXTRA_COLUMNS)
 def test_downloads_bind_by_portal_header_in_any_order(spark, tmp_path, extra):
     raw = raw_result(limit="0.1")
@@ -68,12 +65,12 @@ def test_unusable_downloads_fail_clearly(spark, tmp_path, content, message):
         delimited.read_download(spark, str(tmp_path / "download.csv"), RAW_RESULT_COLUMNS)
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_block_size")
 @pytest.mark.parametrize("extra", EXTRA_COLUMNS)
 def test_parts_with_different_headers_are_never_mixed_up(spark, tmp_path, extra):
     write_csv(tmp_path / "one.csv", [raw_result() | extra])
     write_csv(tmp_path / "two.csv", [dict(reversed(raw_result().items())) | extra])
-    with pytest.raises(Exception, match="header does not conform|differ in their header"):
+    with pytest.raises(delimited.InputError, match="differ in their header"):
         delimited.read_download(spark, str(tmp_path), RAW_RESULT_COLUMNS).collect()
 
 
@@ -84,27 +81,55 @@ def test_a_folder_that_is_not_an_earlier_output_is_never_overwritten(spark, tmp_
     assert (tmp_path / "results/precious.csv").exists()
 
 
-def test_a_bucketed_table_reopens_with_its_buckets_and_groups_without_a_shuffle(spark, tmp_path, capsys):
-    path = str(tmp_path / "it's here")
-    table = BucketedTable(spark, path, "id bigint", "id", buckets=3)
-    table.append(spark.range(10))
-    spark.sql(f"DROP TABLE {table.name}")
+# Made-up bytes with all that two ways of reading could disagree on.
+HAND_WRITTEN = [
+    ('"Big" Creek,6" pipe', ("Big Creek", '6" pipe')),
+    ('"l1\r\nl2","l1\nl2\rl3"', ("l1\r\nl2", "l1\nl2\rl3")),
+    (' "late","say ""hi""\r\n\r\n"', (' "late"', 'say "hi"\r\n\r\n')),
+    ("short", ("short", None)),
+    *[("plain,\\", ("plain", "\\"))] * 12,
+]
 
-    reopened = BucketedTable(spark, path, "id bigint", "id", buckets=5)
-    reopened.append(spark.range(10))
-    counts = reopened.read().groupBy("id").count()
-    counts.explain()
-    assert reopened.buckets == 3 and "Exchange" not in capsys.readouterr().out
-    assert_same_rows(counts, [(number, 2) for number in range(10)])
+
+@pytest.mark.usefixtures("any_block_size")
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_values_are_the_same_for_any_line_ending_and_block_size(spark, tmp_path, ending):
+    lines, rows = zip(*HAND_WRITTEN * 40)
+    (tmp_path / "_one.csv").write_bytes(ending.join(["a,b", "", *lines]).encode())
+    assert_same_rows(delimited.read_by_position(spark, str(tmp_path), ["a", "b"]), rows)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_spread_over_tasks(spark, tmp_path, configure, ending):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "large.csv").write_bytes(f"a,b{ending}".encode() * 1000)
+    assert TextFiles(spark, str(tmp_path)).ended_lines().select("line_id.block").distinct().count() >= 4
+
+
+@pytest.mark.parametrize(
+    ("damage", "message"),
+    [
+        ('1,"never closed', "has an unclosed quote"),
+        ("1,2,", "has a record of 3 fields where 2 are expected"),
+        ('1,"' + "stray\n" * 50 + '"', "has an overlong quoted field"),
+    ],
+    ids=["unclosed", "surplus", "overlong"],
+)
+def test_shifted_columns_fail_clearly(spark, tmp_path, monkeypatch, damage, message):
+    monkeypatch.setattr(records, "MAX_RECORD_BYTES", 200)
+    (tmp_path / "damaged.csv").write_text(f"a,b\n1,2\n{damage}\n3,4\n")
+    with pytest.raises(delimited.InputError, match=f"damaged.csv {message}"):
+        delimited.read_by_position(spark, str(tmp_path), ["a", "b"])
 
 
 def test_records_are_found_across_blocks_despite_stray_quotes(spark, tmp_path, configure, like_a_cluster):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     dice = Random(2)
     noise = ["".join(dice.choices(['"', '"', ",", "a", "\n"], k=8000)) for _ in range(2)]
-    text = '"' + "a field over several blocks\n" * 150 + '"\n' + ("b" * 2500).join(noise) + "end"
+    text = '"' + "a field over several blocks\n" * 150 + '"\n' + ("b" * 2500).join(noise) + 'end"'
     (tmp_path / "noise.csv").write_text(text)
-    found = read_records(spark, str(tmp_path), ",").orderBy("line_id").select(split_fields(F.col("line_text"), ","))
+    found = records.read_records(TextFiles(spark, str(tmp_path)), ",").orderBy("line_id")
+    found = found.select(split_fields(F.col("line_text"), ","))
     assert [row[0] for row in found.collect()] == [fields or [""] for fields in csv.reader(io.StringIO(text))]
 
 
@@ -149,6 +174,14 @@ class TestStoredTable:
             assert_same_rows(table(key=["id"]).read(), expected.items())
         assert len(table().unused_folders()) == 4 and table().has("change 0")
 
+    def test_appended_folders_are_merged_without_rewriting_the_oldest_each_time(self, table, spark, monkeypatch):
+        monkeypatch.setattr(store, "MAX_CHANGE_SETS", 3)
+        for number in range(12):
+            table().add(spark.sql(f"SELECT 'a' AS id, {number} AS value"), f"batch {number}")
+        assert_same_rows(table().read(), [("a", number) for number in range(12)])
+        assert 1 < len({path.rpartition("/")[0] for path in table().read().inputFiles()}) <= 4
+        assert table().has("batch 0")
+
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (path,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()

@@ -4,6 +4,7 @@ import pytest
 
 from rillstat.plans import reporting
 from rillstat.plans.preparation import land_downloads, prepare_outputs
+from rillstat.plans.screening import screen_downloads
 from rillstat.resampling.bootstrap import Bootstrap
 from rillstat.schemas import TYPED_TABLES
 from rillstat.sources.delimited import InputError
@@ -61,7 +62,7 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(reporting, "check_staged_files", stop)
+        patch.setattr(reporting, "check_staged_tables", stop)
         run("monday")
     assert run("monday") == ["quality", "export"]
     assert run("monday") == []
@@ -84,7 +85,33 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
 
 
 def test_a_later_run_voids_the_progress_of_an_earlier_one(spark, tmp_path, monkeypatch):
-    for stage in ("prepare_outputs", "load_warehouse", "check_staged_files", "export_reports"):
+    for stage in ("prepare_outputs", "restaged_tables", "check_staged_tables", "export_reports"):
         monkeypatch.setattr(reporting, stage, lambda *_, **__: None)
+    monkeypatch.setattr(reporting.Warehouse, "refresh_with_quarantine", lambda *_: None)
     stages_run = [len(reporting.build_reports(spark, "unused", str(tmp_path), run_id)) for run_id in "aaba"]
     assert stages_run == [4, 0, 4, 4]
+
+
+def test_screening_lands_only_the_sound_files(spark, tmp_path):
+    row = {"ResultIdentifier": "r", "MonitoringLocationIdentifier": "A", "ActivityStartDate": "NA"}
+    row |= {"ResultMeasureValue": "1", "detection_limit_measure_value": "", "ResultCommentText": "a\r\nb"}
+    inbox, out = tmp_path / "in", tmp_path / "out"
+    write_csv(inbox / "nitrate_results/sound.csv", [row] * 2, line_end="\r\n")
+    write_csv(inbox / "nitrate_results/_reordered.csv", [dict(reversed(row.items()))])
+    (inbox / "nitrate_results/shifted.csv").write_text(",".join(row) + "\nr,A,,1,,fine\nr,A,,1,200,,late,\n")
+    (inbox / "nitrate_results/empty.csv").touch()
+    write_csv(inbox / "ortho_results.csv", [{"ResultIdentifier": "r"}])
+    assert_same_rows(
+        screen_downloads(spark, str(inbox), str(out)).selectExpr("* EXCEPT (problem)", "left(problem, 8)"),
+        [
+            ("nitrate", "sound.csv", 2, 0, 6, "landed", 2, 14, None),
+            ("nitrate", "_reordered.csv", 1, 0, 6, "landed", 1, 7, None),
+            ("nitrate", "shifted.csv", 2, 1, 8, "refused", 0, 0, "has a re"),
+            ("nitrate", "empty.csv", 0, 0, 0, "refused", 0, 0, "is empty"),
+            ("ortho", "ortho_results.csv", 1, 0, 1, "refused", 0, 0, "lacks re"),
+        ],
+    )
+    overlong = spark.read.parquet(str(out / "overlong_records.parquet")).select("file_name", "n_fields", "n_expected")
+    assert overlong.collect() == [("shifted.csv", 8, 6)]
+    landed = spark.read.parquet(str(out / "landed_results.parquet")).select("result_identifier", "result_comment_text")
+    assert landed.collect() == [("r", "a\r\nb")] * 3

@@ -2,11 +2,14 @@
 
 from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from rillstat.plans.warehouse import Warehouse, load_warehouse
 from rillstat.queries.quality import qa_report
 from rillstat.schemas import AGG_MONTH, RESULTS, SITES, TYPED_TABLES
+from rillstat.sources import published
 from tests.builders import read_csv_folder, write_csv
 from tests.comparison import assert_same_rows
 
@@ -81,3 +84,35 @@ def test_quality_reports_are_written_in_reading_order(spark, awkward_dir, tmp_pa
     for name, order in orders.items():
         rows = read_csv_folder(tmp_path / name)
         assert len(rows) > 5 and rows == sorted(rows, key=order)
+
+
+def test_every_reader_sees_only_the_latest_of_two_loads(spark, tmp_path):
+    root = tmp_path / "warehouse"
+    for content, expected in ((SOUND, [("r1", "A")]), (FLAWED, [("r2", "B")])):
+        load_warehouse(spark, stage(tmp_path / "in", content), str(root), quarantine=True)
+        later_session, other_tool = spark.newSession(), duckdb.connect()
+        assert len(Warehouse(later_session, str(root)).open()) == 6
+        for table in TYPED_TABLES:
+            other_tool.register(table.name, pq.read_table(root / f"{table.name}.parquet"))
+        other_tool.execute((root / "views.sql").read_text())
+        query = "SELECT result_id, site_id FROM v_results_enriched"
+        assert spark.sql(query).collect() == later_session.sql(query).collect() == expected
+        assert other_tool.sql(query).fetchall() == expected
+    assert spark.table("v_monthly_summary").isEmpty()
+
+
+def test_a_load_that_stops_between_its_renames_loses_nothing(spark, tmp_path, monkeypatch):
+    table, rename = published.PublishedTable(spark, str(tmp_path), "numbers", "id bigint"), published.rename
+    table.replace(spark.range(1))
+
+    def stop_before_the_second(session, source, target):
+        if target == table.path:
+            raise KeyboardInterrupt
+        rename(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(published, "rename", stop_before_the_second)
+        table.replace(spark.range(2))
+    assert table.read().count() == 1
+    table.replace(spark.range(3))
+    assert len(pq.read_table(table.path)) == 3
