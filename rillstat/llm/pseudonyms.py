@@ -133,17 +133,28 @@ def _within(values: Column, lowest: Column, counts: Column, cipher: Feistel, *tw
 
 
 def _phone(value: Column, cipher: Feistel) -> Column:
-    """North American area and exchange codes start with 2 to 9. Elsewhere three digits stay, for the country."""
-    lowest = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+    """Outside North America, three digits stay for the country.
+
+    Within it, area and exchange codes start with 2 to 9. A number that breaks this rule counts only
+    if a plus or brackets show that it is meant as a phone number, and its pseudonym breaks it too.
+    """
+
+    def american(national: Column) -> Column:
+        def by_digit(issued: int, unissued: int, elsewhere: int) -> Column:
+            return F.transform(
+                national,
+                lambda digit, at: F.when(~at.isin(0, 3), elsewhere).when(digit > 1, issued).otherwise(unissued),
+            )
+
+        valid = value.rlike("[+(]") | ((national[0] > 1) & (national[3] > 1))
+        return F.when(valid, _within(national, by_digit(2, 0, 0), by_digit(8, 2, 10), cipher, "phone"))
 
     def run(digits: Column) -> Column:
-        prefix, national = F.slice(digits, 1, F.size(digits) - 10), F.slice(digits, -10, 10)
-        counts = F.lit([10 - low for low in lowest])
-        american = F.concat(prefix, _within(national, F.lit(lowest), counts, cipher, "phone"))
         country, rest = F.slice(digits, 1, 3), F.slice(digits, 4, 12)
         tens = F.array_repeat(F.lit(10), F.size(rest))
         foreign = F.concat(country, cipher.permute(rest, tens, "phone", country.cast("array<string>")))
-        other = F.when(value.rlike(r"^\+[2-9]"), foreign).when((national[0] >= 2) & (national[3] >= 2), american)
+        domestic = F.concat(F.slice(digits, 1, F.size(digits) - 10), let(F.slice(digits, -10, 10), american))
+        other = F.when(value.rlike(r"^\+[2-9]"), foreign).otherwise(domestic)
         return let(other, lambda row: F.when(row.isNotNull(), replace_matches(value, _DIGIT, row)))
 
     return let(_numbers(value, _DIGIT), run)
