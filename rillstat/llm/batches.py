@@ -18,6 +18,8 @@ ship_with_tasks(__name__)
 
 # A task's working arrays are some twenty times as large as the text that it has in hand.
 BATCH_BYTES = 8 * 2**20
+# Spark cannot track much wider shuffles. Beyond this a task takes more groups, one after the other.
+MOST_TASKS = 2**17
 
 
 @dataclass

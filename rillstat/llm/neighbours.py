@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillstat.llm.batches import offsets_of, ranges
+from rillstat.llm.batches import MOST_TASKS, offsets_of, ranges
 from rillstat.llm.exact_search import to_sparse, top_inner_products
 from rillstat.llm.expressions import let, sum_over
 from rillstat.llm.small_world import NO_NODE, SmallWorld
@@ -116,7 +116,7 @@ def build_index(
     if degree < 2:
         raise ValueError("a node needs at least two links")
     rows, shards = deal(_usable(vectors), "shard", F.size("vector"), shard_values, FEWEST_SHARDS)
-    by_shard = rows.repartitionById(shards, "shard").groupBy("shard")
+    by_shard = rows.repartitionById(min(shards, MOST_TASKS), "shard").groupBy("shard")
     return by_shard.applyInArrow(lambda shard: _build_shard(degree, beam, seed, shard), INDEX_SCHEMA)
 
 

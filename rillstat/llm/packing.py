@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rillstat.distributed.groups import split_by_size
 from rillstat.distributed.scratch import materialize
-from rillstat.llm.batches import map_texts, offsets_of, ranges, share
+from rillstat.llm.batches import MOST_TASKS, map_texts, offsets_of, ranges, share
 from rillstat.llm.bin_completion import complete_bins
 from rillstat.llm.bpe import BytePairTokenizer
 from rillstat.session import ship_with_tasks
@@ -99,7 +99,7 @@ def place_pieces(
 
     schema = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes) + ", sequence_id long, offset long"
     dealt = keyed.select(*pieces.columns, F.pmod("row", F.lit(shards)).alias("shard"))
-    return dealt.repartition(2 * shards, "shard").groupBy("shard").applyInArrow(pack, schema)
+    return dealt.repartition(min(2 * shards, MOST_TASKS), "shard").groupBy("shard").applyInArrow(pack, schema)
 
 
 def pack_documents(

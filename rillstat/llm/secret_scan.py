@@ -13,6 +13,7 @@ from rillstat.llm.batches import whole_text
 from rillstat.llm.expressions import let, located_matches, running
 from rillstat.llm.randomness import battery, discoveries, ordinary_chance
 
+# A value given to a telling name, a cloud access key id, and a long hexadecimal string.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_LENGTH = 8
 ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
@@ -63,9 +64,8 @@ def secret_spans(text: Column, min_length: int = MIN_RANDOM_LENGTH, rate: float
     def keyed(found: Column, rank: int) -> Column:
         """Sorted by these keys, a span follows all that contain it."""
         return F.transform(
-            found, lambda one: F.struct(
-                one["start"].alias("start"), (-one["end"]).alias("back"), F.lit(rank).alias("rank")
-            )
+            found,
+            lambda one: F.struct(one["start"].alias("start"), (-one["end"]).alias("back"), F.lit(rank).alias("rank")),
         )
 
     def uncovered(spans: Column) -> Column:
@@ -91,7 +91,7 @@ def scan_secrets(docs: DataFrame, min_length: int = MIN_RANDOM_LENGTH, rate: flo
 
     Matches of one pattern never overlap, but those of different kinds may, and all stay; a random
     run inside another span adds nothing. Spans that start together come in the order of ``KINDS``.
-    A null or empty text has none. Null and repeated ids pass through, and an empty table gives an
-    empty result.
+    An assignment's span runs from its name to the end of its value. A null or empty text has no
+    secrets. Null and repeated ids pass through, and an empty table gives an empty result.
     """
     return docs.select("doc_id", let(whole_text(), lambda text: secret_spans(text, min_length, rate)).alias("secrets"))
