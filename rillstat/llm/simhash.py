@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from rillstat.distributed.components import connected_components
 from rillstat.distributed.joins import lookup
 from rillstat.distributed.scratch import broadcast_if_small, materialize, materialize_for_join
-from rillstat.llm.batches import whole_text
+from rillstat.llm.batches import MOST_TASKS, whole_text
 from rillstat.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,6 +34,7 @@ _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _VARIANTS_AT_ONCE = 2**21
 _VARIANTS_PER_BUCKET = 2**18
+_BUCKETS_PER_TASK = 16
 # An odd multiplier that spreads values which differ in few bits (Fibonacci hashing).
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,16 +129,16 @@ def _emit_variants(ball: HalfBall, buckets: int, batches: Iterator[pa.RecordBatc
             used, first = np.unique(bucket[order], return_index=True)
             bounds = np.append(first, len(order))
             packed = {"variants": _packed(variants[order], bounds), "patterns": _packed(patterns[order], bounds)}
-            yield pa.record_batch({"bucket": used.astype(np.int64), **packed})
+            yield pa.record_batch({"bucket": used.astype(np.int32), **packed})
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a, b`` that connect all values of a stored, unique ``fingerprint`` column that are in range."""
     ball = HalfBall(max_distance)
     variants = distinct.count() * (len(ball.masks) + ball.short) // 2
-    buckets = min(variants // _VARIANTS_PER_BUCKET + 1, 2**32)
+    buckets = min(variants // _VARIANTS_PER_BUCKET + 1, 2**31 - 1)
     # The fingerprints are tiny next to their variants, so their own size would give too few tasks.
-    tasks = max(min(distinct.sparkSession.sparkContext.defaultParallelism, buckets), buckets // 32)
+    tasks = min(buckets // _BUCKETS_PER_TASK + 1, MOST_TASKS)
 
     def collide(rows: pa.Table) -> pa.Table:
         found, patterns = (b"".join(rows[name].to_pylist()) for name in ("variants", "patterns"))
@@ -145,8 +146,8 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     spread = distinct.select("fingerprint").repartition(tasks)
-    emitted = spread.mapInArrow(partial(_emit_variants, ball, buckets), "bucket long, variants binary, patterns binary")
-    return emitted.repartition(2 * tasks, "bucket").groupBy("bucket").applyInArrow(collide, "a long, b long")
+    emitted = spread.mapInArrow(partial(_emit_variants, ball, buckets), "bucket int, variants binary, patterns binary")
+    return emitted.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(collide, "a long, b long")
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
