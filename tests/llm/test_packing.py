@@ -49,9 +49,8 @@ def test_a_finished_search_is_optimal_and_a_stopped_one_whole(lengths, few_steps
     finished, stopped = complete_bins(lengths, 30, 10**9), complete_bins(lengths, 30, few_steps)
     assert_packs(finished, lengths, 30)
     assert_packs(stopped, lengths, 30)
-    assert fewest_bins(lengths, 30) <= len(finished) == optimum(lengths, 30) <= len(stopped) <= len(
-        best_fit(lengths, 30)
-    )
+    assert fewest_bins(lengths, 30) <= len(finished) == optimum(lengths, 30)
+    assert len(finished) <= len(stopped) <= len(best_fit(lengths, 30))
 
 
 def test_every_token_of_odd_rows_has_one_place(spark, tokenizer, library_tokenizer):

@@ -56,9 +56,8 @@ def test_exact_report_rounds_down_and_survives_odd_vectors(spark, tmp_path):
 def test_exact_report_matches_its_sql(spark, data_dir):
     database = duckdb.connect()
     database.read_parquet(f"{data_dir}/embeddings.parquet").create_view("embeddings")
-    assert rows_of(queries.exact_top_products(spark, data_dir)) == sorted(
-        database.sql(queries.EXACT_TOP_PRODUCTS_SQL).fetchall()
-    )
+    expected = database.sql(queries.EXACT_TOP_PRODUCTS_SQL).fetchall()
+    assert rows_of(queries.exact_top_products(spark, data_dir)) == sorted(expected)
 
 
 def test_graph_recall_holds_beside_a_crowd_of_near_copies():
