@@ -59,9 +59,8 @@ def test_site_rolling_year(run):
 
 def test_site_outliers(run):
     values = [1, 1, 1, 1, 2, 2, 3, 3, 3, 3, 12, 12.5]
-    rows = measured("A", SUMMER, *values) + measured("few", SUMMER, *values[1:]) + measured(
-        "flat", SUMMER, *[1] * 11, 99
-    )
+    rows = measured("A", SUMMER, *values) + measured("few", SUMMER, *values[1:])
+    rows += measured("flat", SUMMER, *[1] * 11, 99)
     assert_same_rows(run(series.site_outliers, rows), [("r12.5", "A", "nitrate", JULY, "mg/l as N", 12.5, 2.0, 1.0)])
 
 
