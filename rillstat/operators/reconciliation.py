@@ -43,5 +43,5 @@ def reconcile_summary(results: DataFrame, summary: DataFrame) -> DataFrame:
         .when(F.size(differing) > 0, "differs")
         .otherwise("agrees")
     )
-    verdict = F.col("value").alias("computed_value"), status.alias("status"), differing.alias("differing")
-    return stated.join(computed, key, "full").fillna(0, ["n_stated"]).select(*key, n_stated, "stated_value", *verdict)
+    outcome = F.col("value").alias("computed_value"), status.alias("status"), differing.alias("differing")
+    return stated.join(computed, key, "full").fillna(0, ["n_stated"]).select(*key, n_stated, "stated_value", *outcome)
