@@ -1,6 +1,7 @@
 """Column expressions for working on all matches in a text without leaving its row."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -55,3 +56,67 @@ def replace_matches(text: Column, pattern: str, replacements: Column) -> Column:
     """The text with its n-th match replaced by the n-th replacement."""
     filled = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new.cast("string")))
     return F.array_join(filled, "")
+
+
+def leftmost_disjoint(spans: Column) -> Column:
+    """Of structs with a rising ``start`` and an ``end``: the first, the next that does not overlap it, and so on.
+
+    Each span points to that successor. Squaring the pointers doubles the known path, so this takes n log n steps.
+    """
+
+    def choose(given: Column) -> Column:
+        def successor(span: Column, place: Column) -> Column:
+            near = F.slice(given, place + 1, span["end"] - span["start"])
+            return place + F.size(F.filter(near, lambda other: other["start"] < span["end"]))
+
+        def doubled(state: Column, _: Column) -> Column:
+            further, squared = (F.transform(state[name], lambda at: state["jump"][at]) for name in ("path", "jump"))
+            return F.struct(F.concat(state["path"], further).alias("path"), squared.alias("jump"))
+
+        count = F.size(given)
+        first = F.struct(F.lit([0]).alias("path"), F.array_append(F.transform(given, successor), count).alias("jump"))
+        path = F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(count + 1))), first, doubled)["path"]
+        return F.transform(F.filter(path, lambda at: at < count), lambda at: given[at])
+
+    return let(spans, choose)
+
+
+def rewrite_accepted(text: Column, pattern: str, judge: Callable[[Column], Column]) -> Column:
+    """A struct of the rewritten ``text`` and the ``verdicts`` that took effect; null if none did.
+
+    ``judge`` sees the match at every place where there is one, so a match that it refuses hides no
+    other. It gives null, or a struct with the ``old`` leading part to replace and its ``new`` text.
+    Of accepted parts that overlap, the leftmost is replaced. The pattern may have no capturing group.
+    """
+    # Consuming one character only lets the next match start within this one.
+    anywhere = f"(?=({pattern}))(?s:.)"
+
+    def rewrite(found: Column) -> Column:
+        initials = F.array_prepend(F.transform(found, lambda match: F.left(match, F.lit(1))), "")
+        pieces = F.zip_with(initials, F.split(text, anywhere), lambda initial, rest: F.concat(initial, rest))
+        return F.when(F.size(found) > 0, let(pieces, lambda cut: let(accepted(found, cut), partial(_spliced, cut))))
+
+    def accepted(found: Column, pieces: Column) -> Column:
+        def placed(starts: Column) -> Column:
+            def span(verdict: Column, at: Column) -> Column:
+                end = (starts[at] + F.length(verdict["old"])).alias("end")
+                return F.struct(verdict.alias("verdict"), (at + 1).alias("piece"), starts[at].alias("start"), end)
+
+            return F.filter(F.transform(F.transform(found, judge), span), lambda one: one["verdict"].isNotNull())
+
+        lengths = F.transform(pieces, lambda piece: F.length(piece))
+        return leftmost_disjoint(let(running(lengths, lambda a, b: a + b), placed))
+
+    return let(F.regexp_extract_all(text, F.lit(anywhere), 1), rewrite)
+
+
+def _spliced(pieces: Column, spans: Column) -> Column:
+    """Join the pieces, with each span's new text in place of the old one that starts at its ``piece``."""
+
+    def up_to_next(span: Column, place: Column) -> Column:
+        stop = F.coalesce(F.get(spans, place + 1)["piece"], F.size(pieces))
+        stretch = F.array_join(F.slice(pieces, span["piece"] + 1, stop - span["piece"]), "")
+        return F.concat(span["verdict"]["new"], F.substr(stretch, span["end"] - span["start"] + 1))
+
+    text = F.concat_ws("", F.slice(pieces, 1, spans[0]["piece"]), F.transform(spans, up_to_next))
+    return F.when(F.size(spans) > 0, F.struct(text.alias("text"), spans["verdict"].alias("verdicts")))

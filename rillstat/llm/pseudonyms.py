@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillstat.llm.expressions import let, matches, replace_matches, sum_over
+from rillstat.llm.expressions import let, matches, replace_matches, rewrite_accepted, sum_over
 
 ROUNDS = 10
 FIRST_DAY = "1900-01-01"
@@ -177,15 +177,16 @@ def _date(value: Column, cipher: Feistel) -> Column:
     rows, columns = _DAY_RADICES
 
     def run(parts: Column) -> Column:
-        day_first = value.contains(".") | (parts[0] > 12)
+        year_first, day_first = value.rlike(r"^\d{4}"), value.contains(".") | (parts[0] > 12)
         layout = (
             F.when(value.contains("-"), "%1$04d-%2$02d-%3$02d")
+            .when(year_first, "%1$04d/%2$02d/%3$02d")
             .when(value.contains("."), "%3$02d.%2$02d.%1$04d")
             .when(day_first, "%3$02d/%2$02d/%1$04d")
             .otherwise("%2$02d/%3$02d/%1$04d")
         )
         layout = F.when(F.length(value) == 10, layout).otherwise(F.replace(layout, F.lit("02d"), F.lit("d")))
-        fields = F.when(value.contains("-"), parts).when(day_first, F.reverse(parts))
+        fields = F.when(year_first, parts).when(day_first, F.reverse(parts))
         fields = fields.otherwise(F.array(parts[2], parts[0], parts[1]))
         read = F.format_string("%04d-%d-%d", fields[0], fields[1], fields[2]).try_cast("date")
 
@@ -203,26 +204,57 @@ def _date(value: Column, cipher: Feistel) -> Column:
     return let(_numbers(value, _NUMBER), run)
 
 
+def _leading_groups(match: Column) -> Column:
+    """A match up to the end of each of its groups, shortest first, since the last may be a word or number beside it."""
+
+    def run(groups: Column) -> Column:
+        return F.transform(groups, lambda _, place: F.array_join(F.slice(groups, 1, place + 1), ""))
+
+    return let(F.split(match, "(?=[ -])"), run)
+
+
 @dataclass(frozen=True)
 class Kind:
-    """What a kind of value looks like, and its pseudonym, which is null for a value that fails validation."""
+    """What a kind of value looks like, and its pseudonym, which is null for a value that fails validation.
+
+    ``readings`` gives the leading parts of a match that may be the value, the likeliest first.
+    """
 
     name: str
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    readings: Callable[[Column], Column] = F.array
+
+    def fits(self, value: Column) -> Column:
+        return value.rlike(f"^(?:{self.pattern})$")
+
+    def judge(self, match: Column, cipher: Feistel) -> Column:
+        """``kind, old, new`` for the first valid reading of a match; null if it has none or is of another kind."""
+
+        def verdict(value: Column) -> Column:
+            new = self.pseudonym(value, cipher).alias("new")
+            return F.struct(F.lit(self.name).alias("kind"), value.alias("old"), new)
+
+        verdicts = F.transform(F.filter(self.readings(match), self.fits), verdict)
+        return F.when(self.fits(match), F.get(F.filter(verdicts, lambda one: one["new"].isNotNull()), 0))
 
 
 _END = f"(?!{_SYMBOL})"
+_EMAIL = r"[\w.%+À-ɏ-]{1,64}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+_IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?=(?: ?[A-Z0-9]){11})(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
+# In groups of four, cards of 13, 14, 15 and 19 digits end in a shorter group.
+_UNEVEN_CARD = r"[3-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}|3\d{3}(?:[ -]\d{4}){2}[ -]\d{2,3}|4\d{3}(?:[ -]\d{4}){2}[ -]\d"
+_USUAL_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
-_FOREIGN_PHONE = r"\+[2-9](?:[ -]?\d){7,14}(?![./-]\d)"
+_FOREIGN_PHONE = r"\+[2-9](?:(?:[ -]| ?\((?=\d{1,4}\) ?\d)|(?<=\(\d{1,4})\) ?)?\d){7,14}(?![./-]\d)"
 KINDS = (
-    Kind("email", r"[\w.%+À-ɏ-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)" + _END, _iban),
-    Kind("card", r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _END, _card),
+    Kind("email", _EMAIL, _email),
+    Kind("iban", _IBAN + _END, _iban, lambda match: F.reverse(_leading_groups(match))),
+    Kind("card", rf"(?<!\d\.)(?:{_UNEVEN_CARD}|{_USUAL_CARD}){_END}", _card, _leading_groups),
     Kind("ssn", r"\d{3}-\d\d-\d{4}" + _END, _social_security),
     Kind("phone", f"(?:{_AMERICAN_PHONE}|{_FOREIGN_PHONE}){_END}", _phone),
     Kind("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)" + _END, _ipv4),
-    Kind("date", r"(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?!\d)", _date),
+    Kind("date", r"(?:\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?!\d)", _date),
 )
 KIND_NAMES = tuple(kind.name for kind in KINDS)
 
@@ -234,31 +266,24 @@ def pseudonymized(text: Column, key: str, kinds: Sequence[str] = KIND_NAMES) ->
     cipher, chosen = Feistel(key), [kind for kind in KINDS if kind.name in kinds]
     pattern = f"(?<!{_SYMBOL})(?:{'|'.join(kind.pattern for kind in chosen)})"
 
-    def judge(value: Column) -> Column:
-        def as_kind(kind: Kind) -> Column:
-            judged = F.struct(
-                F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("new"), value.alias("old")
-            )
-            return F.when(value.rlike(f"^(?:{kind.pattern})$"), judged)
-
-        return F.coalesce(*map(as_kind, chosen))
+    def judge(match: Column) -> Column:
+        return F.coalesce(*(kind.judge(match, cipher) for kind in chosen))
 
-    def rewrite(found: Column) -> Column:
-        new_text = replace_matches(text, pattern, F.transform(found, lambda one: F.coalesce(one["new"], one["old"])))
-        replaced = F.filter(found, lambda one: one["new"].isNotNull())["kind"]
-        return F.when(F.size(replaced) > 0, F.struct(new_text.alias("text"), replaced.alias("kinds")))
+    def summary(rewritten: Column) -> Column:
+        replaced = F.coalesce(rewritten["verdicts"]["kind"], F.array().cast("array<string>"))
+        return F.struct(F.coalesce(rewritten["text"], text).alias("text"), replaced.alias("kinds"))
 
     # Every kind has a digit or an at sign, and looking for those is far cheaper than the whole pattern.
-    rewritten = F.when(text.rlike("[0-9@]"), let(F.transform(matches(text, pattern), judge), rewrite))
-    return F.coalesce(rewritten, F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds")))
+    return let(F.when(text.rlike("[0-9@]"), rewrite_accepted(text, pattern, judge)), summary)
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = KIND_NAMES) -> DataFrame:
     """The same rows and columns, with pseudonyms for all valid values in the whole ``text``, however long.
 
-    Null and empty texts stay so, as does anything that fails validation. Of overlapping matches the
-    leftmost counts, and at one place the kind listed first. Repeated rows stay equal, and an empty
-    table gives an empty result. A hash of ``key`` is part of the query plan and is enough to undo
-    the pseudonyms, so guard plans and event logs like the key itself.
+    Null and empty texts stay so. A match that fails validation stays too, but hides no valid value
+    that overlaps it. Of overlapping valid values the leftmost counts, and at one place the kind
+    listed first. Repeated rows stay equal, and an empty table gives an empty result. A hash of
+    ``key`` is part of the query plan and is enough to undo the pseudonyms, so guard plans and event
+    logs like the key itself.
     """
     return docs.withColumn("text", pseudonymized(F.col("text"), key, kinds)["text"])
