@@ -3,7 +3,7 @@
 The method follows Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language
 Identification", VarDial 2016. A word that any language knows scores its log frequency in each. Any
 other word scores the mean over its known n-grams of the greatest length that has any. A text's
-score is the mean over all of its words.
+score is the mean over those words; a word without a known letter speaks for no language at all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -51,8 +51,8 @@ def _words_of(texts: pa.Array) -> tuple[Parts, Parts]:
 
 
 def _ngrams(words: pa.Array, order: int) -> Parts:
-    """The character n-grams of each word, with a space on either side of it."""
-    space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
+    """The character n-grams of each word, with a space on either side of it, which alone is no n-gram."""
+    space, nothing = pa.scalar(" " if order > 1 else "", words.type), pa.scalar("", words.type)
     data, offsets = bytes_and_offsets(pc.binary_join_element_wise(space, words, space, nothing))
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     firsts = np.searchsorted(characters, offsets)
@@ -106,8 +106,8 @@ class LanguageModel:
         np.put(gains, *self._gains[order][language])
         return gains[numbers]
 
-    def _word_gains(self, words: pa.Array) -> Iterator[np.ndarray]:
-        """For one language after the other, the gain of each word."""
+    def _word_gains(self, words: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
+        """Which words have a known feature, and for one language after the other, the gain of each word."""
         whole = self._look_up(_WORD_ORDER, words)
         unseen, backoffs = np.flatnonzero(whole < 0), []
         for order in range(LONGEST_NGRAM, 0, -1):
@@ -116,11 +116,16 @@ class LanguageModel:
             known = grams.total((numbers >= 0).astype(np.int64))
             backoffs.append((order, unseen, grams, numbers, np.maximum(known, 1)))
             unseen = unseen[known == 0]
-        for language in range(len(self.languages)):
+
+        def in_language(language: int) -> np.ndarray:
             gains = self._gain(_WORD_ORDER, language, whole)
             for order, rows, grams, numbers, known in backoffs:
                 gains[rows] = grams.total(self._gain(order, language, numbers)) / known
-            yield gains
+            return gains
+
+        legible = np.ones(len(words), np.int64)
+        legible[unseen] = 0
+        return legible, map(in_language, range(len(self.languages)))
 
     def predict(self, texts: pa.Array) -> dict[str, Sequence]:
         """``lang_pred`` and ``score`` of each text."""
@@ -128,11 +133,12 @@ class LanguageModel:
             return {"lang_pred": pa.repeat(UNDETERMINED, len(texts)), "score": np.zeros(len(texts))}
         chunks, words = _words_of(texts)
         n_words = chunks.total(np.diff(words.bounds).astype(np.int64))
-        totals = np.array([chunks.total(words.total(gains)) for gains in self._word_gains(words.distinct)])
-        means = totals / np.maximum(n_words, 1)
-        score = 1 / np.exp(means - means.max(axis=0)).sum(axis=0)
+        legible, by_language = self._word_gains(words.distinct)
+        n_legible = chunks.total(words.total(legible))
+        means = np.array([chunks.total(words.total(gains)) for gains in by_language]) / np.maximum(n_legible, 1)
+        score = n_legible / np.maximum(n_words, 1) / np.exp(means - means.max(axis=0)).sum(axis=0)
         best = np.where(n_words > 0, means.argmax(axis=0), len(self.languages))
-        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": score * (n_words > 0)}
+        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": score}
 
 
 def train_language_model(
@@ -164,10 +170,11 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred`` and ``score``, from its whole text alone. Nothing is shuffled.
 
-    The score is the language's share of the likelihood of an average word: near 1 for plain text,
-    and lower for mixed or foreign text. A null text, one without a letter, and any text under a
-    model of no languages is ``und`` with score 0. Ties go to the first language in sort order. Null
-    and repeated ids pass through, and an empty table gives an empty result.
+    The score is the language's share of the likelihood of an average word, times the share of the
+    words that have a known letter: near 1 for plain text, lower for mixed text, and 0 for an unknown
+    script, however few languages there are to choose from. A null text, one without a letter, and
+    any text under a model of no languages is ``und`` with score 0. Ties go to the first language in
+    sort order. Null and repeated ids pass through, and an empty table gives an empty result.
     """
     shared = share(docs.sparkSession, model)
     return map_texts(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double")

@@ -32,7 +32,8 @@ def words_of(text):
 
 
 def features(word, order):
-    return [f" {word} "[i : i + order] for i in range(len(word) + 3 - order)] if order else [word]
+    grams = [f" {word} "[i : i + order] for i in range(len(word) + 3 - order)] if order else [word]
+    return [gram for gram in grams if gram != " "]
 
 
 def plain_predictor(lessons):
@@ -52,8 +53,9 @@ def plain_predictor(lessons):
     def predict(text):
         if not words_of(text):
             return "und", 0.0
-        odds = {lang: math.exp(fmean(word_score(word, lang) for word in words_of(text))) for lang in SYLLABLES}
-        return max(odds, key=odds.get), max(odds.values()) / sum(odds.values())
+        legible = [word for word in words_of(text) if word_score(word, "aa") is not None]
+        odds = {lang: math.exp(fmean([word_score(word, lang) for word in legible] or [0])) for lang in SYLLABLES}
+        return max(odds, key=odds.get), max(odds.values()) / sum(odds.values()) * len(legible) / len(words_of(text))
 
     return predict
 
@@ -80,6 +82,15 @@ def test_the_filter_keeps_whole_rows_of_known_languages(spark, model, lessons):
     assert [row.doc_id for row in keep_identified(docs, model, languages=["cc"]).collect()] == [2]
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_an_unknown_script_is_rejected_however_few_languages_are_known(spark, lessons, languages):
+    rows = [(number, *lesson) for number, lesson in enumerate(lessons) if lesson[1] in languages]
+    few = train_language_model(spark.createDataFrame(rows, LABELLED))
+    docs = documents(spark, [lessons[0][0], f"{lessons[0][0]} язык", "это совсем другой язык", "один язык и the"])
+    assert [row.doc_id for row in keep_identified(docs, few).collect()] == [0, 1]
+    assert identify_languages(docs, few).where("doc_id = 2").first()[1:] == ("aa", 0.0)
+
+
 def test_ties_go_to_the_first_language(spark):
     twins = spark.createDataFrame([(1, "same words", "zz"), (2, "same words", "yy")], LABELLED)
     assert {
