@@ -122,8 +122,9 @@ def test_shifted_columns_fail_clearly(spark, tmp_path, monkeypatch, damage, mess
         delimited.read_by_position(spark, str(tmp_path), ["a", "b"])
 
 
-def test_records_are_found_across_blocks_despite_stray_quotes(spark, tmp_path, configure, like_a_cluster):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+@pytest.mark.parametrize("batch", ["10000", "7"])
+def test_records_are_found_across_blocks_despite_stray_quotes(spark, tmp_path, configure, like_a_cluster, batch):
+    configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.execution.arrow.maxRecordsPerBatch": batch})
     dice = Random(2)
     noise = ["".join(dice.choices(['"', '"', ",", "a", "\n"], k=8000)) for _ in range(2)]
     text = '"' + "a field over several blocks\n" * 150 + '"\n' + ("b" * 2500).join(noise) + 'end"'
@@ -133,6 +134,15 @@ def test_records_are_found_across_blocks_despite_stray_quotes(spark, tmp_path, c
     assert [row[0] for row in found.collect()] == [fields or [""] for fields in csv.reader(io.StringIO(text))]
 
 
+def test_an_open_quote_does_not_reach_the_next_file_of_the_same_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"})
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text('one\n"two\nlines"\n"open\n')
+    found = records.read_records(TextFiles(spark, str(tmp_path)), ",").orderBy("line_id")
+    expected = [("one", None), ('"two\nlines"', None), (None, "an unclosed quote")]
+    assert found.select("line_text", "problem").collect() == expected * 2
+
+
 class TestStoredTable:
     SCHEMA = "id string, value int"
 

@@ -70,13 +70,14 @@ def test_order_statistics_interpolate_like_numpy(spark):
     np.testing.assert_allclose(found[1:], [np.quantile(sample, [0.025, 0.5]) for sample in samples])
 
 
-@pytest.mark.parametrize("delimiter", [",", "\t", "|", "]", "d"])
+@pytest.mark.parametrize("delimiter", [",", "\t", "|", "]", "d", "§"])
 def test_fields_split_like_the_csv_module(spark, delimiter):
     dice = Random(3)
     lines = ["".join(dice.choices(['"', '"', delimiter, "a", " ", "\\"], k=dice.randint(1, 12))) for _ in range(3000)]
     lines.append('"' + '""' * 50_000 + '"')
     expected = [next(csv.reader([line], delimiter=delimiter)) for line in lines]
     assert evaluate(spark, lambda x: fields.split_fields(x, delimiter), lines) == expected
+    assert evaluate(spark, lambda x: fields.count_fields(x, delimiter), [*lines, None]) == [*map(len, expected), None]
 
 
 @pytest.mark.parametrize("delimiter", ["", ",,", '"', "\n"])
