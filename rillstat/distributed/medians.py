@@ -7,7 +7,7 @@ and large ones find their middle by a distributed running count.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillstat.distributed.groups import split_by_size
@@ -27,21 +27,13 @@ def weighted_medians(
     ``lower`` takes the lower of two middle values instead of their average.
     """
     tallies = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_weight"))
-    return tallied_medians(tallies, keys, value, "_weight", spread=True, lower=lower)
+    return tallied_medians(tallies, keys, value, "_weight", lower)
 
 
-def tallied_medians(
-    tallies: DataFrame, keys: Sequence[str], value: str, weight: str, spread: bool, lower: bool = False
-) -> DataFrame:
-    """The same from one row per group and value. Without ``spread``, each group must be small enough for one task."""
-    tallies = tallies.select(*keys, value, F.col(weight).alias("_weight"))
-    if spread:
-        order = GroupOrder(keys, value)
-        counted = order.running_sums(order.slice(tallies), _weight=F.col("_weight"))
-    else:
-        group = Window.partitionBy(*keys)
-        before = F.sum("_weight").over(group.orderBy(value)) - F.col("_weight")
-        counted = tallies.withColumns({"_weight_before": before, "_weight_total": F.sum("_weight").over(group)})
+def tallied_medians(tallies: DataFrame, keys: Sequence[str], value: str, weight: str, lower: bool = False) -> DataFrame:
+    """The same from one row per group and value."""
+    tallies, order = tallies.select(*keys, value, F.col(weight).alias("_weight")), GroupOrder(keys, value)
+    counted = order.running_sums(order.slice(tallies), _weight=F.col("_weight"))
     # The values whose span of ranks touches the halfway point are the one or two middle values.
     start, total = F.col("_weight_before"), F.col("_weight_total")
     middle = counted.where((2 * start <= total) & (2 * (start + F.col("_weight")) >= total))

@@ -44,6 +44,7 @@ def describe_groups(results: DataFrame, keys: Sequence[str], in_memory: int = IN
     """The figures of ``summarize_groups`` and the exact ``median_value``, from one pass over the results.
 
     That pass tallies each group by site and by value, and only the tallies are shuffled and stored.
+    If a group has more than ``in_memory`` distinct values, the medians are ranked across tasks.
     """
     tallies = materialize(
         results.groupingSets([[*keys, "site_id"], [*keys, "value_std"]], *keys, "site_id", "value_std").agg(
@@ -52,16 +53,18 @@ def describe_groups(results: DataFrame, keys: Sequence[str], in_memory: int = IN
     )
     values = tallies.where(F.isnotnull("value_std"))
     n_values = F.sum(F.when(F.isnotnull("value_std"), F.col("n_rows")))
-    figures = tallies.groupBy(*keys).agg(
+    figures = (
         n_values.alias("n"),
         F.count("site_id").alias("n_sites"),
         # Every row is in two tallies, which leaves a share as it is.
         (F.sum("n_nondetect") / F.sum("n_rows")).alias("nd_frac"),
         (F.sum(F.col("value_std") * F.col("n_rows")) / n_values).alias("mean_value"),
     )
-    spread = not values.groupBy(*keys).count().where(F.col("count") > in_memory).isEmpty()
-    medians = tallied_medians(values, keys, "value_std", "n_rows", spread).withColumnRenamed("median", "median_value")
-    return lookup(figures, medians, keys, "inner")
+    if values.groupBy(*keys).count().where(F.col("count") > in_memory).isEmpty():
+        median = F.percentile("value_std", 0.5, F.col("n_rows")).alias("median_value")
+        return tallies.groupBy(*keys).agg(*figures, median).where("n > 0")
+    medians = tallied_medians(values, keys, "value_std", "n_rows").withColumnRenamed("median", "median_value")
+    return lookup(tallies.groupBy(*keys).agg(*figures), medians, keys, "inner")
 
 
 def estimate_months(results: DataFrame) -> DataFrame:
