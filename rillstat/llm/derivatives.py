@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rillstat.llm.markup import Page, read_page
 from rillstat.llm.warc import (
     Message,
+    Opener,
     batches_of,
     digest,
     digest_holds,
@@ -179,8 +180,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     return given.mapInArrow(derive, from_arrow_schema(_DERIVED))
 
 
-def build_derivatives(spark: SparkSession, archive: str, output_dir: str) -> DataFrame:
+def build_derivatives(spark: SparkSession, archive: str, output_dir: str, opener: Opener | None = None) -> DataFrame:
     """From the files under ``archive``, write the returned table ``derived.parquet`` and the files in ``warc``."""
-    derived = write_table(derive_records(read_warc(spark, archive)), output_dir, "derived")
+    derived = write_table(derive_records(read_warc(spark, archive, opener)), output_dir, "derived")
     write_warc(derived, f"{output_dir}/warc")
     return derived

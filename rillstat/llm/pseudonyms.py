@@ -18,11 +18,13 @@ from rillstat.llm.expressions import let, matches, replace_matches, rewrite_acce
 
 ROUNDS = 10
 FIRST_DAY = "1900-01-01"
+MONTHS = "January February March April May June July August September October November December".split()
 # The days from 1900 to 2099 number 17 times 4,297.
 _DAY_RADICES = (17, 4297)
 _DIGIT = "[0-9]"
 _NUMBER = "[0-9]+"
 _SYMBOL = "[A-Za-z0-9]"
+_MONTH = f"(?=[A-Z])(?:{'|'.join([*MONTHS, 'Sept', *(name[:3] for name in MONTHS)])})"
 
 
 class Feistel:
@@ -172,38 +174,64 @@ def _ipv4(value: Column, cipher: Feistel) -> Column:
     return let(_numbers(value, _NUMBER), run)
 
 
-def _date(value: Column, cipher: Feistel) -> Column:
-    """A day has one pseudonym in all layouts. With slashes, the month comes first unless it cannot."""
+def _other_day(fields: Column, cipher: Feistel, written: Callable[[Column], Column]) -> Column:
+    """The ``written`` pseudonym of a year, month and day; null unless they are a real day from 1900 to 2099."""
     rows, columns = _DAY_RADICES
 
+    def other(number: Column) -> Column:
+        digits = F.array(F.floor(number / columns).cast("int"), number % columns)
+        permuted = cipher.permute(digits, F.lit([rows, columns]), "date")
+        day = let(permuted, lambda row: F.date_add(F.lit(FIRST_DAY), row[0] * columns + row[1]))
+        return F.when((number >= 0) & (number < rows * columns), let(day, written))
+
+    read = let(fields, lambda given: F.format_string("%04d-%d-%d", given[0], given[1], given[2]).try_cast("date"))
+    return let(F.date_diff(read, F.lit(FIRST_DAY)), other)
+
+
+def _numeric_date(value: Column, cipher: Feistel) -> Column:
+    """A day has one pseudonym in all layouts.
+
+    With slashes, the month comes first unless it cannot. The pseudonym obeys the same rule, since
+    a day up to 12 in front would be read as a month, and so as the pseudonym of another day.
+    """
+
     def run(parts: Column) -> Column:
         year_first, day_first = value.rlike(r"^\d{4}"), value.contains(".") | (parts[0] > 12)
-        layout = (
-            F.when(value.contains("-"), "%1$04d-%2$02d-%3$02d")
-            .when(year_first, "%1$04d/%2$02d/%3$02d")
-            .when(value.contains("."), "%3$02d.%2$02d.%1$04d")
-            .when(day_first, "%3$02d/%2$02d/%1$04d")
-            .otherwise("%2$02d/%3$02d/%1$04d")
-        )
-        layout = F.when(F.length(value) == 10, layout).otherwise(F.replace(layout, F.lit("02d"), F.lit("d")))
-        fields = F.when(year_first, parts).when(day_first, F.reverse(parts))
-        fields = fields.otherwise(F.array(parts[2], parts[0], parts[1]))
-        read = F.format_string("%04d-%d-%d", fields[0], fields[1], fields[2]).try_cast("date")
 
-        def written(row: Column) -> Column:
-            day = F.date_add(F.lit(FIRST_DAY), row[0] * columns + row[1])
+        def written(day: Column) -> Column:
+            layout = (
+                F.when(value.contains("-"), "%1$04d-%2$02d-%3$02d")
+                .when(year_first, "%1$04d/%2$02d/%3$02d")
+                .when(value.contains("."), "%3$02d.%2$02d.%1$04d")
+                .when(day_first & (F.day(day) > 12), "%3$02d/%2$02d/%1$04d")
+                .otherwise("%2$02d/%3$02d/%1$04d")
+            )
+            layout = F.when(F.length(value) == 10, layout).otherwise(F.replace(layout, F.lit("02d"), F.lit("d")))
             return F.printf(layout, F.year(day), F.month(day), F.day(day))
 
-        def other(number: Column) -> Column:
-            digits = F.array(F.floor(number / columns).cast("int"), number % columns)
-            permuted = let(cipher.permute(digits, F.lit([rows, columns]), "date"), written)
-            return F.when((number >= 0) & (number < rows * columns), permuted)
-
-        return let(F.date_diff(read, F.lit(FIRST_DAY)), other)
+        fields = F.when(year_first, parts).when(day_first, F.reverse(parts))
+        return _other_day(fields.otherwise(F.array(parts[2], parts[0], parts[1])), cipher, written)
 
     return let(_numbers(value, _NUMBER), run)
 
 
+def _named_date(value: Column, cipher: Feistel) -> Column:
+    """The month stays a name, whole or shortened, and a day with an ending such as "th" gets its own."""
+    name = F.regexp_extract(value, _MONTH, 0)
+    month = F.array_position(F.lit([whole[:3] for whole in MONTHS]), F.left(name, F.lit(3))).cast("int")
+
+    def written(day: Column) -> Column:
+        number, is_whole = F.day(day), name.isin(MONTHS) & ~value.rlike("[.-]")
+        new_name = F.when(is_whole, F.lit(MONTHS)[F.month(day) - 1]).otherwise(F.monthname(day))
+        ending = F.when(number.isin(1, 21, 31), "st").when(number.isin(2, 22), "nd").when(number.isin(3, 23), "rd")
+        layout = F.when(value.rlike(r"\d[a-z]"), "%d%s").when(value.rlike(r"\b0|^\d\d-"), "%02d").otherwise("%d")
+        new_day = F.printf(layout, number, ending.otherwise("th"))
+        parts = F.when(value.rlike(r"^\d"), F.array(new_day, new_name)).otherwise(F.array(new_name, new_day))
+        return replace_matches(value, r"[0-9A-Z]\w*", F.array_append(parts, F.year(day).cast("string")))
+
+    return _other_day(let(_numbers(value, _NUMBER), lambda parts: F.array(parts[1], month, parts[0])), cipher, written)
+
+
 def _leading_groups(match: Column) -> Column:
     """A match up to the end of each of its groups, shortest first, since the last may be a word or number beside it."""
 
@@ -247,6 +275,9 @@ _UNEVEN_CARD = r"[3-6]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}|3\d{3}(?:[ -]\d{4}){2}[ -]\
 _USUAL_CARD = r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}"
 _FOREIGN_PHONE = r"\+[2-9](?:(?:[ -]| ?\((?=\d{1,4}\) ?\d)|(?<=\(\d{1,4})\) ?)?\d){7,14}(?![./-]\d)"
+_NUMERIC_DATE = r"\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_NAMED_DATE = rf"(?:{_DAY}(?: of)? {_MONTH}\.?,? |\d\d?-{_MONTH}-|{_MONTH}\.? {_DAY},? )\d{{4}}"
 KINDS = (
     Kind("email", _EMAIL, _email),
     Kind("iban", _IBAN + _END, _iban, lambda match: F.reverse(_leading_groups(match))),
@@ -254,9 +285,10 @@ KINDS = (
     Kind("ssn", r"\d{3}-\d\d-\d{4}" + _END, _social_security),
     Kind("phone", f"(?:{_AMERICAN_PHONE}|{_FOREIGN_PHONE}){_END}", _phone),
     Kind("ipv4", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)" + _END, _ipv4),
-    Kind("date", r"(?:\d{4}(?:-\d\d-|/\d\d/)\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?!\d)", _date),
+    Kind("date", rf"(?:{_NUMERIC_DATE})(?!\d)", _numeric_date),
+    Kind("date", rf"{_NAMED_DATE}(?!\d)", _named_date),
 )
-KIND_NAMES = tuple(kind.name for kind in KINDS)
+KIND_NAMES = tuple(dict.fromkeys(kind.name for kind in KINDS))
 
 
 def pseudonymized(text: Column, key: str, kinds: Sequence[str] = KIND_NAMES) -> Column:

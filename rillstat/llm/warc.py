@@ -6,8 +6,9 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from rillstat.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Opens a file within a task, given its name as Spark lists it.
+Opener = Callable[[str], BinaryIO]
+
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FILE_RECORDS = pa.schema({"source": pa.string(), "record": pa.binary()})
 
@@ -99,9 +103,9 @@ def batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_pylist(held, schema)
 
 
-def _split_file(content: pa.Buffer) -> Iterator[bytes | None]:
+def _split_file(file: BinaryIO) -> Iterator[bytes | None]:
     """Cut a file by the stated lengths, unpacking it as it goes. None stands for a rest that cannot be framed."""
-    stream = io.BufferedReader(pa.BufferReader(content))
+    stream = io.BufferedReader(file)
     stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
     try:
         while line := stream.readline(BATCH_BYTES):
@@ -118,21 +122,35 @@ def _split_file(content: pa.Buffer) -> Iterator[bytes | None]:
         yield None
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of the plain or gzipped files under a path, with its file and number as ``source``.
+def open_mounted(name: str) -> BinaryIO:
+    """Open a ``file:`` path, which every executor must have mounted."""
+    return io.FileIO(name.removeprefix("file:"))
 
-    A task holds one file as stored, of at most 2 GB; crawlers keep theirs near 1 GB. Where a file is
-    damaged, a null record stands for its rest.
-    """
+
+def split_files(files: DataFrame, opener: Opener | None) -> DataFrame:
+    """The ``source, record`` rows of files that ``opener`` streams by ``path``, or else that come as ``content``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (pair for batch in batches for pair in zip(batch["path"].to_pylist(), batch["content"]))
-        for name, content in files:
-            records = enumerate(_split_file(content.as_buffer()))
-            yield from batches_of(({"source": f"{name}#{n}", "record": record} for n, record in records), _FILE_RECORDS)
+        for batch in batches:
+            for row, name in enumerate(batch["path"].to_pylist()):
+                with opener(name) if opener else pa.BufferReader(batch["content"][row].as_buffer()) as file:
+                    rows = ({"source": f"{name}#{n}", "record": record} for n, record in enumerate(_split_file(file)))
+                    yield from batches_of(rows, _FILE_RECORDS)
+
+    given = files.select("path") if opener else files.select("path", "content")
+    return given.mapInArrow(split, from_arrow_schema(_FILE_RECORDS))
 
+
+def read_warc(spark: SparkSession, path: str, opener: Opener | None = None) -> DataFrame:
+    """Each ``record`` of the plain or gzipped files under a path, with its file and number as ``source``.
+
+    Mounted files, and any that an ``opener`` is given for, are streamed: they may be of any size, and
+    a task holds one batch of records. Spark hands other files over whole, which it can up to 2 GB.
+    The records are the same either way. Where a file is damaged, a null record stands for its rest.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(split, from_arrow_schema(_FILE_RECORDS))
+    mounted = all(row.path.startswith("file:") for row in files.select("path").take(1))
+    return split_files(files, opener or (open_mounted if mounted else None))
 
 
 def write_warc(records: DataFrame, path: str) -> None:
