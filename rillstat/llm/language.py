@@ -147,8 +147,9 @@ def train_language_model(
     """Learn from the whole ``text`` of rows with a ``lang``; rows where it is null take no part.
 
     A language with more than ``sample_per_language`` rows contributes about that many, drawn by a
-    hash of ``doc_id``. The model keeps the features above a relative frequency at which at most
-    ``model_entries`` can qualify, and that bounds what is collected and broadcast.
+    hash of ``doc_id`` and text, so that rows with a null or repeated id are not all taken or all left.
+    The model keeps the features above a relative frequency at which at most ``model_entries`` can
+    qualify, and that bounds what is collected and broadcast.
     """
     rows = labelled.select("doc_id", F.col("lang").cast("string"), "text").where("lang IS NOT NULL")
     sizes = dict(rows.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
@@ -156,7 +157,7 @@ def train_language_model(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     shares = [F.lit(sample_per_language / size) for size in sizes.values()]
     rate = F.map_from_arrays(F.array(*map(F.lit, sizes)).cast("array<string>"), F.array(*shares))[F.col("lang")]
-    sample = rows.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 < rate)
+    sample = rows.where(F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53 < rate)
     counted = sample.select("lang", whole_text().alias("text")).mapInArrow(_count_features, _COUNTS)
     counts = materialize(counted.groupBy("lang", "order", "feature").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang", "order").agg(F.sum("n").alias("total"))

@@ -110,3 +110,9 @@ def test_held_out_documents_are_identified(spark, data_dir):
     found = queries.predicted_languages(spark, data_dir).join(queries.documents(spark, data_dir), "doc_id")
     rows = found.where("held_out").select("lang", "lang_pred").collect()
     assert len(rows) > 200 and fmean(row.lang == row.lang_pred for row in rows) >= 0.97
+
+
+def test_a_language_whose_rows_share_one_id_is_still_learned(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(7, prose(rng, 20), "aa") for _ in range(1000)], LABELLED)
+    assert keep_identified(docs, train_language_model(docs, sample_per_language=20)).count() == 1000
