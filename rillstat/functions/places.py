@@ -12,9 +12,3 @@ def on_sphere() -> Column:
     lat, lon = F.radians("lat"), F.radians("lon")
     direction = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     return F.struct(*((EARTH_RADIUS_M * part).alias(axis) for axis, part in zip(AXES, direction)))
-
-
-def distance_m(point: Column, other: Column) -> Column:
-    """The great-circle distance between two points."""
-    chord = F.sqrt(sum((point[axis] - other[axis]) * (point[axis] - other[axis]) for axis in AXES))
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))

@@ -1,22 +1,40 @@
 """Groundwater readings beside the nearest surface water that was sampled at about the same time.
 
-The search widens in rounds, and a reading leaves it once it has a partner, so crowded places are
-settled within a few metres and only lonely readings look far. In each round, readings meet in
-cells of space and time that are twice the reach wide.
+Space and time are cut into tiles that are several times the reach wide. A groundwater reading goes
+to its own tile and a surface reading to every tile within reach, so few rows travel more than once
+or twice. Where a tile is crowded, smaller tiles first settle the readings with a partner close by.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
-from rillstat.distributed.joins import join_in_tiles, lookup, stack
-from rillstat.distributed.scratch import materialize, materialize_for_join
-from rillstat.functions.places import AXES, distance_m, on_sphere
+from rillstat.distributed.joins import lookup, stack
+from rillstat.distributed.scratch import broadcast_if_small, materialize, materialize_for_join
+from rillstat.functions.places import AXES, EARTH_RADIUS_M, on_sphere
 from rillstat.operators.cleaning import measurements
 from rillstat.operators.sites import is_placed
+from rillstat.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# About the most readings of either kind that a task holds at once. A fuller tile is dealt into bands.
+TILE_ROWS = 500_000
 
 _READING = ["chemical", "site_id", "sample_date"]
-# Each round's reach is the whole distance divided by one of these.
-_NARROWINGS = (64, 16, 4, 1)
+_TILE = ["chemical", "tile"]
+_REACHES_PER_TILE = 6
+_LEAST_REACH_M = 100
+_ROWS_PER_TASK = 500_000
+_PAIRS_AT_ONCE = 250_000
+# Within a tile the search widens in steps. Each step's reach is the whole one divided by one of these.
+_NARROWINGS = (256, 64, 32, 16, 8, 4, 2, 1)
+_BEST = "struct<distance_m: int, days: int, sample_date: date, site_id: string, value: double>"
 
 
 def nearest_surface_water(
@@ -27,45 +45,142 @@ def nearest_surface_water(
     Distances are in whole metres. Ties go to the fewest days apart, the earlier day, and then the smallest id.
     """
     means = measurements(results).groupBy(*_READING, "water_type").agg(F.avg("value_std").alias("value"))
-    placed = materialize_for_join(sites.where(is_placed()).select("site_id", on_sphere().alias("point")))
-    readings = materialize(lookup(means, placed, ["site_id"], "inner"))
-    ground = readings.where("water_type = 'groundwater'")
-    # Of the sites at one spot, only the first can win, or the second if the first is the reading's own.
-    at_spot = F.row_number().over(Window.partitionBy("chemical", "sample_date", "point").orderBy("site_id"))
-    surface = materialize(readings.where("water_type = 'surface_water'").withColumn("nth", at_spot).where("nth <= 2"))
-
-    pending, found = ground.select(*_READING, "point"), []
-    for narrowing in _NARROWINGS:
-        if found:
-            pending = materialize(pending.join(found[-1], _READING, "left_anti"))
-        found.append(materialize(_nearest_within(pending, surface, within_m // narrowing, within_days)))
-    return ground.join(stack(found), _READING, "left").selectExpr(
-        *(*_READING, "value AS ground_value", "best.site_id AS surface_site_id", "best.sample_date AS surface_date"),
+    placed = materialize_for_join(sites.where(is_placed()).select("site_id", "lat", "lon"))
+    readings = materialize(lookup(means, placed, ["site_id"], "inner")).withColumn("point", on_sphere())
+    ground, surface = (
+        readings.where(F.col("water_type") == kind).select(*_READING, "value", "point.*", F.lit(0).alias("tile"))
+        for kind in ("groundwater", "surface_water")
+    )
+    offers = _search(ground, surface, within_m, within_days)
+    nearest = offers.groupBy(*_READING).agg(F.first("value").alias("ground_value"), F.min("best").alias("best"))
+    return nearest.selectExpr(
+        *(*_READING, "ground_value", "best.site_id AS surface_site_id", "best.sample_date AS surface_date"),
         *("best.value AS surface_value", "best.distance_m"),
     )
 
 
-def _nearest_within(ground: DataFrame, surface: DataFrame, reach_m: int, within_days: int) -> DataFrame:
+def _search(ground: DataFrame, surface: DataFrame, reach_m: int, within_days: int) -> DataFrame:
+    """Each groundwater reading with its ``best`` partner, or null, in each band of its tile."""
+    ground, surface = _in_tiles(ground, reach_m, within_days, 0), _in_tiles(surface, reach_m, within_days, 1)
+    sizes = _tile_sizes(ground, surface)
+    crowded = sizes.where(F.col("n_surface") > TILE_ROWS).where(F.col("n_ground") > TILE_ROWS / 2).select(*_TILE)
+    if reach_m <= _LEAST_REACH_M or crowded.isEmpty():
+        return _search_tiles(ground, surface, sizes, reach_m, within_days)
+
+    crowded = broadcast_if_small(crowded)
+    crowds = (lookup(rows, crowded, _TILE, "left_semi") for rows in (ground, surface))
+    settled = materialize(_search(*crowds, reach_m // 4, within_days).where(F.isnotnull("best")))
+    pending = materialize(ground.join(settled, _READING, "left_anti"))
+    return settled.unionByName(_search_tiles(pending, surface, _tile_sizes(pending, surface), reach_m, within_days))
+
+
+def _in_tiles(rows: DataFrame, reach_m: int, within_days: int, margin: int) -> DataFrame:
+    """Cut each ``tile`` into smaller ones, and copy a row to those that lie within ``margin`` times the reach."""
     # The extra metre covers the distances that round down to the reach.
-    dimensions = {axis: (F.col("point")[axis], reach_m + 1) for axis in AXES}
-    dimensions["period"] = F.unix_date("sample_date"), within_days
-
-    def cell(name: str, side: int) -> Column:
-        position, reach = dimensions[name]
-        return F.floor((position + side * reach) / (2 * reach + 1))
-
-    salt = F.xxhash64(*_READING).alias("salt")
-    other = F.struct("site_id", "sample_date", "value", "point").alias("other")
-    resident = surface.select("chemical", *(cell(name, 0).alias(name) for name in dimensions), other, salt)
-    visiting = ground.select("*", salt)
-    for name in dimensions:
-        visiting = visiting.withColumn(name, F.explode(F.sequence(cell(name, -1), cell(name, 1))))
-
-    apart = {
-        "distance_m": F.round(distance_m(F.col("point"), F.col("other.point"))).cast("int"),
-        "days": F.abs(F.date_diff("sample_date", "other.sample_date")),
-    }
-    pairs = join_in_tiles(visiting, resident, ["chemical", *dimensions]).withColumns(apart)
-    near = pairs.where(f"days <= {within_days} AND site_id <> other.site_id AND distance_m <= {reach_m}")
-    best = F.min(F.struct(*apart, "other.sample_date", "other.site_id", "other.value")).alias("best")
-    return near.groupBy(*_READING).agg(best)
+    dimensions = [*((F.col(axis), reach_m + 1) for axis in AXES), (F.unix_date("sample_date"), within_days)]
+    for position, reach in dimensions:
+        ends = (F.floor((position + side * reach) / (_REACHES_PER_TILE * reach + 1)) for side in (-margin, margin))
+        rows = rows.withColumn("cell", F.explode(F.sequence(*ends))).withColumn("tile", F.xxhash64("tile", "cell"))
+    return rows.drop("cell")
+
+
+def _tile_sizes(ground: DataFrame, surface: DataFrame) -> DataFrame:
+    """``n_ground`` and ``n_surface`` of every tile that has a groundwater reading."""
+    sides = {"n_ground": ground, "n_surface": surface}
+    tagged = stack(rows.select(*_TILE, F.lit(name).alias("side")) for name, rows in sides.items())
+    counts = [F.count_if(F.col("side") == name).alias(name) for name in sides]
+    return materialize(tagged.groupBy(*_TILE).agg(*counts).where("n_ground > 0"))
+
+
+def _search_tiles(ground: DataFrame, surface: DataFrame, sizes: DataFrame, reach_m: int, within_days: int) -> DataFrame:
+    """Let every band of a tile's groundwater readings meet every band of its surface readings."""
+    n_rows = sizes.selectExpr("zeroifnull(sum(n_ground + n_surface))").first()[0]
+    n_tasks = max(ground.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+    bands = broadcast_if_small(sizes.withColumns({n: F.ceil(F.col(n) / TILE_ROWS) for n in ("n_ground", "n_surface")}))
+    keys = [*_TILE, "ground_band", "surface_band"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        banded = lookup(rows, bands, _TILE, "inner").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*_READING), f"n_{own}").alias(f"{own}_band"),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(f"{other}_band"),
+        )
+        # Fresh column names keep the two sides apart, although both come from the readings.
+        return banded.toDF(*banded.columns).repartition(n_tasks, *keys).groupBy(*keys)
+
+    schema = f"chemical string, site_id string, sample_date date, value double, best {_BEST}"
+    paired = dealt(ground, "ground", "surface").cogroup(dealt(surface, "surface", "ground"))
+    return paired.applyInArrow(lambda wells, waters: _nearest_in_tile(wells, waters, reach_m, within_days), schema)
+
+
+def _nearest_in_tile(ground: pa.Table, surface: pa.Table, reach_m: int, within_days: int) -> pa.Table:
+    """A reading leaves the search once it has a partner, so only lonely readings look far."""
+    ids = pa.chunked_array([*ground["site_id"].chunks, *surface["site_id"].chunks]).combine_chunks().dictionary_encode()
+    sites = pc.rank(ids.dictionary).to_numpy().astype(np.int64)[ids.indices.to_numpy()]
+    wells, waters = _as_arrays(ground, sites[: len(ground)]), _as_arrays(surface, sites[len(ground) :])
+    contenders = _contenders(waters)
+    waters = {name: values[contenders] for name, values in waters.items()}
+
+    partner, distance, days = np.full((3, len(ground)), -1)
+    for narrowing in _NARROWINGS:
+        pending = np.flatnonzero(partner < 0)
+        if not (len(pending) and len(contenders)):
+            break
+        for well, water in _pairs_nearby(wells, pending, waters, reach_m // narrowing, within_days):
+            chord = np.sqrt(sum((wells[axis][well] - waters[axis][water]) ** 2 for axis in AXES))
+            metres = np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / (2 * EARTH_RADIUS_M), 1)) + 0.5)
+            near = (metres <= reach_m // narrowing) & (wells["site"][well] != waters["site"][water])
+            well, water, metres = well[near], water[near], metres[near]
+            apart = np.abs(wells["day"][well] - waters["day"][water])
+            order = np.lexsort((waters["site"][water], waters["day"][water], apart, metres, well))
+            won = order[np.diff(well[order], prepend=-1) != 0]
+            partner[well[won]], distance[well[won]], days[well[won]] = contenders[water[won]], metres[won], apart[won]
+
+    winners = surface.select(["sample_date", "site_id", "value"]).take(pa.array(partner, mask=partner < 0))
+    fields = [distance.astype(np.int32), days.astype(np.int32), *(column.combine_chunks() for column in winners)]
+    best = pa.StructArray.from_arrays(fields, ["distance_m", "days", *winners.column_names], mask=pa.array(partner < 0))
+    return ground.select([*_READING, "value"]).append_column("best", best)
+
+
+def _as_arrays(readings: pa.Table, sites: np.ndarray) -> dict[str, np.ndarray]:
+    days = readings["sample_date"].cast(pa.int32()).to_numpy().astype(np.int64)
+    return {"site": sites, "day": days, **{axis: readings[axis].to_numpy() for axis in AXES}}
+
+
+def _contenders(waters: dict[str, np.ndarray]) -> np.ndarray:
+    """Of the sites at one spot on one day, only the first can win, or the second if the first is the reading's own."""
+    order = np.lexsort([waters[name] for name in ("site", "day", *AXES)])
+    repeats = [waters[name][order[2:]] == waters[name][order[:-2]] for name in ("day", *AXES)]
+    return np.append(order[:2], order[2:][~np.all(repeats, axis=0)])
+
+
+def _pairs_nearby(
+    wells: dict[str, np.ndarray], pending: np.ndarray, waters: dict[str, np.ndarray], reach_m: int, within_days: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of index pairs that are close in time and share a cell of a grid. A reading's pairs come in one batch."""
+    # Leaving out the axis that points most nearly upwards flattens the tile, and lengthens no distance.
+    across, along = sorted(AXES, key=lambda axis: abs(wells[axis][0]))[:2]
+    reach, first_day = reach_m + 1, waters["day"].min()
+    n_days = waters["day"].max() - first_day + 1
+
+    def cells(axis: str) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each surface reading, and the first of the two that a pending reading reaches."""
+        own, reached = np.floor(waters[axis] / (2 * reach)), np.floor((wells[axis][pending] - reach) / (2 * reach))
+        least = min(own.min(), reached.min())
+        return (own - least).astype(np.int64), (reached - least).astype(np.int64)
+
+    (row, first_row), (column, first_column) = cells(across), cells(along)
+    width = max(column.max(), first_column.max() + 1) + 1
+    places = (row * width + column) * n_days + waters["day"] - first_day
+    order = np.argsort(places)
+    visited = ((first_row * width + first_column)[:, None] + [0, 1, width, width + 1]) * n_days
+    day = wells["day"][pending, None] - first_day
+    starts, stops = (
+        np.searchsorted(places[order], visited + edge.clip(0, n_days))
+        for edge in (day - within_days, day + within_days + 1)
+    )
+    n_pairs = (stops - starts).sum(axis=1)
+    for batch in np.split(np.arange(len(pending)), np.flatnonzero(np.diff(n_pairs.cumsum() // _PAIRS_AT_ONCE)) + 1):
+        counts = (stops[batch] - starts[batch]).ravel()
+        ranks = np.arange(counts.sum()) + np.repeat(stops[batch].ravel() - counts.cumsum(), counts)
+        yield np.repeat(pending[batch], n_pairs[batch]), order[ranks]
