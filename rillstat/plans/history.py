@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillstat.distributed.groups import split_by_size
 from rillstat.distributed.joins import lookup
 from rillstat.distributed.ordering import GroupOrder
-from rillstat.distributed.scratch import broadcast_if_small, materialize
+from rillstat.distributed.scratch import materialize
 from rillstat.operators.arrivals import ARRIVED_SCHEMA, latest_rows
 from rillstat.operators.cleaning import clean_results, land_results
 from rillstat.schemas import RESULTS
@@ -23,7 +23,7 @@ class ResultHistory:
 
     Mere resends are stored too, since a late delivery may fall between two equal rows and make the
     second a version after all. So neither the order of deliveries nor a replay changes the outcome.
-    An id with more than ``in_memory`` rows is ordered by many tasks.
+    An id with more than ``in_memory`` rows is ordered by many tasks, and one with a single row by none.
     """
 
     def __init__(self, spark: SparkSession, path: str, in_memory: int = 100_000):
@@ -33,10 +33,11 @@ class ResultHistory:
     def merge(self, delivery: Mapping[str, DataFrame]) -> None:
         """Clean a delivery of raw results, given by chemical, and write anew the history of just its ids."""
         incoming = materialize(clean_results(land_results(delivery), "received_at"))
-        known = self._table.read_matching(broadcast_if_small(incoming.select("result_id")))
-        rows = materialize(latest_rows(incoming.union(known.select(*incoming.columns)), _KEY))
+        fresh, contested, known = self._table.sift(incoming, RESULTS.key)
+        rows = materialize(latest_rows(contested.union(known.select(*contested.columns)), _KEY))
         usual, crowded = split_by_size(rows, ["result_id"], self._in_memory)
-        numbered = _versions_by_window(usual)
+        only_versions = fresh.withColumns({"version_no": F.lit(1), "valid_to": F.lit(None).cast("timestamp_ntz")})
+        numbered = _versions_by_window(usual).unionByName(only_versions)
         self._table.add(numbered if crowded is None else numbered.unionByName(_versions_by_joins(crowded)))
 
     def read(self) -> DataFrame:
@@ -53,13 +54,13 @@ class ResultHistory:
 
 def _versions_by_window(rows: DataFrame) -> DataFrame:
     """Add ``version_no`` and ``valid_to`` to the rows that differ from their id's previous one."""
-    content, starts = F.struct(*RESULTS.names), F.col("starts")
-    in_time = Window.partitionBy("result_id").orderBy("received_at")
-    later = Window.partitionBy("result_id").orderBy(F.desc("received_at")).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("starts", ~content.eqNullSafe(F.lag(content).over(in_time))).select(
+    in_time = "OVER (PARTITION BY result_id ORDER BY received_at)"
+    # Column by column, since a struct of the content would be shuffled as a second copy of the row.
+    resent = " AND ".join(f"{name} <=> lag({name}) {in_time}" for name in RESULTS.names)
+    return rows.withColumn("starts", ~F.expr(resent)).selectExpr(
         *rows.columns,
-        F.when(starts, F.count_if(starts).over(in_time)).cast("int").alias("version_no"),
-        F.when(starts, F.min(F.when(starts, F.col("received_at"))).over(later)).alias("valid_to"),
+        f"if(starts, int(count_if(starts) {in_time}), NULL) AS version_no",
+        f"if(starts, lead(if(starts, received_at, NULL)) IGNORE NULLS {in_time}, NULL) AS valid_to",
     )
 
 

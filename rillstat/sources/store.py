@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rillstat.distributed.scratch import broadcast_if_small, materialize
+from rillstat.distributed.sieve import Sieve
 from rillstat.filesystem import create_marker, list_names, total_bytes
 
 # Folders are merged once readers would have to open more than this many.
 MAX_CHANGE_SETS = 32
 # A keyed table is also rewritten once its changes are half as large as the rest, and larger than this.
 MIN_REWRITE_BYTES = 64 * 2**20
+# With more changes than this, a reader first finds the keys that have several versions, and shuffles only their rows.
+MIN_SIFTED_BYTES = 2**20
 
 
 class _Commit(NamedTuple):
@@ -57,6 +61,10 @@ class StoredTable:
         live = self._live_commits()
         if not self.key or len(live) < 2:
             return self._scan(live).selectExpr(*self.columns)
+        if sum(total_bytes(self.spark, self._folder(commit)) for commit in live[1:]) > MIN_SIFTED_BYTES:
+            versions = self._scan(live)
+            sieve = Sieve(_repeated(versions.select(*self.key)))
+            return sieve.passed(versions).selectExpr(*self.columns).union(self._newest(sieve.caught(versions)))
         snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
         return snapshot.join(changes, self.key, "left_anti").selectExpr(*self.columns).union(self._newest(changes))
 
@@ -65,6 +73,19 @@ class StoredTable:
         shared = [name for name in self.key if name in rows.columns]
         return self._newest(self._scan(self._live_commits()).join(rows, shared, "left_semi"))
 
+    def sift(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Tell apart the ``rows`` that have to be compared with others, shuffling only their ``key`` columns.
+
+        Returns rows whose key is surely new and occurs once, all the other rows, and the current rows
+        that share a key with those. ``rows`` is read several times, so it should be stored.
+        """
+        keys, stored = rows.select(*key), self._scan(self._live_commits())
+        known = stored.select(*key).join(broadcast_if_small(keys), keys.columns, "left_semi")
+        sieve = Sieve(_repeated(keys).union(known))
+        contested = materialize(sieve.caught(rows))
+        rivals = sieve.caught(stored).join(broadcast_if_small(contested.select(*key)), keys.columns, "left_semi")
+        return sieve.passed(rows), contested, self._newest(rivals)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._commit(rows, "snapshot", "")
@@ -134,3 +155,7 @@ class StoredTable:
         rows.selectExpr(*self.columns).write.partitionBy(*self.partition_by).parquet(self._folder(commit))
         create_marker(self.spark, f"{self.path}/commits/{'_'.join(commit)}")
         self._commits.append(commit)
+
+
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("_copies")).where("_copies > 1").drop("_copies")
