@@ -12,6 +12,8 @@ from rillstat.filesystem import create_temporary_folder
 
 # The most that a table may take up in memory and still be sent to every executor.
 BROADCAST_BYTES = 64 * 2**20
+# The most that one task's share of a larger table may take up and still be held as a hash table.
+HASHED_BYTES = 256 * 2**20
 _BYTES_PER_VALUE = 16
 
 
@@ -49,10 +51,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     The values themselves are measured, since repetitive text can be far larger than its files.
     """
+    return F.broadcast(stored) if _bytes_in_memory(stored) <= BROADCAST_BYTES else stored.hint("merge")
+
+
+def _bytes_in_memory(stored: DataFrame) -> int:
     texts = ", ".join(f"string(`{name}`)" for name in stored.columns)
     row_bytes = f"octet_length(concat_ws('', {texts})) + {_BYTES_PER_VALUE * len(stored.columns)}"
-    size = stored.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored.hint("merge")
+    return stored.selectExpr(f"zeroifnull(sum({row_bytes}))").first()[0]
 
 
 def materialize_for_join(table: DataFrame) -> DataFrame:
@@ -64,6 +69,19 @@ def materialize_for_join(table: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(table))
 
 
+def materialize_for_stream(table: DataFrame) -> DataFrame:
+    """The same for a table with one row per key that a stream is joined to.
+
+    A merge join sorts each task's share of a batch, which grows with the backlog and with its busiest
+    key. So a table too large to broadcast is hashed share by share, and the batch just flows past it.
+    """
+    stored = materialize(table)
+    size, shares = _bytes_in_memory(stored), int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size <= BROADCAST_BYTES:
+        return F.broadcast(stored)
+    return stored.hint("shuffle_hash" if size <= shares * HASHED_BYTES else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold ``rows`` on the executors for a moment, for streams, which would pile up scratch tables without end.

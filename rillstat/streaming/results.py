@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rillstat.distributed.joins import join_in_tiles
-from rillstat.distributed.scratch import materialize_for_join
+from rillstat.distributed.scratch import materialize_for_stream
 from rillstat.operators.cleaning import clean_results, land_results, valued
 from rillstat.operators.views import enrich_results
 from rillstat.schemas import RESULTS
@@ -29,7 +29,7 @@ _PAIRS_SCHEMA = (
 
 def enriched_results(feeds: Mapping[str, DataFrame], sites: DataFrame, output_dir: str) -> AppendJob:
     """Append every cleaned result with the attributes that its site has when the job is built."""
-    return AppendJob(enrich_results(clean_results(land_results(feeds)), materialize_for_join(sites)), output_dir)
+    return AppendJob(enrich_results(clean_results(land_results(feeds)), materialize_for_stream(sites)), output_dir)
 
 
 def unseen_results(feeds: Mapping[str, DataFrame], output_dir: str) -> AppendJob:
