@@ -19,7 +19,7 @@ class LatestResults:
 
     The order of versions is total, so neither the order of deliveries nor replaying all or part of
     one changes the outcome. A merge writes only what it changes. Of the stored table it scans ids
-    and arrival times, and sorts just the rows with the delivery's ids. Superseded versions go when
+    and arrival times, and sorts just the rows whose id comes again. Superseded versions go when
     the table is rewritten, which happens as they pile up; nothing fixes its number of tasks.
     """
 
@@ -28,25 +28,25 @@ class LatestResults:
 
     def merge(self, delivery: Mapping[str, DataFrame]) -> None:
         """Clean a delivery of raw results, given by chemical, and store only those that are new or newer."""
-        incoming = materialize(latest_rows(clean_results(land_results(delivery), "received_at"), RESULTS.key))
-        compared = materialize(self._beside_stored(incoming, F.col("received_at")))
+        incoming = materialize(clean_results(land_results(delivery), "received_at"))
+        fresh, contested, known = self.table.sift(incoming, RESULTS.key)
+        compared = materialize(_beside_stored(latest_rows(contested, RESULTS.key), known, F.col("received_at")))
         newer = compared.where("stored IS NULL OR received_at > stored").drop("stored")
         tied = compared.where("received_at = stored").drop("stored")
         if not tied.isEmpty():
             version = F.struct(*VERSION_ORDER)
-            newer = newer.unionByName(
-                self._beside_stored(tied, version).where(version > F.col("stored")).drop("stored")
-            )
-        self.table.add(newer)
+            greater = _beside_stored(tied, known, version).where(version > F.col("stored"))
+            newer = newer.unionByName(greater.drop("stored"))
+        self.table.add(fresh.unionByName(newer))
 
     def read(self) -> DataFrame:
         """One row per result id."""
         return self.table.read().drop("received_at")
 
-    def _beside_stored(self, rows: DataFrame, value: Column) -> DataFrame:
-        """Add, as ``stored``, a value of the stored row with the same id."""
-        matching = self.table.read_matching(broadcast_if_small(rows.select(*RESULTS.key)))
-        return rows.join(matching.select(*RESULTS.key, value.alias("stored")), list(RESULTS.key), "left")
+
+def _beside_stored(rows: DataFrame, stored: DataFrame, value: Column) -> DataFrame:
+    """Add, as ``stored``, a value of the stored row with the same id."""
+    return rows.join(stored.select(*RESULTS.key, value.alias("stored")), list(RESULTS.key), "left")
 
 
 class MonthlySummary:

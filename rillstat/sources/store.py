@@ -125,8 +125,11 @@ class StoredTable:
         return live
 
     def _drop_superseded(self) -> None:
-        oldest, *changes = (total_bytes(self.spark, self._folder(commit)) for commit in self._live_commits())
-        if len(changes) >= MAX_CHANGE_SETS or sum(changes) > max(oldest / 2, MIN_REWRITE_BYTES):
+        oldest, *changes = self._live_commits()
+        large = sum(total_bytes(self.spark, self._folder(commit)) for commit in changes) > MIN_REWRITE_BYTES
+        # Rows are compared, since their bytes depend on their order and on how many files hold them.
+        piled_up = large and 2 * self._scan(changes).count() > self._scan([oldest]).count()
+        if len(changes) >= MAX_CHANGE_SETS or piled_up:
             self.replace(self.read())
 
     def _merge_recent(self) -> None:
